@@ -124,6 +124,18 @@ def _check_classes(train: DataFrame, folds: int, mode: str) -> None:
         raise TrainingDataError(f"classes {sorted(small)} have fewer rows than the {folds} folds")
 
 
+# Rows per partition of a persisted training set: each fit runs dozens of
+# small jobs over it, so tiny days stay in few partitions and big days spread
+# over at most twice the cluster's cores.
+ROWS_PER_PARTITION = 100_000
+
+
+def _sized(df: DataFrame, spark: SparkSession) -> DataFrame:
+    n = df.count()
+    parts = max(1, min(2 * spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION)))
+    return df.repartition(parts)
+
+
 def _pipeline(fam: Family):
     htf = HashingTF(inputCol="tokens", outputCol="tf")
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=MIN_DOC_FREQ)
@@ -142,7 +154,7 @@ class Tuned:
     best: dict
 
 
-def cross_validate(train: DataFrame, fam: Family, mode: str = "binary", seed: int = SEED, parallelism: int = 4) -> Tuned:
+def cross_validate(train: DataFrame, fam: Family, mode: str = "binary", seed: int = SEED, parallelism: int = 8) -> Tuned:
     """Grid search with k stratified folds; the best point is refitted on all rows."""
     _check_classes(train, fam.folds, mode)
     pipeline, htf, clf, grid = _pipeline(fam)
@@ -152,15 +164,20 @@ def cross_validate(train: DataFrame, fam: Family, mode: str = "binary", seed: in
         else MulticlassClassificationEvaluator(metricName="f1")
     )
     data = assign_folds(train, fam.folds, seed=seed, key="row_key", label="label")
+    data = _sized(data, train.sparkSession).persist(StorageLevel.MEMORY_AND_DISK)
     cv = CrossValidator(
         estimator=pipeline,
         estimatorParamMaps=grid,
         evaluator=evaluator,
         foldCol="fold",
+        numFolds=fam.folds,
         parallelism=parallelism,
         seed=seed,
     )
-    model = cv.fit(data)
+    try:
+        model = cv.fit(data)
+    finally:
+        data.unpersist()
     points = []
     for pm, metric in zip(grid, model.avgMetrics):
         points.append(
@@ -223,7 +240,7 @@ def train_day(
     model_root: str,
     names: tuple[str, ...] = ("logistic", "random_forest", "gbt"),
     seed: int = SEED,
-    parallelism: int = 4,
+    parallelism: int = 8,
     show_preview: bool = True,
     skip_untrainable: bool = False,
 ) -> list[dict]:

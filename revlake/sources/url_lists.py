@@ -18,3 +18,8 @@ def read_url_lists(spark: SparkSession, path: str) -> DataFrame:
     from_name = F.regexp_extract(file_path, r"([^/]+)\.txt$", 1)
     category = F.when(from_folder != "", F.url_decode(F.regexp_replace(from_folder, r"\+", "%2B"))).otherwise(from_name)
     return df.where(F.col("value") != "").select(category.alias("category"), F.col("value").alias("url_path"))
+
+
+def read_review_dumps(spark: SparkSession, path: str) -> DataFrame:
+    """Per-category JSON-lines review dumps: ``category`` and one ``review`` per line."""
+    return read_url_lists(spark, path).withColumnRenamed("url_path", "review")
