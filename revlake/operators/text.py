@@ -42,11 +42,13 @@ def remove_stop_words(df: DataFrame, words: DataFrame, tokens: str = "tokens", o
     Entries are used as given (not trimmed), so an entry holding a space never
     equals a single token.  A short list is inlined as a literal; a long one
     is matched by exploding tokens and anti-joining on the lowercased token.
+    (An inlined list becomes a hash-set membership test.)
     """
     listed = _bounded_list(words, word_col)
     if listed is not None:
-        stop = _str_array(listed)
-        return df.withColumn(out, F.filter(F.col(tokens), lambda t: ~F.array_contains(stop, F.lower(t))))
+        if not listed:
+            return df.withColumn(out, F.col(tokens))
+        return df.withColumn(out, F.filter(F.col(tokens), lambda t: ~F.lower(t).isin(*listed)))
     keyed = df.withColumn("_rid", F.monotonically_increasing_id())
     stop_rows = words.select(F.lower(word_col).alias("_low")).distinct()
     kept = (
@@ -85,34 +87,53 @@ def remove_stop_phrases(df: DataFrame, words: DataFrame, tokens: str = "tokens",
     toks = F.col(tokens)
     if not phrases:
         return df.withColumn(out, toks)
-    table = F.array(*[_str_array(p) for p in phrases])
+    # Phrases indexed by their first word, longest first, so a position only
+    # tries the few entries that can start there.
+    by_first: dict[str, list[list[str]]] = {}
+    for p in phrases:
+        by_first.setdefault(p[0], []).append(p)
+    keys = sorted(by_first)
+    index = F.map_from_arrays(
+        _str_array(keys),
+        F.array(*[F.array(*[_str_array(p) for p in by_first[k]]) for k in keys]),
+    )
     low = F.col("_low")
     n = F.size(toks)
 
     def longest_at(pos: Column) -> Column:
-        return F.aggregate(
-            table,
-            F.lit(0),
-            lambda best, p: F.when(
-                (F.size(p) > best) & (pos + F.size(p) - 1 <= n) & (F.slice(low, pos, F.size(p)) == p),
-                F.size(p),
-            ).otherwise(best),
+        word = F.try_element_at(low, pos)
+        candidates = F.when(word.isin(*keys), F.try_element_at(index, word)).otherwise(
+            F.array().cast("array<array<string>>")
         )
-
-    start = F.struct(F.lit(1).alias("next"), F.array().cast("array<string>").alias("kept"))
-
-    def step(acc: Column, pos: Column) -> Column:
-        hit = longest_at(pos)
-        return F.when(pos < acc["next"], acc).otherwise(
-            F.when(hit > 0, F.struct((pos + hit).alias("next"), acc["kept"].alias("kept"))).otherwise(
-                F.struct((pos + 1).alias("next"), F.concat(acc["kept"], F.array(F.element_at(toks, pos))).alias("kept"))
-            )
+        fits = F.filter(
+            candidates,
+            lambda p: (pos + F.size(p) - 1 <= n) & (F.slice(low, pos, F.size(p)) == p),
         )
-
-    scanned = F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), start, step)["kept"]
+        return F.coalesce(F.size(F.try_element_at(fits, F.lit(1))), F.lit(0))
+
+    # Candidate matches first (a position and its longest phrase), then the
+    # left-to-right scan over those hits only; covered positions are removed
+    # in one set difference, so long texts stay linear in their length.
+    hits = F.filter(
+        F.transform(F.sequence(F.lit(1), n), lambda pos: F.struct(pos.alias("p"), longest_at(pos).alias("len"))),
+        lambda h: h["len"] > 0,
+    )
+    start = F.struct(F.lit(1).alias("next"), F.array().cast("array<int>").alias("removed"))
+
+    def step(acc: Column, h: Column) -> Column:
+        return F.when(
+            h["p"] >= acc["next"],
+            F.struct(
+                (h["p"] + h["len"]).alias("next"),
+                F.concat(acc["removed"], F.sequence(h["p"], h["p"] + h["len"] - 1)).alias("removed"),
+            ),
+        ).otherwise(acc)
+
+    removed = F.aggregate(hits, start, step)["removed"]
+    kept = F.transform(F.array_except(F.sequence(F.lit(1), n), removed), lambda p: F.element_at(toks, p))
     return (
         df.withColumn("_low", F.transform(toks, lambda t: F.lower(t)))
-        .withColumn(out, F.when(n == 0, F.array().cast("array<string>")).otherwise(scanned))
+        .withColumn(out, F.when(n == 0, F.array().cast("array<string>")).otherwise(kept))
         .drop("_low")
     )
 
