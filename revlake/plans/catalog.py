@@ -26,7 +26,7 @@ from revlake.operators.catalog import (
 )
 from revlake.operators.ingest import admit_payloads, lake_rows
 from revlake.schemas import LAKE_COLUMNS
-from revlake.session import pin_utc, work_dir
+from revlake.session import job, pin_utc, work_dir
 from revlake.sinks.files import write_product_lists, write_review_dumps
 from revlake.sources.url_lists import read_review_dumps, read_url_lists
 from revlake.tables import read_table
@@ -34,16 +34,19 @@ from revlake.tables import read_table
 ARRIVAL = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
+@job
 def category_url_parse(spark: SparkSession, root: str) -> DataFrame:
     """Slug and numeric id of every seed category line."""
     return parse_category_urls(read_table(spark, root, "category_urls", ["url"]))
 
 
+@job
 def category_links(spark: SparkSession, root: str, classes: tuple[str, ...] = TREE_CLASSES) -> DataFrame:
     """The subcategory link of every category-tree item on fetched category pages."""
     return extract_category_links(read_table(spark, root, "category_html", ["url", "html"]), classes)
 
 
+@job
 def category_closure(spark: SparkSession, root: str, max_depth: int | None = None) -> DataFrame:
     """Every category reachable from the seeds, once, with its link distance."""
     roots = seed_roots(category_url_parse(spark, root))
@@ -56,6 +59,7 @@ def _category_tree(spark: SparkSession, root: str) -> DataFrame:
     return reached.select("url", category_slug("url").alias("slug"), category_id("url").alias("category_id"), "depth")
 
 
+@job
 def category_tree_crawl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The category URL list for the listing crawl, written one URL per line."""
     tree = _category_tree(spark, root)
@@ -67,17 +71,20 @@ def _categories(spark: SparkSession, root: str) -> DataFrame:
     return _category_tree(spark, root).where(F.col("category_id").isNotNull())
 
 
+@job
 def listing_pagination_cut(spark: SparkSession, root: str) -> DataFrame:
     """Per category, the listing pages before the first empty, failed or missing page."""
     pages = read_table(spark, root, "listing_pages", ["category", "page", "status", "body"])
     return truncate_pagination(pages, "category")
 
 
+@job
 def listing_products(spark: SparkSession, root: str) -> DataFrame:
     """One product path per listed element of the kept listing pages."""
     return explode_listings(listing_pagination_cut(spark, root))
 
 
+@job
 def product_id_extract(spark: SparkSession, root: str) -> DataFrame:
     """Strict and loose product ids of every listed product path."""
     return extract_product_ids(listing_products(spark, root)).select(
@@ -85,6 +92,7 @@ def product_id_extract(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def page_request_urls(spark: SparkSession, root: str, pages: int = 5, listing_template: str = LISTING_REQUEST, review_template: str = REVIEW_REQUEST) -> DataFrame:
     """Listing requests per discovered category and review requests per product, pages 1..pages."""
     listing = listing_requests(_categories(spark, root), pages, listing_template)
@@ -97,6 +105,7 @@ def _discovered_products(spark: SparkSession, root: str) -> DataFrame:
     return explode_listings(listing_pagination_cut(spark, root).join(slugs, "category", "left_semi"))
 
 
+@job
 def listing_crawl_flatten(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Product-path lists per discovered category, written as one list per category."""
     numbered = number_lines(_discovered_products(spark, root)).select("category", "line_no", "url_path")
@@ -104,6 +113,7 @@ def listing_crawl_flatten(spark: SparkSession, root: str, out: str | None = None
     return numbered
 
 
+@job
 def read_product_url_lists(spark: SparkSession, root: str) -> DataFrame:
     """Write the per-category product lists, then read them back from the files."""
     out = work_dir(spark, "product_lists")
@@ -111,18 +121,21 @@ def read_product_url_lists(spark: SparkSession, root: str) -> DataFrame:
     return read_url_lists(spark, out)
 
 
+@job
 def review_pagination_cut(spark: SparkSession, root: str) -> DataFrame:
     """Per product, the review pages before the first empty, failed or missing page."""
     pages = read_table(spark, root, "review_pages", ["product_id", "page", "status", "body"])
     return truncate_pagination(pages, "product_id")
 
 
+@job
 def product_review_objects(spark: SparkSession, root: str) -> DataFrame:
     """Every fetched review object of every listed product, under its category."""
     products = product_id_extract(spark, root)
     return reviews_by_category(products, explode_reviews(review_pagination_cut(spark, root)))
 
 
+@job
 def review_dump_flatten(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Seeds to per-category JSON-lines review dumps, through the written product lists."""
     lists = work_dir(spark, "product_lists")
@@ -134,12 +147,14 @@ def review_dump_flatten(spark: SparkSession, root: str, out: str | None = None)
     return read_review_dumps(spark, target)
 
 
+@job
 def html_reviews(spark: SparkSession, root: str, more_than: int = 3) -> DataFrame:
     """Title and comment of each review block with a comment of more than three words."""
     pages = read_table(spark, root, "review_html", ["url", "html"])
     return extract_html_reviews(pages, more_than).select("url", "position", "rate", "comment")
 
 
+@job
 def review_pages_to_lake(spark: SparkSession, root: str, arrival: dt.datetime = ARRIVAL) -> DataFrame:
     """Replay the crawled review dumps, all arriving at ``arrival``, through
     admission and the stream's parsing and filters into lake rows."""

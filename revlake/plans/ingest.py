@@ -16,7 +16,7 @@ from revlake.operators.ingest import (
 from revlake.functions.payload import parse_review
 from revlake.functions.time import arrival_day, parse_review_time
 from revlake.schemas import LAKE, PARSED_COLUMNS
-from revlake.session import pin_utc, work_dir
+from revlake.session import job, pin_utc, work_dir
 from revlake.sinks.index import read_committed, read_index
 from revlake.sources.topic import read_review_stream, read_topic_batch
 from revlake.streaming.counts import rating_token_counts, run_rating_token_counts
@@ -41,12 +41,14 @@ def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_review_stream(spark, root, file_glob=f"{TOPIC}.parquet")
 
 
+@job
 def daily_rating_token_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival day and rating: usable reviews with 3+ tokens and their token total (batch)."""
     pin_utc(spark)
     return rating_token_counts(lake_rows(_messages(spark, root))).select("time", "rating", "reviews", "tokens")
 
 
+@job
 def parse_review_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Every message with its parsed content, rating and unparsed date text."""
     p = parse_review("value")
@@ -59,6 +61,7 @@ def parse_review_payloads(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def review_event_time(spark: SparkSession, root: str, source_tz: str = "UTC") -> DataFrame:
     """Per topic position: date text, UTC event time, arrival day and lag in seconds."""
     pin_utc(spark)
@@ -81,22 +84,26 @@ def review_event_time(spark: SparkSession, root: str, source_tz: str = "UTC") ->
     )
 
 
+@job
 def payload_admission(spark: SparkSession, root: str) -> DataFrame:
     """Per topic position: would the gateway admit the body, and why not."""
     return admit_payloads(_distinct_messages(spark, root)).select("partition", "offset", "accepted", "reason")
 
 
+@job
 def legacy_field_check(spark: SparkSession, root: str, fields: tuple[str, ...] = LEGACY_FIELDS) -> DataFrame:
     """Per topic position: does the body carry every legacy review key."""
     return require_fields(_distinct_messages(spark, root), fields).select("partition", "offset", "complete", "missing")
 
 
+@job
 def processed_topic_messages(spark: SparkSession, root: str) -> DataFrame:
     """Processed-topic messages for kept reviews with 3+ tokens (batch form)."""
     pin_utc(spark)
     return processed_messages(lake_rows(_messages(spark, root)))
 
 
+@job
 def review_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the review stream over the whole topic; returns the lake it wrote.
 
@@ -109,6 +116,7 @@ def review_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LAKE).parquet(paths.lake).select(*[f.name for f in LAKE.fields])
 
 
+@job
 def debug_parsed_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every parsed message before cleaning, as the debug sink of the stream receives it."""
     pin_utc(spark)
@@ -125,6 +133,7 @@ def debug_parsed_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(parsed.schema).parquet(f"{base}/rows")
 
 
+@job
 def read_review_topic(spark: SparkSession, root: str) -> DataFrame:
     """The topic as a stream from its earliest record: body bytes and broker time."""
     base = work_dir(spark, "topic_read")
@@ -140,6 +149,7 @@ def read_review_topic(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(f"{base}/rows")
 
 
+@job
 def stream_daily_rating_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running per-day, per-rating counts kept as checkpointed streaming state."""
     pin_utc(spark)
@@ -149,6 +159,7 @@ def stream_daily_rating_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/counts").select("time", "rating", "reviews", "tokens")
 
 
+@job
 def raw_index_relay(spark: SparkSession, root: str) -> DataFrame:
     """Index raw messages (JSON objects) and forward their bytes once indexed."""
     pin_utc(spark)
@@ -165,6 +176,7 @@ def raw_index_relay(spark: SparkSession, root: str) -> DataFrame:
     return _indexed_and_forwarded(spark, base).select("partition", "offset", "index", "doc_id", "document", "forwarded")
 
 
+@job
 def processed_index_relay(spark: SparkSession, root: str) -> DataFrame:
     """Run the review stream, then index and forward its processed messages."""
     pin_utc(spark)

@@ -23,7 +23,7 @@ from revlake.operators.text import (
     with_review_tokens,
 )
 from revlake.schemas import LAKE_COLUMNS
-from revlake.session import pin_utc
+from revlake.session import job, pin_utc
 from revlake.sources.lake import busiest_day, read_day, read_lake
 from revlake.tables import table_path
 
@@ -45,46 +45,54 @@ def _day(spark: SparkSession, root: str, day: str | None) -> str:
     return day or busiest_day(spark, lake_root(root))
 
 
+@job
 def review_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every lake review's tokens, token count and three-token flag."""
     lake = read_lake(spark, lake_root(root)).select("content", "rating")
     return with_review_tokens(lake).select("content", "rating", "tokens", "n_tokens", "has_min_tokens")
 
 
+@job
 def stop_word_removal(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every lake review with stop words removed (whole tokens, any case)."""
     lake = read_lake(spark, lake_root(root)).select("content").withColumn("tokens", tokenize("content"))
     return remove_stop_words(lake, _stop_words(spark, root)).select("content", "tokens", "filtered")
 
 
+@job
 def stop_phrase_removal(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every lake review with stop words and multi-word stop phrases removed."""
     lake = read_lake(spark, lake_root(root)).select("content").withColumn("tokens", tokenize("content"))
     return remove_stop_phrases(lake, _stop_words(spark, root)).select("content", "tokens", "filtered")
 
 
+@job
 def hashed_term_counts(spark: SparkSession, root: str, width: int = WIDTH) -> DataFrame:
     """Every lake review's token counts in ``width`` hashed buckets."""
     lake = read_lake(spark, lake_root(root)).select("content").withColumn("tokens", tokenize("content"))
     return term_counts(lake, width).select("content", "buckets", "counts")
 
 
+@job
 def long_comment_filter(spark: SparkSession, root: str, more_than: int = 3) -> DataFrame:
     """Lake reviews with more than ``more_than`` Unicode-whitespace-separated words."""
     lake = read_lake(spark, lake_root(root)).select("content", "rating")
     return lake.withColumn("n_words", word_count("content")).where(F.col("n_words") > more_than)
 
 
+@job
 def read_lake_day(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """One arrival day of the lake, every column unchanged."""
     return read_day(spark, lake_root(root), _day(spark, root, day)).select(*LAKE_COLUMNS)
 
 
+@job
 def training_rows(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Rating and content of one day, without empty content or nulls."""
     return day_training_rows(spark, lake_root(root), _day(spark, root, day)).select("rating", "content")
 
 
+@job
 def rating_classes(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Training rows with the minority/majority class and binary label."""
     rows = day_training_rows(spark, lake_root(root), _day(spark, root, day))
@@ -95,23 +103,27 @@ def _split(spark: SparkSession, root: str, day: str | None, seed: int = SEED) ->
     return train_test_split(day_training_rows(spark, lake_root(root), _day(spark, root, day)), seed=seed)
 
 
+@job
 def keyed_train_test_split(spark: SparkSession, root: str, day: str | None = None, seed: int = SEED) -> DataFrame:
     """Each training row of the day on the 'train' (about 70%) or 'test' side."""
     return _split(spark, root, day, seed).select("rating", "content", "side")
 
 
+@job
 def majority_undersample(spark: SparkSession, root: str, day: str | None = None, seed: int = SEED) -> DataFrame:
     """About a third of the day's majority-class training rows."""
     train = _split(spark, root, day, seed).where(F.col("side") == "train")
     return undersample(train.where(F.col("rating") >= 3), 0.33, seed).select("rating", "content")
 
 
+@job
 def rebalanced_training_set(spark: SparkSession, root: str, day: str | None = None, seed: int = SEED) -> DataFrame:
     """All minority training rows plus the sampled majority, labelled."""
     train = _split(spark, root, day, seed).where(F.col("side") == "train")
     return rebalance(train, 0.33, seed).select("rating", "content", "label")
 
 
+@job
 def training_class_counts(spark: SparkSession, root: str, day: str | None = None, seed: int = SEED) -> DataFrame:
     """Rows per rating at each rebalancing stage of one day."""
     split = _split(spark, root, day, seed)
@@ -125,18 +137,21 @@ def training_class_counts(spark: SparkSession, root: str, day: str | None = None
     ).where(F.col("n") > 0)
 
 
+@job
 def idf_weights(spark: SparkSession, root: str, day: str | None = None, width: int = WIDTH, min_doc_freq: int = 5) -> DataFrame:
     """IDF weight of every hashed bucket used by the day's training rows."""
     rows = day_training_rows(spark, lake_root(root), _day(spark, root, day)).withColumn("tokens", tokenize("content"))
     return fit_idf_weights(term_counts(rows, width), min_doc_freq).select("bucket", "df", "weight")
 
 
+@job
 def tfidf_vectors(spark: SparkSession, root: str, day: str | None = None, width: int = WIDTH, min_doc_freq: int = 5) -> DataFrame:
     """The day's training rows as sparse TF-IDF vectors (buckets and values)."""
     rows = day_training_rows(spark, lake_root(root), _day(spark, root, day)).withColumn("tokens", tokenize("content"))
     return tf_idf(rows, width, min_doc_freq).select("rating", "content", "buckets", "values")
 
 
+@job
 def held_out_auc(spark: SparkSession, root: str) -> DataFrame:
     """Per lake day: area under ROC of the token count against the binary label.
 

@@ -14,7 +14,7 @@ from revlake.operators.pairs import (
     select_text_pairs,
     step_counts,
 )
-from revlake.session import work_dir
+from revlake.session import job, work_dir
 from revlake.sources.topic import read_review_stream
 from revlake.streaming.count_windows import run_count_windows
 from revlake.streaming.review_stream import await_all
@@ -27,17 +27,20 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TOPIC, ["partition", "offset", "timestamp", "value"])
 
 
+@job
 def text_pairs(spark: SparkSession, root: str, anchor: str = "review", positive: str = "movie") -> DataFrame:
     """(anchor, positive) texts of trainer messages that carry both keys as non-empty strings."""
     return select_text_pairs(_messages(spark, root), anchor, positive)
 
 
+@job
 def count_window_batches(spark: SparkSession, root: str, size: int = BATCH_SIZE) -> DataFrame:
     """Released count windows: (partition, offset, batch_id) of every message in a released batch."""
     counted = counted_messages(_messages(spark, root)).select("partition", "offset")
     return count_batches(counted, size).select("partition", "offset", "batch_id")
 
 
+@job
 def count_window_batches_stream(spark: SparkSession, root: str, size: int = BATCH_SIZE) -> DataFrame:
     """The same count windows cut by a stream, with waiting messages kept in state."""
     base = work_dir(spark, "count_windows")
@@ -52,12 +55,14 @@ def _batched_pairs(spark: SparkSession, root: str, size: int = BATCH_SIZE) -> tu
     return batches, pairs
 
 
+@job
 def no_duplicate_minibatches(spark: SparkSession, root: str, size: int = 8, seed: int = 100) -> DataFrame:
     """Groups of eight pairs per released batch with no text repeated in a group."""
     _, pairs = _batched_pairs(spark, root)
     return no_duplicate_groups(pairs, size, seed).select("partition", "offset", "batch_id", "group_id")
 
 
+@job
 def batch_step_counts(spark: SparkSession, root: str) -> DataFrame:
     """Training and warm-up steps of every released batch."""
     batches, pairs = _batched_pairs(spark, root)
@@ -69,12 +74,14 @@ def batch_step_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def in_batch_ranking_loss(spark: SparkSession, root: str) -> DataFrame:
     """The in-batch ranking objective on stored embeddings paired within each label."""
     emb = read_table(spark, root, "embeddings", ["vec_id", "embedding", "label"])
     return ranking_loss(embedding_pairs(emb)).select("label", "group_id", "pairs", "loss")
 
 
+@job
 def encoder_pair_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Released batches with their pairs grouped for the trainer, and step counts.
 

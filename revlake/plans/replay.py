@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revlake.operators.ingest import admit_payloads
 from revlake.schemas import LAKE
-from revlake.session import pin_utc
+from revlake.session import job, pin_utc
 from revlake.sources.json_lines import read_json_lines
 from revlake.sources.topic import read_review_stream
 from revlake.streaming.relays import read_processed_stream, run_processed_relay, run_raw_relay
@@ -25,6 +25,7 @@ from revlake.streaming.review_stream import ReviewStreamPaths, await_all, run_re
 DRAIN = {"availableNow": True}
 
 
+@job
 def replay_json_lines(spark: SparkSession, lines: str, topic: str, rejects: str | None = None, partition: int = 0) -> DataFrame:
     """Admit each line of the file(s) at ``lines`` and publish accepted ones.
 
@@ -58,6 +59,7 @@ class FlowPaths:
         return f"{self.base}/{name}"
 
 
+@job
 def run_review_flow(spark: SparkSession, lines: str, base: str) -> DataFrame:
     """The whole flow from a JSON-lines file; returns the lake it wrote."""
     pin_utc(spark)

@@ -11,8 +11,12 @@ session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import functools
+import os
 import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +28,50 @@ def pin_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+_shipped: set[str] = set()
+_ship_lock = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Pandas UDFs refer to functions of this package by module name, so the
+    workers must be able to import it.  The package is zipped on the driver
+    and added with ``addPyFile`` once per application.
+    """
+    sc = spark.sparkContext
+    with _ship_lock:
+        if sc.applicationId in _shipped:
+            return
+        pkg = os.path.dirname(os.path.abspath(__file__))
+        target = os.path.join(tempfile.mkdtemp(prefix="revlake-pkg-"), "revlake.zip")
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(pkg):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.join("revlake", os.path.relpath(full, pkg)))
+        sc.addPyFile(target)
+        _shipped.add(sc.applicationId)
+
+
+def prepare(spark: SparkSession) -> None:
+    """Pin the session to UTC and ship the package to the executors."""
+    pin_utc(spark)
+    ship_package(spark)
+
+
+def job(fn):
+    """Decorator for runnable jobs whose first argument is the SparkSession."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        prepare(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
