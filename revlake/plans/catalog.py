@@ -166,3 +166,52 @@ def review_pages_to_lake(spark: SparkSession, root: str, arrival: dt.datetime =
     )
     admitted = admit_payloads(messages).where("accepted")
     return lake_rows(admitted).select(*LAKE_COLUMNS)
+
+
+# DuckDB statements of what some of these jobs return, over the input tables
+# registered as views under their names.
+
+CATEGORY_URL_PARSE_SQL = r"""
+WITH p AS (SELECT url, string_split(url, '/') AS pcs FROM category_urls)
+SELECT url,
+       regexp_replace(pcs[-2], '^\s+|\s+$', '', 'g') AS slug,
+       CASE WHEN regexp_matches(regexp_replace(substr(pcs[-1], 2), '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+$')
+            THEN TRY_CAST(regexp_replace(substr(pcs[-1], 2), '^\s+|\s+$', '', 'g') AS BIGINT) END AS category_id
+FROM p
+WHERE len(pcs) >= 2
+"""
+
+_GOOD_PAGES_SQL = r"""
+WITH good AS (
+  SELECT DISTINCT {key}, page, body FROM {table}
+  WHERE status = 200 AND page >= 1 AND body IS NOT NULL AND json_valid(body)
+    AND json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'
+    AND json_array_length(body, '$.data') > 0
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY page) AS rn FROM good
+)
+SELECT {key}, page, body FROM ranked WHERE page = rn
+"""
+
+LISTING_PAGINATION_CUT_SQL = _GOOD_PAGES_SQL.format(key="category", table="listing_pages")
+
+REVIEW_PAGINATION_CUT_SQL = _GOOD_PAGES_SQL.format(key="product_id", table="review_pages")
+
+LISTING_PRODUCTS_SQL = r"""
+WITH kept AS ({cut}),
+elems AS (
+  SELECT category, page, unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS position, body FROM kept
+)
+SELECT category, page, CAST(position AS INTEGER) AS position,
+       json_extract_string(body, '$.data[' || position || '].url_path') AS url_path
+FROM elems
+WHERE json_type(body, '$.data[' || position || '].url_path') = 'VARCHAR'
+""".replace("{cut}", LISTING_PAGINATION_CUT_SQL)
+
+PRODUCT_ID_EXTRACT_SQL = r"""
+WITH items AS ({items})
+SELECT category, page, position, 'https://shop.example' || url_path AS url,
+       TRY_CAST(NULLIF(regexp_extract('https://shop.example' || url_path, '-p([0-9]+)\.html', 1), '') AS BIGINT) AS product_id,
+       TRY_CAST(NULLIF(regexp_extract('https://shop.example' || url_path, 'p([0-9]+)', 1), '') AS BIGINT) AS loose_product_id
+FROM items
+""".replace("{items}", LISTING_PRODUCTS_SQL)

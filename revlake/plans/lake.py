@@ -177,3 +177,64 @@ def held_out_auc(spark: SparkSession, root: str) -> DataFrame:
     )
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / (F.col("n_pos") * F.col("n_neg")))
     return per_day.select("day", F.col("n_pos").cast("long"), F.col("n_neg").cast("long"), auc.alias("auc"))
+
+
+# DuckDB statements of what some of these jobs return, over the input tables
+# registered as views under their names.  The default day is the busiest one.
+
+_TOKENS_SQL = r"""CASE WHEN content = '' THEN ['']
+     WHEN regexp_replace(content, '[ \t\n\x0B\f\r]+$', '') = '' THEN []::VARCHAR[]
+     ELSE regexp_split_to_array(regexp_replace(lower(content), '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]') END"""
+
+_BUSIEST_DAY_SQL = "(SELECT time FROM review_lake GROUP BY time ORDER BY count(*) DESC, time DESC LIMIT 1)"
+
+REVIEW_TOKENS_SQL = f"""
+SELECT content, rating, {_TOKENS_SQL} AS tokens,
+       CAST(len({_TOKENS_SQL}) AS INTEGER) AS n_tokens,
+       len({_TOKENS_SQL}) >= 3 AS has_min_tokens
+FROM review_lake
+"""
+
+STOP_WORD_REMOVAL_SQL = f"""
+WITH stop AS (SELECT list(DISTINCT lower(word)) AS words FROM stop_words),
+t AS (SELECT content, {_TOKENS_SQL} AS tokens FROM review_lake)
+SELECT content, tokens, list_filter(tokens, lambda x: NOT list_contains(stop.words, lower(x))) AS filtered
+FROM t, stop
+"""
+
+LONG_COMMENT_FILTER_SQL = r"""
+WITH w AS (
+  SELECT content, rating,
+         CAST(len(regexp_extract_all(content,
+           '[^\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+')) AS INTEGER) AS n_words
+  FROM review_lake
+)
+SELECT content, rating, n_words FROM w WHERE n_words > 3
+"""
+
+TRAINING_ROWS_SQL = f"""
+SELECT CAST(rating AS INTEGER) AS rating, content FROM review_lake
+WHERE time = {_BUSIEST_DAY_SQL} AND content <> '' AND rating IS NOT NULL AND content IS NOT NULL
+"""
+
+RATING_CLASSES_SQL = f"""
+SELECT rating, content,
+       CASE WHEN rating < 3 THEN 'minority' ELSE 'majority' END AS cls,
+       CASE WHEN rating < 3 THEN 0.0 ELSE 1.0 END::DOUBLE AS label
+FROM ({TRAINING_ROWS_SQL})
+"""
+
+HELD_OUT_AUC_SQL = f"""
+WITH s AS (
+  SELECT time AS day, len({_TOKENS_SQL}) AS score, rating >= 3 AS pos
+  FROM review_lake WHERE content <> '' AND rating IS NOT NULL AND content IS NOT NULL
+), c AS (
+  SELECT day, score, sum(CAST(pos AS BIGINT)) AS p, sum(CAST(NOT pos AS BIGINT)) AS n FROM s GROUP BY day, score
+), w AS (
+  SELECT *, coalesce(sum(n) OVER (PARTITION BY day ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb
+  FROM c
+)
+SELECT day, CAST(sum(p) AS BIGINT) AS n_pos, CAST(sum(n) AS BIGINT) AS n_neg,
+       CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (nb + n * 0.5)) / (sum(p) * sum(n)) END::DOUBLE AS auc
+FROM w GROUP BY day
+"""
