@@ -68,8 +68,11 @@ def parse_messages(df: DataFrame, source_tz: str = "UTC") -> DataFrame:
     broker ``timestamp``.  Other input columns are kept in front.
     """
     keep = [c for c in df.columns if c not in ("value", "timestamp")]
-    p = parse_review("value")
-    return df.select(
+    # The parse sits in a generator so later filters cannot be pushed below it
+    # and copy it: every body is parsed exactly once, for all three fields.
+    once = df.select(*keep, F.inline(F.array(F.struct(parse_review("value").alias("_p"), F.col("timestamp").alias("timestamp")))))
+    p = F.col("_p")
+    return once.select(
         *keep,
         parse_review_time(p["timeline"]["review_created_date"], source_tz).alias("review_created_date"),
         p["content"].alias("content"),

@@ -16,7 +16,7 @@ from revlake.operators.ingest import (
 from revlake.functions.payload import parse_review
 from revlake.functions.time import arrival_day, parse_review_time
 from revlake.schemas import LAKE, PARSED_COLUMNS
-from revlake.session import job, pin_utc, work_dir
+from revlake.session import job, pin_utc, spread, work_dir
 from revlake.sinks.index import read_committed, read_index
 from revlake.sources.topic import read_review_stream, read_topic_batch
 from revlake.streaming.counts import rating_token_counts, run_rating_token_counts
@@ -29,7 +29,7 @@ DRAIN = {"availableNow": True}
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, TOPIC)).select("partition", "offset", "timestamp", "value")
+    return spread(spark.read.parquet(table_path(root, TOPIC)).select("partition", "offset", "timestamp", "value"))
 
 
 def _distinct_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from revlake.operators.text import (
     with_review_tokens,
 )
 from revlake.schemas import LAKE_COLUMNS
-from revlake.session import job, pin_utc
+from revlake.session import job, pin_utc, spread
 from revlake.sources.lake import busiest_day, read_day, read_lake
 from revlake.tables import table_path
 
@@ -48,35 +48,35 @@ def _day(spark: SparkSession, root: str, day: str | None) -> str:
 @job
 def review_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every lake review's tokens, token count and three-token flag."""
-    lake = read_lake(spark, lake_root(root)).select("content", "rating")
+    lake = spread(read_lake(spark, lake_root(root)).select("content", "rating"))
     return with_review_tokens(lake).select("content", "rating", "tokens", "n_tokens", "has_min_tokens")
 
 
 @job
 def stop_word_removal(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every lake review with stop words removed (whole tokens, any case)."""
-    lake = read_lake(spark, lake_root(root)).select("content").withColumn("tokens", tokenize("content"))
+    lake = spread(read_lake(spark, lake_root(root)).select("content")).withColumn("tokens", tokenize("content"))
     return remove_stop_words(lake, _stop_words(spark, root)).select("content", "tokens", "filtered")
 
 
 @job
 def stop_phrase_removal(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every lake review with stop words and multi-word stop phrases removed."""
-    lake = read_lake(spark, lake_root(root)).select("content").withColumn("tokens", tokenize("content"))
+    lake = spread(read_lake(spark, lake_root(root)).select("content")).withColumn("tokens", tokenize("content"))
     return remove_stop_phrases(lake, _stop_words(spark, root)).select("content", "tokens", "filtered")
 
 
 @job
 def hashed_term_counts(spark: SparkSession, root: str, width: int = WIDTH) -> DataFrame:
     """Every lake review's token counts in ``width`` hashed buckets."""
-    lake = read_lake(spark, lake_root(root)).select("content").withColumn("tokens", tokenize("content"))
+    lake = spread(read_lake(spark, lake_root(root)).select("content")).withColumn("tokens", tokenize("content"))
     return term_counts(lake, width).select("content", "buckets", "counts")
 
 
 @job
 def long_comment_filter(spark: SparkSession, root: str, more_than: int = 3) -> DataFrame:
     """Lake reviews with more than ``more_than`` Unicode-whitespace-separated words."""
-    lake = read_lake(spark, lake_root(root)).select("content", "rating")
+    lake = spread(read_lake(spark, lake_root(root)).select("content", "rating"))
     return lake.withColumn("n_words", word_count("content")).where(F.col("n_words") > more_than)
 
 

@@ -105,3 +105,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder (reliable checkpoint)."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores when it has fewer partitions than cores.
+
+    A small input stored as one file (one row group) would otherwise run all
+    per-row work in a single task; a large input already has more splits than
+    cores and is left as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
