@@ -138,11 +138,9 @@ def truncate_pagination(pages: DataFrame, key: str) -> DataFrame:
     partial-aggregated minimum, so a key with very many pages is spread over
     tasks instead of being sorted in one window.
     """
-    good = (
-        pages.where(page_is_good())
-        .select(key, "page", "body")
-        .dropDuplicates([key, "page"])
-    )
+    # Rows sharing (key, page) are copies, so a plain distinct (a hash
+    # aggregate, deduplicated map-side) removes them.
+    good = pages.where(page_is_good()).select(key, "page", "body").distinct()
     numbers = good.select(key, "page")
     gaps = (
         numbers.select(key, (F.col("page") + 1).alias("page"))

@@ -28,13 +28,20 @@ TOPIC = "review_messages"
 DRAIN = {"availableNow": True}
 
 
+def _scan(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, TOPIC)).select("partition", "offset", "timestamp", "value")
+
+
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(root, TOPIC)).select("partition", "offset", "timestamp", "value"))
+    return spread(_scan(spark, root))
 
 
 def _distinct_messages(spark: SparkSession, root: str) -> DataFrame:
-    """One row per topic position (redelivered copies of a landed batch collapse)."""
-    return _messages(spark, root).dropDuplicates(["partition", "offset"])
+    """One row per topic position (replayed copies of a landed batch collapse).
+
+    The dedupe shuffle already spreads rows over the shuffle partitions.
+    """
+    return _scan(spark, root).dropDuplicates(["partition", "offset"])
 
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
