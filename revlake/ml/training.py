@@ -117,11 +117,14 @@ def _check_classes(train: DataFrame, folds: int, mode: str) -> None:
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         raise TrainingDataError("no training rows for this day")
-    if mode == "binary" and len(counts) < 2:
+    if len(counts) < 2:
         raise TrainingDataError("the day's training rows hold a single class")
-    small = {k: v for k, v in counts.items() if v < folds}
-    if small:
-        raise TrainingDataError(f"classes {sorted(small)} have fewer rows than the {folds} folds")
+    if mode == "binary":
+        small = {k: v for k, v in counts.items() if v < folds}
+        if small:
+            raise TrainingDataError(f"classes {sorted(small)} have fewer rows than the {folds} folds")
+    elif sum(counts.values()) < folds:
+        raise TrainingDataError(f"fewer training rows than the {folds} folds")
 
 
 # Rows per partition of a persisted training set: each fit runs dozens of
