@@ -23,7 +23,7 @@ from revlake.operators.text import (
     with_review_tokens,
 )
 from revlake.schemas import LAKE_COLUMNS
-from revlake.session import job, pin_utc, spread
+from revlake.session import job, spread
 from revlake.sources.lake import busiest_day, read_day, read_lake
 from revlake.tables import table_path
 

@@ -1,6 +1,5 @@
 """Jobs against DuckDB statements of what they return, on the small and odd tables."""
 
-import math
 import os
 
 import duckdb
