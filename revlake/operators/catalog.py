@@ -23,6 +23,7 @@ from revlake.functions.urls import (
     product_id,
     url_pieces,
 )
+from revlake.operators.joins import salted_join
 from revlake.operators.ranking import blocked_row_number
 from revlake.session import cut_lineage
 
@@ -150,7 +151,8 @@ def truncate_pagination(pages: DataFrame, key: str) -> DataFrame:
     )
     starts = numbers.where(F.col("page") == 1).select(key)
     cuts = gaps.join(starts, key, "left_semi")
-    return good.join(cuts, key).where(F.col("page") < F.col("_cut")).select(key, "page", "body")
+    kept = salted_join(good, cuts, key)
+    return kept.where(F.col("page") < F.col("_cut")).select(key, "page", "body")
 
 
 def explode_listings(pages: DataFrame) -> DataFrame:
@@ -195,13 +197,13 @@ def explode_reviews(pages: DataFrame) -> DataFrame:
 def reviews_by_category(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every review of every listed product, under the product's category.
 
-    A product listed twice contributes its reviews twice.  The listing side is
-    small next to the reviews; the join lets adaptive execution broadcast it
-    when its runtime size allows and split a hot product's partition when it
-    does not.
+    A product listed twice contributes its reviews twice.  A product holding
+    a large share of all reviews is salted across tasks (``salted_join``);
+    adaptive execution may still broadcast the listing side when it is small.
     """
     listed = products.where(F.col("product_id").isNotNull()).select("category", "product_id")
-    return reviews.join(listed, "product_id").select("category", "product_id", "page", "position", "review")
+    joined = salted_join(reviews, listed, "product_id")
+    return joined.select("category", "product_id", "page", "position", "review")
 
 
 def extract_html_reviews(pages: DataFrame, more_than: int = 3) -> DataFrame:

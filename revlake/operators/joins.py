@@ -1,0 +1,51 @@
+"""A join that stays balanced when a few keys hold much of one side.
+
+Keys holding more than ``hot_share`` of the big side's rows are found with a
+partial-aggregated count; there can be at most ``1 / hot_share`` of them, so
+the list is small by construction.  Rows of those keys on the big side get a
+salt in [0, salts) taken from their position in the input (the same on a task
+retry); the small side's rows of those keys are repeated once per salt.  All
+other keys join as usual with salt 0.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+HOT_SHARE = 0.01
+SALTS = 64
+MIN_HOT_ROWS = 100_000
+
+
+def hot_keys(big: DataFrame, key: str, hot_share: float = HOT_SHARE, min_rows: int = MIN_HOT_ROWS) -> list:
+    """Keys of ``big`` with more than ``hot_share`` of its rows (and at least ``min_rows``)."""
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    limit = max(hot_share * total, min_rows)
+    cap = int(1 / hot_share) + 1
+    return [r[key] for r in counts.where(F.col("_n") > limit).select(key).limit(cap).collect()]
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "inner",
+    salts: int = SALTS,
+    hot_share: float = HOT_SHARE,
+    min_rows: int = MIN_HOT_ROWS,
+) -> DataFrame:
+    """``big.join(small, key, how)`` with hot keys of ``big`` spread over ``salts`` tasks."""
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins with the big side on the left")
+    hot = hot_keys(big, key, hot_share, min_rows)
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id()), F.lit(salts))
+    big_s = big.withColumn("_salt", F.when(is_hot, salt).otherwise(F.lit(0)).cast("long"))
+    small_s = small.withColumn(
+        "_salt",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))).cast("array<long>")),
+    )
+    return big_s.join(small_s, [key, "_salt"], how).drop("_salt")
