@@ -47,8 +47,8 @@ def seed_roots(categories: DataFrame, base: str = SHOP_BASE) -> DataFrame:
 def extract_category_links(pages: DataFrame, classes: Sequence[str] = TREE_CLASSES, base: str = SHOP_BASE) -> DataFrame:
     """One row per tree item or sub-item div: the href of its first direct-child anchor.
 
-    ``position`` is the 0-based order of the tree divs in the page; ``url`` is
-    the href resolved against the shop's address.
+    ``position`` is the 0-based order, in the page, of the tree divs that
+    yield a link; ``url`` is the href resolved against the shop's address.
     """
     links = tree_links_udf(tuple(classes), base)
     return pages.select(F.col("url").alias("page_url"), F.explode(links("html")).alias("l")).select(

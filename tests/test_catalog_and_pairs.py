@@ -35,7 +35,7 @@ def test_tree_links_direct_children_only():
     )
     assert tree_links(html, frozenset({"cat-tree__item", "cat-tree__sub"})) == [
         (0, "/a/c1"),
-        (2, "https://shop.example/b/c4?x=1&y=2"),
+        (1, "https://shop.example/b/c4?x=1&y=2"),
     ]
 
 
