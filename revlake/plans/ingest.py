@@ -13,7 +13,7 @@ from revlake.operators.ingest import (
     processed_messages,
     require_fields,
 )
-from revlake.functions.payload import parse_review
+from revlake.functions.payload import decode_utf8, parse_review
 from revlake.functions.time import arrival_day, parse_review_time
 from revlake.schemas import LAKE, PARSED_COLUMNS
 from revlake.session import job, pin_utc, spread, work_dir
@@ -206,3 +206,22 @@ def _indexed_and_forwarded(spark: SparkSession, base: str) -> DataFrame:
         F.col("key").alias("doc_id"), F.col("value").alias("forwarded")
     )
     return docs.join(sent, "doc_id")
+
+
+@job
+def product_message_share(spark: SparkSession, root: str, hot_share: float = 0.01) -> DataFrame:
+    """Messages per product in the raw topic, their share of all messages, and
+    whether the product is hot (above ``hot_share``, the salted joins' threshold).
+
+    Bodies without a product id (legacy records, broken JSON) form the null
+    product.  One partial-aggregated group-by and one scalar total.
+    """
+    pid = F.from_json(decode_utf8("value"), "product_id bigint")["product_id"]
+    counts = _messages(spark, root).select(pid.alias("product_id")).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+    total = counts.agg(F.sum("messages")).first()[0] or 0
+    share = F.col("messages") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return counts.select(
+        "product_id", F.col("messages").cast("long"), share.alias("share"), (share > hot_share).alias("is_hot")
+    )

@@ -238,3 +238,48 @@ SELECT day, CAST(sum(p) AS BIGINT) AS n_pos, CAST(sum(n) AS BIGINT) AS n_neg,
        CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (nb + n * 0.5)) / (sum(p) * sum(n)) END::DOUBLE AS auc
 FROM w GROUP BY day
 """
+
+
+LATE_AFTER_SECONDS = 24 * 3600
+
+
+@job
+def lake_day_quality(spark: SparkSession, root: str, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per arrival day: rows, blank content, ratings outside 1-5, exact
+    duplicate rows, reviews arriving more than a day after they were written,
+    and reviews dated after their arrival.
+
+    Duplicates are counted from a group-by over whole rows, which collapses
+    copies map-side, so a row copied very many times costs no single task.
+    """
+    rows = read_lake(spark, lake_root(root))
+    lag = F.unix_seconds("timestamp") - F.unix_seconds("review_created_date")
+    flags = rows.select(
+        F.col("time").alias("day"),
+        (word_count("content") == 0).cast("long").alias("blank"),
+        (~F.col("rating").between(1, 5)).cast("long").alias("bad_rating"),
+        (lag > late_after_seconds).cast("long").alias("late"),
+        (lag < 0).cast("long").alias("ahead"),
+    )
+    per_day = flags.groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("blank").alias("blank_content"),
+        F.sum("bad_rating").alias("rating_out_of_range"),
+        F.sum("late").alias("late_rows"),
+        F.sum("ahead").alias("ahead_rows"),
+    )
+    copies = (
+        rows.groupBy(*LAKE_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(F.col("time").alias("day"))
+        .agg(F.sum(F.col("_n") - 1).alias("duplicate_rows"))
+    )
+    return per_day.join(copies, "day", "left").select(
+        "day",
+        F.col("rows").cast("long"),
+        F.col("blank_content").cast("long"),
+        F.col("rating_out_of_range").cast("long"),
+        F.coalesce("duplicate_rows", F.lit(0)).cast("long").alias("duplicate_rows"),
+        F.col("late_rows").cast("long"),
+        F.col("ahead_rows").cast("long"),
+    )
