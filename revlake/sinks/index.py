@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from revlake.schemas import TOPIC_MESSAGE
+from revlake.session import spread
 
 
 def index_actions(docs: DataFrame, index: str) -> DataFrame:
@@ -71,12 +72,15 @@ def index_then_forward(
 ) -> StreamingQuery:
     """Per micro-batch: build documents, export them, then forward them.
 
+    A micro-batch with fewer partitions than cores (a topic with few
+    partitions) is spread first, since building documents runs Python.
+
     ``to_documents`` maps a batch to rows with ``doc_id``, ``document``,
     ``forwarded`` and ``indexable`` (plus ``reason`` for rejects).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = to_documents(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        docs = to_documents(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good = docs.where("indexable").drop("indexable")
             export_index_batch(good, index, index_root, batch_id)
