@@ -1,5 +1,10 @@
 """A join that stays balanced when a few keys hold much of one side.
 
+With adaptive execution's skew handling on (Spark's default), a sort-merge
+join splits an oversized partition at run time, spreading a hot key's rows
+over several tasks and repeating the other side's matching rows; that needs
+no extra pass, so it is used as is.  Otherwise the join is salted:
+
 Keys holding more than ``hot_share`` of the big side's rows are found with a
 partial-aggregated count; there can be at most ``1 / hot_share`` of them, so
 the list is small by construction.  Rows of those keys on the big side get a
@@ -10,6 +15,7 @@ other keys join as usual with salt 0.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 HOT_SHARE = 0.01
@@ -17,13 +23,31 @@ SALTS = 64
 MIN_HOT_ROWS = 100_000
 
 
+def adaptive_skew_handling(spark) -> bool:
+    """Whether adaptive execution will split skewed join partitions at run time."""
+    conf = spark.conf
+    return (
+        conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+        and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    )
+
+
 def hot_keys(big: DataFrame, key: str, hot_share: float = HOT_SHARE, min_rows: int = MIN_HOT_ROWS) -> list:
-    """Keys of ``big`` with more than ``hot_share`` of its rows (and at least ``min_rows``)."""
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    limit = max(hot_share * total, min_rows)
-    cap = int(1 / hot_share) + 1
-    return [r[key] for r in counts.where(F.col("_n") > limit).select(key).limit(cap).collect()]
+    """Keys of ``big`` with more than ``hot_share`` of its rows (and at least ``min_rows``).
+
+    The per-key counts (one row per key) are persisted, so ``big`` is
+    computed once for the total and the candidates together.
+    """
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        if total <= min_rows:
+            return []
+        limit = max(hot_share * total, min_rows)
+        cap = int(1 / hot_share) + 1
+        return [r[key] for r in counts.where(F.col("_n") > limit).select(key).limit(cap).collect()]
+    finally:
+        counts.unpersist()
 
 
 def salted_join(
@@ -34,10 +58,13 @@ def salted_join(
     salts: int = SALTS,
     hot_share: float = HOT_SHARE,
     min_rows: int = MIN_HOT_ROWS,
+    prefer_adaptive: bool = True,
 ) -> DataFrame:
     """``big.join(small, key, how)`` with hot keys of ``big`` spread over ``salts`` tasks."""
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins with the big side on the left")
+    if prefer_adaptive and adaptive_skew_handling(big.sparkSession):
+        return big.join(small, key, how)
     hot = hot_keys(big, key, hot_share, min_rows)
     if not hot:
         return big.join(small, key, how)

@@ -153,8 +153,8 @@ def test_salted_join_equals_plain_join_on_a_hot_key(spark):
     from revlake.operators.joins import hot_keys
 
     assert hot_keys(big, "k", min_rows=100) == [7]
-    got = salted_join(big, small, "k", min_rows=100).groupBy("k", "tag").count().collect()
+    got = salted_join(big, small, "k", min_rows=100, prefer_adaptive=False).groupBy("k", "tag").count().collect()
     want = big.join(small, "k").groupBy("k", "tag").count().collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
-    left = salted_join(big, small, "k", how="left", min_rows=100)
+    left = salted_join(big, small, "k", how="left", min_rows=100, prefer_adaptive=False)
     assert left.count() == big.join(small, "k", "left").count()
