@@ -102,3 +102,37 @@ def encoder_pair_batches(spark: SparkSession, root: str, out: str | None = None)
         .withColumn("groups", F.col("groups").cast("long"))
     )
     return step_counts(joined).select("partition", "batch_id", "messages", "pairs", "groups", "steps", "warmup")
+
+
+# DuckDB statements of what some of these jobs return, over the input tables
+# registered as views under their names.
+
+TEXT_PAIRS_SQL = r"""
+WITH m AS (SELECT partition, "offset", decode(value) AS body FROM trainer_messages)
+SELECT partition, "offset", json_extract_string(body, '$.review') AS anchor, json_extract_string(body, '$.movie') AS positive
+FROM m
+WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+  AND json_type(body, '$.review') = 'VARCHAR' AND json_type(body, '$.movie') = 'VARCHAR'
+  AND json_extract_string(body, '$.review') <> '' AND json_extract_string(body, '$.movie') <> ''
+"""
+
+COUNT_WINDOW_BATCHES_SQL = r"""
+WITH counted AS (
+  SELECT partition, "offset",
+         row_number() OVER (PARTITION BY partition ORDER BY "offset") AS rk,
+         count(*) OVER (PARTITION BY partition) AS n
+  FROM trainer_messages WHERE json_valid(decode(value))
+)
+SELECT partition, "offset", CAST((rk - 1) // 300 AS BIGINT) AS batch_id
+FROM counted WHERE (rk - 1) // 300 < (n - 1) // 300
+"""
+
+BATCH_STEP_COUNTS_SQL = f"""
+WITH b AS ({COUNT_WINDOW_BATCHES_SQL}), p AS ({TEXT_PAIRS_SQL}),
+per AS (
+  SELECT b.partition, b.batch_id, CAST(count(p."offset") AS BIGINT) AS pairs
+  FROM b LEFT JOIN p ON b.partition = p.partition AND b."offset" = p."offset"
+  GROUP BY b.partition, b.batch_id
+)
+SELECT partition, batch_id, pairs, CAST(pairs // 8 AS BIGINT) AS steps, CAST((pairs // 8) * 3 // 10 AS BIGINT) AS warmup FROM per
+"""
