@@ -36,12 +36,14 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
     return spread(_scan(spark, root))
 
 
-def _distinct_messages(spark: SparkSession, root: str) -> DataFrame:
+def _per_position(df: DataFrame) -> DataFrame:
     """One row per topic position (replayed copies of a landed batch collapse).
 
-    The dedupe shuffle already spreads rows over the shuffle partitions.
+    Applied after the per-message work: copies are identical, so deduplicating
+    the small result columns gives the same rows while the shuffle carries a
+    few bytes per message instead of every body.
     """
-    return _scan(spark, root).dropDuplicates(["partition", "offset"])
+    return df.dropDuplicates(["partition", "offset"])
 
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -73,34 +75,34 @@ def review_event_time(spark: SparkSession, root: str, source_tz: str = "UTC") ->
     """Per topic position: date text, UTC event time, arrival day and lag in seconds."""
     pin_utc(spark)
     text = parse_review("value")["timeline"]["review_created_date"]
-    df = _distinct_messages(spark, root).select(
-        "partition", "offset", "timestamp", text.alias("date_text")
-    )
+    df = _messages(spark, root).select("partition", "offset", "timestamp", text.alias("date_text"))
     created = parse_review_time("date_text", source_tz)
     lag = F.when(
         created.isNotNull(),
         (F.unix_micros("timestamp") - F.unix_micros(created)) / F.lit(1_000_000),
     )
-    return df.select(
-        "partition",
-        "offset",
-        "date_text",
-        created.alias("review_created_date"),
-        arrival_day("timestamp").alias("time"),
-        F.when(lag.isNotNull(), F.when(lag >= 0, F.floor(lag)).otherwise(F.ceil(lag))).cast("long").alias("lag_seconds"),
+    return _per_position(
+        df.select(
+            "partition",
+            "offset",
+            "date_text",
+            created.alias("review_created_date"),
+            arrival_day("timestamp").alias("time"),
+            F.when(lag.isNotNull(), F.when(lag >= 0, F.floor(lag)).otherwise(F.ceil(lag))).cast("long").alias("lag_seconds"),
+        )
     )
 
 
 @job
 def payload_admission(spark: SparkSession, root: str) -> DataFrame:
     """Per topic position: would the gateway admit the body, and why not."""
-    return admit_payloads(_distinct_messages(spark, root)).select("partition", "offset", "accepted", "reason")
+    return _per_position(admit_payloads(_messages(spark, root)).select("partition", "offset", "accepted", "reason"))
 
 
 @job
 def legacy_field_check(spark: SparkSession, root: str, fields: tuple[str, ...] = LEGACY_FIELDS) -> DataFrame:
     """Per topic position: does the body carry every legacy review key."""
-    return require_fields(_distinct_messages(spark, root), fields).select("partition", "offset", "complete", "missing")
+    return _per_position(require_fields(_messages(spark, root), fields).select("partition", "offset", "complete", "missing"))
 
 
 @job
