@@ -18,6 +18,7 @@ from revlake.functions.time import arrival_day, parse_review_time
 from revlake.schemas import LAKE, PARSED_COLUMNS
 from revlake.session import job, pin_utc, spread, work_dir
 from revlake.sinks.index import read_committed, read_index
+from revlake.sinks.streams import publish_batch
 from revlake.sources.topic import read_review_stream
 from revlake.streaming.counts import rating_token_counts, run_rating_token_counts
 from revlake.streaming.relays import read_processed_stream, run_processed_relay, run_raw_relay
@@ -106,10 +107,13 @@ def legacy_field_check(spark: SparkSession, root: str, fields: tuple[str, ...] =
 
 
 @job
-def processed_topic_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Processed-topic messages for kept reviews with 3+ tokens (batch form)."""
+def processed_topic_messages(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
+    """Processed-topic messages for kept reviews with 3+ tokens (batch form),
+    published to the processed topic folder ``topic`` and read back from it."""
     pin_utc(spark)
-    return processed_messages(lake_rows(_messages(spark, root)))
+    target = topic or work_dir(spark, "processed_topic")
+    publish_batch(processed_messages(lake_rows(_messages(spark, root))), target)
+    return spark.read.schema("value string").parquet(target)
 
 
 @job

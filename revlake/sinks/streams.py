@@ -68,3 +68,16 @@ def write_topic(
     if format == "kafka":
         return _trigger(w.format("kafka").options(**(options or {})), trigger).start()
     return _trigger(w.format(format).options(**(options or {})), trigger).start(sink)
+
+
+def publish_batch(df: DataFrame, sink: str, *, format: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Publish a batch DataFrame's ``value`` column, one unkeyed message per row.
+
+    ``format="kafka"`` sends to the topic named in ``options``; a file format
+    appends the messages to the folder ``sink``.
+    """
+    w = df.select("value").write.options(**(options or {}))
+    if format == "kafka":
+        w.format("kafka").save()
+    else:
+        w.mode("append").format(format).save(sink)
