@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revlake.operators.ingest import admit_payloads
 from revlake.schemas import LAKE
-from revlake.session import job, pin_utc
+from revlake.session import job, pin_utc, work_dir
 from revlake.sources.json_lines import read_json_lines
 from revlake.sources.topic import read_review_stream
 from revlake.streaming.relays import read_processed_stream, run_processed_relay, run_raw_relay
@@ -34,11 +34,12 @@ def replay_json_lines(spark: SparkSession, lines: str, topic: str, rejects: str
     lines go to ``rejects`` with their reason.  Returns one row per line:
     line_no, accepted, reason and the line's bytes when accepted.
 
-    The admission result is written once beside the topic and read back, so
-    line numbers and decisions are computed a single time.
+    The admission result is written once to a new folder under the shared
+    checkpoint root and read back, so line numbers and decisions are computed
+    a single time.
     """
-    decided = f"{topic.rstrip('/')}_admission"
-    admit_payloads(read_json_lines(spark, lines)).write.mode("overwrite").parquet(decided)
+    decided = work_dir(spark, "admission")
+    admit_payloads(read_json_lines(spark, lines)).write.parquet(decided)
     admitted = spark.read.parquet(decided)
     admitted.where("accepted").select(
         F.lit(partition).cast("int").alias("partition"),
