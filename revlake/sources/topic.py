@@ -17,6 +17,7 @@ def read_review_stream(
     options: dict[str, str] | None = None,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to the raw review topic from its earliest record.
 
@@ -24,18 +25,24 @@ def read_review_stream(
     and ``subscribe`` in ``options``).  Any file format reads a folder of
     landed records with the columns partition, offset, timestamp and value;
     ``file_glob`` restricts which files of the folder belong to the topic.
-    Yields partition, offset, timestamp and the body bytes unchanged.
+    ``min_partitions`` raises a micro-batch's parallelism above the number of
+    topic partitions (Kafka splits offset ranges; a file topic is
+    repartitioned).  Yields partition, offset, timestamp and the body bytes
+    unchanged.
     """
     opts = dict(options or {})
     if format == "kafka":
         opts.setdefault("startingOffsets", "earliest")
+        if min_partitions:
+            opts.setdefault("minPartitions", str(min_partitions))
         return spark.readStream.format("kafka").options(**opts).load().select(*TOPIC_COLUMNS)
     reader = spark.readStream.schema(TOPIC_MESSAGE).format(format).options(**opts)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path).select(*TOPIC_COLUMNS)
+    stream = reader.load(path).select(*TOPIC_COLUMNS)
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def read_topic_batch(spark: SparkSession, path: str, *, format: str = "parquet", file_glob: str | None = None) -> DataFrame:

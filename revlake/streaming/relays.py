@@ -50,9 +50,21 @@ def run_processed_relay(stream: DataFrame, index_root: str, forward_root: str, c
     return index_then_forward(stream, processed_documents, PROCESSED_INDEX, index_root, forward_root, checkpoint, None, trigger)
 
 
-def read_processed_stream(spark, path: str) -> DataFrame:
-    """The processed topic folder as a stream, with each message's file and row."""
-    return spark.readStream.schema("value string").parquet(path).select(
+def read_processed_stream(spark, path: str | None = None, *, format: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """The processed topic as a stream, with each message's place in it.
+
+    A folder topic gives the file and row of each message; a Kafka topic
+    (``format="kafka"``, topic and servers in ``options``) gives the topic
+    partition and offset.  Either identifies a message across replays.
+    """
+    if format == "kafka":
+        opts = {"startingOffsets": "earliest", **(options or {})}
+        return spark.readStream.format("kafka").options(**opts).load().select(
+            F.col("value").cast("string").alias("value"),
+            F.concat_ws(":", "topic", F.col("partition").cast("string")).alias("_file"),
+            F.col("offset").alias("_row"),
+        )
+    return spark.readStream.schema("value string").format(format).load(path).select(
         "value",
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),

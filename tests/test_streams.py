@@ -97,3 +97,14 @@ def test_count_window_stream_equals_batch(spark, scratch):
     assert _multiset(spark.read.parquet(out), ["partition", "offset", "batch_id"]) == want
     counted = sum(1 for b in bodies if b != b"{broken")
     assert len({r[2] for r in want}) == (counted - 1) // 300
+
+
+def test_min_partitions_spreads_a_file_topic(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    batch = _land(spark, topic, _bodies(300, 3), 1)
+    out = os.path.join(scratch, "counts")
+    stream = read_review_stream(spark, topic, min_partitions=4)
+    q = run_rating_token_counts(stream, out, os.path.join(scratch, "ck"), {"availableNow": True})
+    await_all([q])
+    cols = ["time", "rating", "reviews", "tokens"]
+    assert _multiset(spark.read.parquet(out), cols) == _multiset(rating_token_counts(lake_rows(batch)), cols)
