@@ -52,12 +52,58 @@ def replay_json_lines(spark: SparkSession, lines: str, topic: str, rejects: str
     return admitted.select("line_no", "accepted", "reason", F.when(F.col("accepted"), F.col("value")).alias("value"))
 
 
-@dataclass
+@dataclass(frozen=True)
 class FlowPaths:
+    """Folders of one run of the whole flow, all under ``base``."""
+
     base: str
 
-    def __getattr__(self, name: str) -> str:
-        return f"{self.base}/{name}"
+    def _at(self, name: str) -> str:
+        return f"{self.base.rstrip('/')}/{name}"
+
+    @property
+    def raw_topic(self) -> str:
+        return self._at("raw_topic")
+
+    @property
+    def rejects(self) -> str:
+        return self._at("rejects")
+
+    @property
+    def raw_index(self) -> str:
+        return self._at("raw_index")
+
+    @property
+    def raw_rejects(self) -> str:
+        return self._at("raw_rejects")
+
+    @property
+    def committed_raw(self) -> str:
+        return self._at("committed_raw")
+
+    @property
+    def lake(self) -> str:
+        return self._at("lake")
+
+    @property
+    def processed(self) -> str:
+        return self._at("processed")
+
+    @property
+    def debug(self) -> str:
+        return self._at("debug")
+
+    @property
+    def processed_index(self) -> str:
+        return self._at("processed_index")
+
+    @property
+    def committed_processed(self) -> str:
+        return self._at("committed_processed")
+
+    @property
+    def checkpoints(self) -> str:
+        return self._at("checkpoints")
 
 
 @job
