@@ -60,5 +60,5 @@ def _gateway_parse_one(raw) -> tuple:
 @F.pandas_udf(GATEWAY_PARSE)
 def gateway_parse(values: pd.Series) -> pd.DataFrame:
     """Parse each body (bytes) as the receiving services' JSON reader does."""
-    rows = [_gateway_parse_one(v) for v in values]
-    return pd.DataFrame(rows, columns=["parses", "truthy", "is_object", "keys"])
+    parses, truthy, is_object, keys = zip(*map(_gateway_parse_one, values)) if len(values) else ((), (), (), ())
+    return pd.DataFrame({"parses": parses, "truthy": truthy, "is_object": is_object, "keys": keys})
