@@ -231,3 +231,44 @@ def product_message_share(spark: SparkSession, root: str, hot_share: float = 0.0
     return counts.select(
         "product_id", F.col("messages").cast("long"), share.alias("share"), (share > hot_share).alias("is_hot")
     )
+
+
+@job
+def review_redelivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: distinct review ids, ids delivered again at another topic
+    position (redeliveries), extra copies of already-landed positions
+    (replayed batches), and the first and last arrival.
+
+    Aggregated in stages (position, then review id, then product), each a
+    partial aggregate, so a product holding a large share of the topic is
+    never gathered into one task.  Bodies without a review id are left out.
+    """
+    ids = F.from_json(decode_utf8("value"), "id bigint, product_id bigint")
+    msgs = _messages(spark, root).select(
+        "partition", "offset", "timestamp", ids["id"].alias("review_id"), ids["product_id"].alias("product_id")
+    ).where(F.col("review_id").isNotNull())
+    positions = msgs.groupBy("product_id", "review_id", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    )
+    per_review = positions.groupBy("product_id", "review_id").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.sum(F.col("copies") - 1).alias("replayed"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+    return per_review.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum((F.col("positions") > 1).cast("long")).alias("redelivered_reviews"),
+        F.sum(F.col("positions") - 1).alias("redeliveries"),
+        F.sum("replayed").cast("long").alias("replayed_rows"),
+        F.min("first").alias("first_arrival"),
+        F.max("last").alias("last_arrival"),
+    ).select(
+        "product_id",
+        F.col("reviews").cast("long"),
+        F.col("redelivered_reviews").cast("long"),
+        F.col("redeliveries").cast("long"),
+        "replayed_rows",
+        "first_arrival",
+        "last_arrival",
+    )

@@ -166,3 +166,26 @@ def test_listing_lines_and_review_objects(spark, odd_dir):
     for r in lines:
         by_cat[r.category].append(r.line_no)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by_cat.values())
+
+
+def test_review_redelivery_report(spark, odd_dir):
+    rows = pq.read_table(f"{odd_dir}/review_messages.parquet").to_pylist()
+    positions = collections.defaultdict(lambda: collections.defaultdict(list))
+    for r in rows:
+        obj = _json(r["value"])
+        if not isinstance(obj, dict):
+            continue
+        rid, pid = obj.get("id"), obj.get("product_id")
+        rid = rid if isinstance(rid, int) and not isinstance(rid, bool) else None
+        pid = pid if isinstance(pid, int) and not isinstance(pid, bool) else None
+        if rid is not None:
+            positions[(pid, rid)][(r["partition"], r["offset"])].append(r["timestamp"])
+    want = {}
+    for (pid, rid), pos in positions.items():
+        w = want.setdefault(pid, [0, 0, 0, 0])
+        w[0] += 1
+        w[1] += int(len(pos) > 1)
+        w[2] += len(pos) - 1
+        w[3] += sum(len(v) - 1 for v in pos.values())
+    got = {r.product_id: [r.reviews, r.redelivered_reviews, r.redeliveries, r.replayed_rows] for r in ingest.review_redelivery_report(spark, odd_dir).collect()}
+    assert got == want
