@@ -283,3 +283,28 @@ def lake_day_quality(spark: SparkSession, root: str, late_after_seconds: int = L
         F.col("late_rows").cast("long"),
         F.col("ahead_rows").cast("long"),
     )
+
+LAKE_DAY_QUALITY_SQL = r"""
+WITH flags AS (
+  SELECT time AS day,
+         CAST(len(regexp_extract_all(content,
+           '[^\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+')) = 0 AS BIGINT) AS blank,
+         CAST(NOT (rating BETWEEN 1 AND 5) AS BIGINT) AS bad_rating,
+         CAST(floor(epoch("timestamp")) AS BIGINT) - CAST(floor(epoch(review_created_date)) AS BIGINT) AS lag
+  FROM review_lake
+), per_day AS (
+  SELECT day, count(*) AS rows, sum(blank) AS blank_content, sum(bad_rating) AS rating_out_of_range,
+         sum(CAST(lag > 86400 AS BIGINT)) AS late_rows, sum(CAST(lag < 0 AS BIGINT)) AS ahead_rows
+  FROM flags GROUP BY day
+), copies AS (
+  SELECT time AS day, sum(n - 1) AS duplicate_rows FROM (
+    SELECT review_created_date, content, rating, "timestamp", value, time, count(*) AS n
+    FROM review_lake GROUP BY ALL
+  ) GROUP BY time
+)
+SELECT p.day, CAST(rows AS BIGINT) AS rows, CAST(blank_content AS BIGINT) AS blank_content,
+       CAST(rating_out_of_range AS BIGINT) AS rating_out_of_range,
+       CAST(coalesce(duplicate_rows, 0) AS BIGINT) AS duplicate_rows,
+       CAST(late_rows AS BIGINT) AS late_rows, CAST(ahead_rows AS BIGINT) AS ahead_rows
+FROM per_day p LEFT JOIN copies c ON p.day = c.day
+"""

@@ -19,6 +19,7 @@ CASES = {
     "training_rows": (lake.training_rows, lake.TRAINING_ROWS_SQL),
     "rating_classes": (lake.rating_classes, lake.RATING_CLASSES_SQL),
     "held_out_auc": (lake.held_out_auc, lake.HELD_OUT_AUC_SQL),
+    "lake_day_quality": (lake.lake_day_quality, lake.LAKE_DAY_QUALITY_SQL),
     "text_pairs": (pairs.text_pairs, pairs.TEXT_PAIRS_SQL),
     "count_window_batches": (pairs.count_window_batches, pairs.COUNT_WINDOW_BATCHES_SQL),
     "batch_step_counts": (pairs.batch_step_counts, pairs.BATCH_STEP_COUNTS_SQL),
