@@ -28,3 +28,17 @@ def test_flagship_reads_two_columns_and_shuffles_once(spark, odd_dir):
     aggregate_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(time" in line]
     assert "partial_count" in plan
     assert len(aggregate_exchanges) == 1
+
+
+def test_every_job_prepares_the_session():
+    import inspect
+
+    from revlake.plans import catalog, ingest, lake, models, pairs, replay
+
+    for module in (catalog, ingest, lake, models, pairs, replay):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params and params[0] == "spark":
+                assert hasattr(fn, "__wrapped__"), f"{module.__name__}.{name} does not ship the package"
