@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import job
 from ..tables import read_table
-from . import bpe, decontamination
+from . import bpe, decontamination, near_duplicates, repeated_lines, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -48,3 +48,44 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
         "spans",
     )
+
+
+@job
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per document its group of near copies, and whether it is the one of the group to keep."""
+    linked = near_duplicates.link(read_table(spark, root, "documents", ["doc_id", "text"]))
+    return linked.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+TOXIC_FROM = 0.3
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """Fit on labelled documents, without the quarter that is held out for testing."""
+    known = labels.select(F.col("doc_id").alias("labelled"), "toxic").where(~held_out("labelled"))
+    rows = documents.select("doc_id", "text").join(known, F.col("doc_id") == F.col("labelled"))
+    return toxicity.fit(rows.select("doc_id", "text", "toxic"))
+
+
+def held_out(doc_id: str) -> Column:
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
+
+
+@job
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document's text for toxicity with a model learnt from the labels of three quarters of them."""
+    documents = read_table(spark, root, "documents", ["doc_id", "text"])
+    model = toxicity_model(documents, read_table(spark, root, "labels"))
+    scored = documents.select("doc_id", held_out("doc_id").alias("held_out"), toxicity.score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+@job
+def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per document its lines, and the numbers of those that repeat an earlier line of the corpus but for one edit."""
+    documents = read_table(spark, root, "documents", ["doc_id", "text"])
+    removed = repeated_lines.repeated_lines(documents)
+    n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
+    lines = documents.select("doc_id", F.when(F.length("text") > 0, n_lines).otherwise(0).cast("long").alias("n_lines"))
+    removed = lines.join(removed, "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
+    return removed.withColumn("n_removed", F.size("removed").cast("long"))
