@@ -6,9 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ..session import job
+from ..session import job, work_dir
 from ..tables import read_table
-from . import bpe, decontamination, near_duplicates, repeated_lines, toxicity
+from . import bpe, decontamination, near_duplicates, repeated_lines, toxicity, url_filter, warc
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -89,3 +89,27 @@ def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
     lines = documents.select("doc_id", F.when(F.length("text") > 0, n_lines).otherwise(0).cast("long").alias("n_lines"))
     removed = lines.join(removed, "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
     return removed.withColumn("n_removed", F.size("removed").cast("long"))
+
+
+#: Verdict, host and path; a rule holds for subdomains too, and the longest one decides.
+URL_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
+
+
+@job
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page's URL by the written rules, or by what is learnt from them."""
+    return url_filter.judge(read_table(spark, root, "pages", ["page_id", "url"]), URL_RULES)
+
+
+@job
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives and list what reading them back finds, without the payloads."""
+    path = work_dir(spark, "warc")
+    warc.write_archives(read_table(spark, root, "pages", ["page_id", "url", "html"]), path)
+    return warc.read_archives(spark, path).drop("payload")
