@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import job, work_dir
 from ..tables import read_table
-from . import bpe, decontamination, near_duplicates, repeated_lines, toxicity, url_filter, warc
+from . import bpe, decontamination, main_text, near_duplicates, nearest, repeated_lines, toxicity, url_filter, warc
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -113,3 +113,17 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "warc")
     warc.write_archives(read_table(spark, root, "pages", ["page_id", "url", "html"]), path)
     return warc.read_archives(spark, path).drop("payload")
+
+
+@job
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, notices, forms and comments."""
+    pages = read_table(spark, root, "pages", ["page_id", "url", "html"])
+    texts = pages.select("page_id", "url", main_text.extract_main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+@job
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    return nearest.nearest(read_table(spark, root, "embeddings", ["vec_id", "embedding"]), "vec_id % 20 = 0")
