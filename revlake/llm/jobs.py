@@ -8,7 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import job, work_dir
 from ..tables import read_table
-from . import bpe, decontamination, main_text, near_duplicates, nearest, repeated_lines, toxicity, url_filter, warc
+from . import (
+    bpe,
+    decontamination,
+    main_text,
+    near_duplicates,
+    nearest,
+    repeated_lines,
+    repeated_passages,
+    toxicity,
+    url_filter,
+    warc,
+)
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -127,3 +138,10 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings, by inner product, of every twentieth one."""
     return nearest.nearest(read_table(spark, root, "embeddings", ["vec_id", "embedding"]), "vec_id % 20 = 0")
+
+
+@job
+def repeated_passage_cuts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how much of it repeats in passages of 400 bytes or more, and a digest of the rest."""
+    cut = repeated_passages.cut_repeated_passages(read_table(spark, root, "documents", ["doc_id", "text"]))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
