@@ -45,15 +45,30 @@ GATEWAY_PARSE = T.StructType(
 )
 
 
-def _gateway_parse_one(raw) -> tuple:
+_BROKEN = object()
+
+
+def _load(raw):
+    """The body's JSON value; nesting too deep for the reader counts as broken."""
     if raw is None:
-        return (False, False, False, None)
+        return _BROKEN
     try:
-        obj = json.loads(bytes(raw).decode("utf-8"))
-    except (ValueError, UnicodeDecodeError):
+        return json.loads(bytes(raw).decode("utf-8"))
+    except (ValueError, RecursionError):
+        return _BROKEN
+
+
+def _valid_text(text: str) -> str:
+    """The text with half surrogate pairs, which JSON can spell but UTF-8 can't, replaced."""
+    return text.encode("utf-8", "replace").decode("utf-8")
+
+
+def _gateway_parse_one(raw) -> tuple:
+    obj = _load(raw)
+    if obj is _BROKEN:
         return (False, False, False, None)
     if isinstance(obj, dict):
-        return (True, bool(obj), True, list(obj.keys()))
+        return (True, bool(obj), True, [_valid_text(k) for k in obj])
     return (True, bool(obj), False, None)
 
 
@@ -62,3 +77,14 @@ def gateway_parse(values: pd.Series) -> pd.DataFrame:
     """Parse each body (bytes) as the receiving services' JSON reader does."""
     parses, truthy, is_object, keys = zip(*map(_gateway_parse_one, values)) if len(values) else ((), (), (), ())
     return pd.DataFrame({"parses": parses, "truthy": truthy, "is_object": is_object, "keys": keys})
+
+
+def gateway_texts(value: Column, keys: list[str]) -> Column:
+    """The strings under ``keys`` of a body that is a JSON object, null where there is none."""
+
+    @F.pandas_udf("array<string>")
+    def texts(values: pd.Series) -> pd.Series:
+        objects = (obj if isinstance(obj := _load(v), dict) else {} for v in values)
+        return pd.Series([[_valid_text(t) if isinstance(t := o.get(k), str) else None for k in keys] for o in objects], dtype=object)
+
+    return texts(value.cast("binary"))

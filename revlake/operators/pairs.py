@@ -6,7 +6,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from revlake.functions.payload import decode_utf8
+from revlake.functions.payload import gateway_parse, gateway_texts
 from revlake.operators.ranking import blocked_row_number
 
 BATCH_SIZE = 300
@@ -19,34 +19,21 @@ LOSS_SCALE = 20.0
 OFFSET_BLOCK = 1 << 17
 
 
-def _json(value_col: str) -> Column:
-    return F.try_parse_json(decode_utf8(value_col))
-
-
 def select_text_pairs(messages: DataFrame, anchor: str = "review", positive: str = "movie", value_col: str = "value") -> DataFrame:
     """Messages whose JSON object holds non-empty strings under both keys.
 
     Texts are kept as given (no trimming or case change); a blank string
     counts as non-empty.
     """
-    v = _json(value_col)
-
-    def text(key: str) -> Column:
-        return F.try_variant_get(v, f"$.{key}", "string")
-
-    def is_string(key: str) -> Column:
-        return F.coalesce(F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant")) == "STRING", F.lit(False))
-
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    keep = is_object & is_string(anchor) & is_string(positive) & (text(anchor) != "") & (text(positive) != "")
-    return messages.where(keep).select(
-        "partition", "offset", text(anchor).alias("anchor"), text(positive).alias("positive")
-    )
+    read = messages.withColumn("_t", gateway_texts(F.col(value_col), [anchor, positive]))
+    pairs = read.select("partition", "offset", F.col("_t")[0].alias("anchor"), F.col("_t")[1].alias("positive"))
+    return pairs.where((F.col("anchor") != "") & (F.col("positive") != ""))
 
 
 def counted_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Messages whose body parses as any JSON value (null included)."""
-    return messages.where(_json(value_col).isNotNull())
+    read = messages.withColumn("_parses", gateway_parse(F.col(value_col).cast("binary"))["parses"])
+    return read.where("_parses").drop("_parses")
 
 
 def count_batches(messages: DataFrame, size: int = BATCH_SIZE, key: str = "partition", order_by: str = "offset") -> DataFrame:

@@ -9,15 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+from revlake.operators.ranking import blocked_row_number
 
 THRESHOLD = 3
 SCALE = 1_000_000
 
-# Classes up to this size get exactly balanced folds (a window over the
-# class); larger classes get hashed folds, balanced by the law of large numbers.
-EXACT_FOLD_LIMIT = 200_000
-
 
 def unit_draw(key: str, purpose: str, seed: int) -> Column:
     """A uniform draw in [0, 1) from the row key."""
@@ -84,23 +82,11 @@ def class_counts(stages: dict[str, DataFrame]) -> DataFrame:
 def assign_folds(df: DataFrame, k: int, seed: int = 100, key: str = "row_key", label: str = "label", out: str = "fold") -> DataFrame:
     """Add an integer fold in [0, k), stratified by label.
 
-    Rows of a small class are dealt round-robin in hashed order, so every fold
-    gets its share even of a class with a handful of rows; the class size
-    bounds that window.  Rows of a large class take a hashed fold directly.
+    Each label's rows are dealt round-robin in hashed order, so every fold gets
+    its share even of a class with a handful of rows.  The order is numbered in
+    blocks of the hash, so no class is sorted in one task.
     """
     draw = F.xxhash64(F.lit("fold"), F.lit(seed), F.col(key))
-    sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    small = [v for v, n in sizes.items() if n <= EXACT_FOLD_LIMIT and v is not None]
-    large = [v for v, n in sizes.items() if n > EXACT_FOLD_LIMIT and v is not None]
-    parts = []
-    if small:
-        w = Window.partitionBy(label).orderBy(draw, F.col(key))
-        parts.append(df.where(F.col(label).isin(small)).withColumn(out, ((F.row_number().over(w) - 1) % k).cast("int")))
-    if large:
-        parts.append(df.where(F.col(label).isin(large)).withColumn(out, F.pmod(draw, F.lit(k)).cast("int")))
-    if not parts:
-        return df.withColumn(out, F.lit(None).cast("int"))
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    return res
+    blocks = df.withColumn("_draw", draw).withColumn("_block", F.shiftright("_draw", 52))
+    ranked = blocked_row_number(blocks, [label], ["_block"], ["_draw", key], "_rank")
+    return ranked.withColumn(out, ((F.col("_rank") - 1) % k).cast("int")).drop("_draw", "_block", "_rank")

@@ -11,8 +11,6 @@ from revlake.functions.text import tokenize
 # list is matched with a join instead.
 MAX_INLINE_STOP_WORDS = 50_000
 
-SPARSE = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
-
 
 def with_review_tokens(df: DataFrame, col: str = "content", out: str = "tokens") -> DataFrame:
     """Tokens, their count and the three-token flag, as the stream and trainer tokenize."""
@@ -145,7 +143,7 @@ def hashing_tf(df: DataFrame, num_features: int = 10_000, tokens: str = "tokens"
 
 def sparse_parts(vec: str) -> Column:
     """Indices and values of a vector column as native arrays, without densifying."""
-    return F.from_json(F.to_json(F.struct(F.col(vec).alias("v"))), f"struct<v: {SPARSE}>")["v"]
+    return F.unwrap_udt(vec)
 
 
 def term_counts(df: DataFrame, num_features: int = 10_000, tokens: str = "tokens") -> DataFrame:

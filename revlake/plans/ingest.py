@@ -23,7 +23,7 @@ from revlake.sources.topic import read_review_stream
 from revlake.streaming.counts import rating_token_counts, run_rating_token_counts
 from revlake.streaming.relays import read_processed_stream, run_processed_relay, run_raw_relay
 from revlake.streaming.review_stream import ReviewStreamPaths, await_all, run_review_stream
-from revlake.tables import table_path
+from revlake.tables import table_glob, table_path
 
 TOPIC = "review_messages"
 DRAIN = {"availableNow": True}
@@ -48,7 +48,7 @@ def _per_position(df: DataFrame) -> DataFrame:
 
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_review_stream(spark, root, file_glob=f"{TOPIC}.parquet")
+    return read_review_stream(spark, table_glob(root, TOPIC))
 
 
 @job

@@ -159,23 +159,23 @@ def held_out_auc(spark: SparkSession, root: str) -> DataFrame:
     class counts: positives at a score beat every negative at a lower score.
     """
     rows = read_lake(spark, lake_root(root)).select("time", "rating", "content")
-    rows = rows.where(F.col("content") != "").dropna(subset=["rating", "content"])
+    usable = F.coalesce((F.col("content") != "") & F.col("rating").isNotNull(), F.lit(False))
     scored = rows.select(
         F.col("time").alias("day"),
         F.size(tokenize("content")).alias("score"),
-        (F.col("rating") >= 3).alias("pos"),
+        F.when(usable, F.col("rating") >= 3).alias("pos"),  # null: the day stays, the row doesn't count
     )
     per_score = scored.groupBy("day", "score").agg(
-        F.sum(F.col("pos").cast("long")).alias("p"), F.sum((~F.col("pos")).cast("long")).alias("n")
+        F.count_if(F.col("pos")).alias("p"), F.count_if(~F.col("pos")).alias("n")
     )
     below = Window.partitionBy("day").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     per_score = per_score.withColumn("n_below", F.coalesce(F.sum("n").over(below), F.lit(0)))
     per_day = per_score.groupBy("day").agg(
         F.sum("p").alias("n_pos"),
         F.sum("n").alias("n_neg"),
-        F.sum(F.col("p") * (F.col("n_below") + F.col("n") * 0.5)).alias("wins"),
+        F.sum(F.col("p") * (F.col("n_below") + F.col("n") * F.lit(0.5))).alias("wins"),
     )
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / (F.col("n_pos") * F.col("n_neg")))
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / F.col("n_pos").cast("double") / F.col("n_neg"))
     return per_day.select("day", F.col("n_pos").cast("long"), F.col("n_neg").cast("long"), auc.alias("auc"))
 
 

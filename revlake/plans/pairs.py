@@ -18,7 +18,7 @@ from revlake.session import job, work_dir
 from revlake.sources.topic import read_review_stream
 from revlake.streaming.count_windows import run_count_windows
 from revlake.streaming.review_stream import await_all
-from revlake.tables import read_table
+from revlake.tables import read_table, table_glob
 
 TOPIC = "trainer_messages"
 
@@ -40,11 +40,15 @@ def count_window_batches(spark: SparkSession, root: str, size: int = BATCH_SIZE)
     return count_batches(counted, size).select("partition", "offset", "batch_id")
 
 
+# Landed files that one micro-batch of the count-window stream takes on.
+FILES_PER_BATCH = 8
+
+
 @job
 def count_window_batches_stream(spark: SparkSession, root: str, size: int = BATCH_SIZE) -> DataFrame:
     """The same count windows cut by a stream, with waiting messages kept in state."""
     base = work_dir(spark, "count_windows")
-    stream = read_review_stream(spark, root, file_glob=f"{TOPIC}.parquet")
+    stream = read_review_stream(spark, table_glob(root, TOPIC), max_files_per_trigger=FILES_PER_BATCH)
     await_all([run_count_windows(stream, f"{base}/batches", f"{base}/checkpoint", size, {"availableNow": True})])
     return spark.read.parquet(f"{base}/batches").select("partition", "offset", "batch_id")
 

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revlake.operators.ingest import admit_payloads
 from revlake.schemas import LAKE
-from revlake.session import job, pin_utc, work_dir
+from revlake.session import job, path_exists, pin_utc, work_dir
 from revlake.sources.json_lines import read_json_lines
-from revlake.sources.topic import read_review_stream
+from revlake.sources.topic import read_review_stream, read_topic_batch
 from revlake.streaming.relays import read_processed_stream, run_processed_relay, run_raw_relay
 from revlake.streaming.review_stream import ReviewStreamPaths, await_all, run_review_stream
 
@@ -41,14 +41,20 @@ def replay_json_lines(spark: SparkSession, lines: str, topic: str, rejects: str
     decided = work_dir(spark, "admission")
     admit_payloads(read_json_lines(spark, lines)).write.parquet(decided)
     admitted = spark.read.parquet(decided)
-    admitted.where("accepted").select(
+    accepted, refused = admitted.where("accepted"), admitted.where(~F.col("accepted"))
+    if path_exists(spark, topic):  # lines that an earlier run has published stay as they are
+        published = read_topic_batch(spark, topic).where(F.col("partition") == partition)
+        accepted = accepted.join(published.select((F.col("offset") + 1).alias("line_no")), "line_no", "left_anti")
+    if rejects is not None and path_exists(spark, rejects):
+        refused = refused.join(spark.read.parquet(rejects).select("line_no"), "line_no", "left_anti")
+    accepted.select(
         F.lit(partition).cast("int").alias("partition"),
         (F.col("line_no") - 1).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.col("value"),
     ).write.mode("append").parquet(topic)
     if rejects is not None:
-        admitted.where(~F.col("accepted")).select("line_no", "reason", "value").write.mode("append").parquet(rejects)
+        refused.select("line_no", "reason", "value").write.mode("append").parquet(rejects)
     return admitted.select("line_no", "accepted", "reason", F.when(F.col("accepted"), F.col("value")).alias("value"))
 
 

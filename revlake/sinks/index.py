@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from revlake.schemas import TOPIC_MESSAGE
-from revlake.session import spread
+from revlake.session import path_exists, spread
 
 
 def index_actions(docs: DataFrame, index: str) -> DataFrame:
     """Add ``index`` (always the caller's, whatever the document says) and the
     ``bulk`` text: action line and document line."""
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
-    return docs.withColumn("index", F.lit(index)).withColumn("bulk", F.concat(action, F.lit("\n"), F.col("document")))
+    one_line = F.regexp_replace("document", r"[\r\n]+", " ")  # JSON has line breaks between its parts only
+    return docs.withColumn("index", F.lit(index)).withColumn("bulk", F.concat(action, F.lit("\n"), one_line))
 
 
 def _overwrite_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -60,6 +61,11 @@ def forward_batch(docs: DataFrame, root: str, batch_id: int) -> None:
     _overwrite_batch(out, root, batch_id)
 
 
+def is_forwarded(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether a batch is in the committed topic already; writing it again would make new files for its readers."""
+    return path_exists(spark, f"{root}/batch_id={batch_id}")
+
+
 def index_then_forward(
     stream: DataFrame,
     to_documents: Callable[[DataFrame], DataFrame],
@@ -87,7 +93,8 @@ def index_then_forward(
             if reject_root is not None:
                 bad = docs.where(~F.col("indexable")).drop("indexable", "document")
                 _overwrite_batch(bad, reject_root, batch_id)
-            forward_batch(good, forward_root, batch_id)
+            if not is_forwarded(batch.sparkSession, forward_root, batch_id):
+                forward_batch(good, forward_root, batch_id)
         finally:
             docs.unpersist()
 

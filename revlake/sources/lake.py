@@ -6,19 +6,25 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revlake.schemas import LAKE, LAKE_COLUMNS
 
+COPY_BLOCK = 10_000
+
 
 def read_lake(spark: SparkSession, root: str, with_key: bool = False) -> DataFrame:
     """The whole lake with its declared schema (``time`` stays a string).
 
-    ``with_key`` adds ``row_key``, a hash of the file name and the row's index
-    in that file: stable for a stored row however the data is later
-    partitioned, and different for two equal rows.  Seeded sampling uses it.
+    ``with_key`` adds ``row_key``, a hash of the row's columns and, for equal
+    rows, the number of the copy.  It depends on the lake's rows alone, not on
+    the files they lie in.  Seeded sampling uses it.
     """
-    df = spark.read.schema(LAKE).parquet(root)
-    cols = [F.col(c) for c in LAKE_COLUMNS]
-    if with_key:
-        cols.append(F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")).alias("row_key"))
-    return df.select(*cols)
+    df = spark.read.schema(LAKE).parquet(root).select(*LAKE_COLUMNS)
+    if not with_key:
+        return df
+    # equal rows are counted before the shuffle and dealt out again after it, in blocks
+    counted = df.groupBy(*LAKE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(COPY_BLOCK).cast("long")))
+    blocks = counted.withColumn("_from", block)
+    copies = F.explode(F.sequence(F.col("_from"), F.least(F.col("_n"), F.col("_from") + COPY_BLOCK) - 1))
+    return blocks.withColumn("_copy", copies).select(*LAKE_COLUMNS, F.xxhash64(*LAKE_COLUMNS, "_copy").alias("row_key"))
 
 
 def read_day(spark: SparkSession, root: str, day: str, with_key: bool = False) -> DataFrame:

@@ -12,11 +12,12 @@ def read_url_lists(spark: SparkSession, path: str) -> DataFrame:
     (as written by ``write_product_lists``) or else the file name without its
     ``.txt`` ending.  Line ends are removed; other whitespace is kept.
     """
-    df = spark.read.option("recursiveFileLookup", "true").text(path)
-    file_path = F.col("_metadata.file_path")
-    from_folder = F.regexp_extract(file_path, r"/category=([^/]+)/[^/]*$", 1)
-    from_name = F.regexp_extract(file_path, r"([^/]+)\.txt$", 1)
-    category = F.when(from_folder != "", F.url_decode(F.regexp_replace(from_folder, r"\+", "%2B"))).otherwise(from_name)
+    df = spark.read.text(path)
+    if "category" in df.columns:  # declared as text, so that a slug of digits stays as it is
+        df = spark.read.schema("value string, category string").text(path)
+        category = F.coalesce("category", F.lit(""))
+    else:
+        category = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)\.txt$", 1)
     return df.where(F.col("value") != "").select(category.alias("category"), F.col("value").alias("url_path"))
 
 
