@@ -14,7 +14,6 @@ token's id, as the reference implementation of this tokenizer format does.
 from __future__ import annotations
 
 import functools
-import hashlib
 import heapq
 import json
 import mmap
@@ -22,6 +21,7 @@ import os
 import re
 import struct
 import tempfile
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -304,7 +304,7 @@ def build_lexicon(texts: DataFrame, definition: str, column: str = "text", size:
     bpe = _bpe(definition)
     top = word_counts(texts, column).orderBy(F.desc("n"), "word").limit(size).collect()
     content = compile_lexicon({r.word.encode(): bpe.merge(r.word.encode()) for r in top if r.word})
-    name = f"lexicon-{hashlib.sha256(content).hexdigest()[:16]}.fst"
+    name = f"lexicon-{uuid.uuid4().hex}.fst"  # a name can be handed out once only
     path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="revlake-lexicon-")), name)
     with open(path, "wb") as f:
         f.write(content)
