@@ -57,9 +57,11 @@ def lines_of(documents: DataFrame) -> DataFrame:
 
 def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """Pairs (a, b) of places of distinct ``lines`` (line, place) within ``edits``, b not longer than a."""
-    index = lines.select(F.col("place").alias("b"), F.explode(segment_keys(F.col("line"), edits)).alias("key"))
-    lookups = lines.select(F.col("place").alias("a"), F.explode(lookup_keys(F.col("line"), edits)).alias("key"))
-    pairs = lookups.join(index, "key").where("a <> b").select("a", "b").distinct()
+    size = F.char_length("line")
+    index = lines.select(F.col("place").alias("b"), size.alias("size_b"), F.explode(segment_keys(F.col("line"), edits)).alias("key"))
+    lookups = lines.select(F.col("place").alias("a"), size.alias("size_a"), F.explode(lookup_keys(F.col("line"), edits)).alias("key"))
+    once = "size_a > size_b or size_a = size_b and a > b"  # equally long lines find each other
+    pairs = lookups.join(index, "key").where(once).select("a", "b").distinct()
     ours, theirs = (lines.select(F.col("place").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
     return pairs.join(ours, "a").join(theirs, "b").where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
 
