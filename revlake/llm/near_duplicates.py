@@ -10,10 +10,13 @@ agree in at least 40 coordinates (missed less than once in 100,000 at exactly
 * of the shared values, a set is posted under its rarest ones only, as many as
   are needed for two sets with 40 equal coordinates to meet at least once.
 
-Sets that meet are compared in three steps, each leaving out what earlier
-links have already joined: every set with the most typical set it meets, then
-the likeliest pair between any two groups, then all pairs left over.  Pairs
-are confirmed on the full shingle sets.  Copies of a set never form pairs.
+Sets that meet are compared in steps, each leaving out what earlier links have
+already joined: every set with the most typical set it meets; then, in each
+cluster of sets around one centre, those that deviate from the centre alike
+(see ``deviating_alike``), which spares a large group of loose copies the
+comparison of all its pairs; then, between clusters, the likeliest pair of any
+two groups, and all pairs left over.  Pairs are confirmed on the full shingle
+sets.  Copies of a set never form pairs.
 
 Words are runs of non-space characters with A-Z lower-cased.  A text with one
 to four words has one shingle, all of it; a null or blank text has none and is
@@ -102,6 +105,58 @@ def similar(a: Column, b: Column) -> Column:
     return compare(a, b)
 
 
+def deviations(text: Column, centre: Column) -> Column:
+    """Struct of two texts' numbers of shingles (n, n_centre) and the shingles that only one of them has."""
+
+    @F.arrow_udf("n long, n_centre long, only array<long>")
+    def compare(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        sizes, centre_sizes, only, last, c = [], [], [], None, None
+        for t, s in zip(texts, centres):
+            s = s.as_py()
+            if s != last:
+                last, c = s, shingles(s)
+            x = shingles(t.as_py())
+            sizes.append(len(x))
+            centre_sizes.append(len(c))
+            only.append(np.setxor1d(x, c, assume_unique=True).view(np.int64))
+        columns = pa.array(sizes, pa.int64()), pa.array(centre_sizes, pa.int64()), pa.array(only, pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays(columns, ["n", "n_centre", "only"])
+
+    return compare(text, centre)
+
+
+def deviating_alike(members: DataFrame) -> DataFrame:
+    """Links (a, b) between ``members`` (id, cluster, group_id, n, n_centre, only) of one cluster but two groups.
+
+    Two sets x and y are similar if they differ in at most 3/37 of |x| + |y|
+    shingles, and they differ in what only one of them has against the centre
+    c: |X| + |Y| - 2 |X and Y|.  So if x isn't similar to c, y must share more
+    than (|Y| + 3/37 (|c| - |y|)) / 2 of its deviations Y with x.  It is enough
+    to post y under its rarest ones, leaving out as many as it must share but
+    one, and those that no other set has; pairs that meet are then tested exactly.
+    """
+    deviation = members.select("id", "cluster", "group_id", F.explode("only").alias("shingle"))
+    counts = deviation.groupBy("cluster", "shingle").agg(
+        F.count("id").alias("sets"), F.min("group_id").alias("low"), F.max("group_id").alias("high")
+    )
+    shared = deviation.join(counts.where("low < high").drop("low", "high"), ["cluster", "shingle"])
+    must_share = F.floor((37 * F.size("only") + 3 * (F.col("n_centre") - F.col("n"))) / 74).cast("int")
+    own = shared.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("rarest"))
+    posted = members.select("id", "cluster", "group_id", must_share.alias("beyond")).join(own, "id")
+    posted = posted.where(F.size("rarest") > F.col("beyond")).select(
+        F.col("id").alias("b"),
+        "cluster",
+        F.col("group_id").alias("group_b"),
+        F.explode(F.slice("rarest", 1, F.size("rarest") - F.col("beyond"))["shingle"]).alias("shingle"),
+    )
+    apart = members.where(37 * F.size("only") > 3 * (F.col("n") + F.col("n_centre"))).select("id")
+    probes = shared.join(apart, "id", "left_semi").select(F.col("id").alias("a"), "cluster", F.col("group_id").alias("group_a"), "shingle")
+    pairs = probes.join(posted, ["cluster", "shingle"]).where("group_a <> group_b").select("a", "b").distinct()
+    ours, theirs = (members.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("only").alias(f"only_{x}")) for x in "ab")
+    differ = F.size("only_a") + F.size("only_b") - 2 * F.size(F.array_intersect("only_a", "only_b"))
+    return pairs.join(ours, "a").join(theirs, "b").where(37 * differ <= 3 * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def postings(sets: DataFrame) -> DataFrame:
     """Post each set (id, signature) under the coordinate values where a match must show.
 
@@ -130,11 +185,13 @@ def link(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).where("id is not null")
     met = stored(postings(sets), "postings")
 
+    def with_texts(pairs: DataFrame) -> DataFrame:
+        ours, theirs = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+        return pairs.join(ours, "a").join(theirs, "b")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose texts are similar."""
-        ours, theirs = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-        with_texts = pairs.select("a", "b").join(ours, "a").join(theirs, "b")
-        return with_texts.where(similar(F.col("text_b"), F.col("text_a"))).select("a", "b")
+        return with_texts(pairs.select("a", "b")).where(similar(F.col("text_b"), F.col("text_a"))).select("a", "b")
 
     def labelled(df: DataFrame, groups: DataFrame, column: str) -> DataFrame:
         """Add the group of ``column``, which is the id itself while it has no links."""
@@ -143,14 +200,31 @@ def link(documents: DataFrame) -> DataFrame:
 
     centre = met.groupBy("key").agg(F.max(F.struct("typical", "id"))["id"].alias("b"))
     stars = met.join(centre, "key").where("id <> b").groupBy(F.col("id").alias("a"), "b").agg(F.count("key").alias("n"))
-    links = stored(confirmed(stars.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))), "links")
+    stars = stored(stars.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")), "stars")
+    links = stored(confirmed(stars), "links")
+    groups = stored(connected_components(links), "groups")
+
+    # sets that point to each other's centres, directly or in turn, form a cluster around the most typical one
+    clusters = connected_components(stars).withColumnRenamed("component", "cluster")
+    clusters = stored(labelled(clusters.join(met.select("id", "typical").distinct(), "id"), groups, "id"), "clusters")
+    centres = clusters.groupBy("cluster").agg(
+        F.max(F.struct("typical", "id"))["id"].alias("b"), F.min("group_id").alias("low"), F.max("group_id").alias("high")
+    )
+    members = clusters.join(centres.where("low < high").select("cluster", "b"), "cluster").withColumnRenamed("id", "a")
+    members = with_texts(members.select("a", "b", "cluster", F.col("group_id")))
+    members = members.withColumn("found", deviations(F.col("text_a"), F.col("text_b")))
+    members = stored(members.select(F.col("a").alias("id"), "cluster", "group_id", "found.*"), "deviations")
+    links = stored(links.union(deviating_alike(members)), "links")
     groups = stored(connected_components(links), "groups")
 
     placed = labelled(met.select(F.col("id").alias("a"), "key"), groups, "a")
-    mixed = placed.groupBy("key").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high")).where("low < high")
+    placed = placed.join(clusters.select(F.col("id").alias("a"), "cluster"), "a")
+    several = F.min("cluster") < F.max("cluster"), F.min("group_a") < F.max("group_a")
+    mixed = placed.groupBy("key").agg(several[0].alias("clusters"), several[1].alias("groups")).where("clusters and groups")
     left = placed.join(mixed.select("key"), "key", "left_semi")
-    right = left.select(F.col("a").alias("b"), F.col("group_a").alias("group_b"), "key")
-    pairs = left.join(right, "key").where("a < b and group_a <> group_b").select("a", "b", "group_a", "group_b").distinct()
+    right = left.select(F.col("a").alias("b"), F.col("group_a").alias("group_b"), F.col("cluster").alias("cluster_b"), "key")
+    pairs = left.join(right, "key").where("a < b and cluster <> cluster_b and group_a <> group_b")
+    pairs = pairs.select("a", "b", "group_a", "group_b").distinct()
     first, second = (sets.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}")) for x in "ab")
     equal = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
     pairs = pairs.join(first, "a").join(second, "b").withColumn("n", equal).where(F.col("n") >= MATCHES)

@@ -50,6 +50,31 @@ def test_components_equal_brute_force(spark):
     assert len({c for _, c in got.values()}) < len(got) - 20
 
 
+def loose_copies(seed=5):
+    """Copies that lie about as far from their common source as a link may reach, some with copies of their own."""
+    rng = random.Random(seed)
+    base = [f"w{rng.randrange(500)}" for _ in range(250)]
+    rows = []
+    for _ in range(70):
+        copy = list(base)
+        for _ in range(rng.randint(0, 7)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.choice([0, 1, 1, 2])] = rng.choice([[], ["the"], [f"n{rng.random()}"]])
+        rows.append(" ".join(copy))
+        if rng.random() < 0.3:
+            copy[rng.randrange(len(copy))] = "once"
+            rows.append(" ".join(copy))
+    return list(enumerate(rows))
+
+
+def test_loose_copies_equal_brute_force(spark):
+    rows = loose_copies()
+    expected = brute_force(rows)
+    assert len({c for _, c in expected.values()}) > 3
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in link(documents).collect()} == expected
+
+
 def test_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(None, text, 1), (None, None, 1), (4, text, 2), (4, text, 2), (9, text.upper(), 3)]
