@@ -198,11 +198,17 @@ def link(documents: DataFrame) -> DataFrame:
         own = groups.select(F.col("id").alias(column), F.col("component").alias(f"group_{column}"))
         return df.join(own, column, "left").withColumn(f"group_{column}", F.coalesce(f"group_{column}", column))
 
+    def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+        """The groups after further links."""
+        links = stored(links, "links")
+        if links.isEmpty():
+            return groups
+        return stored(connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links)), "groups")
+
     centre = met.groupBy("key").agg(F.max(F.struct("typical", "id"))["id"].alias("b"))
     stars = met.join(centre, "key").where("id <> b").groupBy(F.col("id").alias("a"), "b").agg(F.count("key").alias("n"))
     stars = stored(stars.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")), "stars")
-    links = stored(confirmed(stars), "links")
-    groups = stored(connected_components(links), "groups")
+    groups = stored(connected_components(confirmed(stars)), "groups")
 
     # sets that point to each other's centres, directly or in turn, form a cluster around the most typical one
     clusters = connected_components(stars).withColumnRenamed("component", "cluster")
@@ -214,8 +220,7 @@ def link(documents: DataFrame) -> DataFrame:
     members = with_texts(members.select("a", "b", "cluster", F.col("group_id")))
     members = members.withColumn("found", deviations(F.col("text_a"), F.col("text_b")))
     members = stored(members.select(F.col("a").alias("id"), "cluster", "group_id", "found.*"), "deviations")
-    links = stored(links.union(deviating_alike(members)), "links")
-    groups = stored(connected_components(links), "groups")
+    groups = joined(groups, deviating_alike(members))
 
     placed = labelled(met.select(F.col("id").alias("a"), "key"), groups, "a")
     placed = placed.join(clusters.select(F.col("id").alias("a"), "cluster"), "a")
@@ -230,13 +235,12 @@ def link(documents: DataFrame) -> DataFrame:
     pairs = pairs.join(first, "a").join(second, "b").withColumn("n", equal).where(F.col("n") >= MATCHES)
     pairs = stored(pairs.select("a", "b", "group_a", "group_b", "n"), "pairs")
 
-    between = F.least("group_a", "group_b"), F.greatest("group_a", "group_b")
-    likeliest = pairs.groupBy(*between).agg(F.max(F.struct("n", "a", "b")).alias("best")).select("best.a", "best.b")
-    links = stored(links.union(confirmed(likeliest)), "links")
-    groups = stored(connected_components(links), "groups")
-    rest = labelled(labelled(pairs.select("a", "b"), groups, "a"), groups, "b").where("group_a <> group_b")
-    rest = rest.join(likeliest, ["a", "b"], "left_anti")
-    groups = connected_components(links.union(confirmed(rest)))
+    if not pairs.isEmpty():
+        between = F.least("group_a", "group_b"), F.greatest("group_a", "group_b")
+        likeliest = pairs.groupBy(*between).agg(F.max(F.struct("n", "a", "b")).alias("best")).select("best.a", "best.b")
+        groups = joined(groups, confirmed(likeliest))
+        rest = labelled(labelled(pairs.select("a", "b"), groups, "a"), groups, "b").where("group_a <> group_b")
+        groups = joined(groups, confirmed(rest.join(likeliest, ["a", "b"], "left_anti")))
 
     classes = labelled(sets.select("digest", "id"), groups, "id").select("digest", "group_id")
     component = F.when(F.col("n_shingles") > 0, F.col("group_id"))
