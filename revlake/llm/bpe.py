@@ -24,6 +24,7 @@ import tempfile
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 LEXICON_WORDS = 50_000
 LONGEST_LEXICON_WORD = 64
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 600_000
 
-#: A merge is one number: the pair's rank above the merged token's id.
-ID_BITS = (1 << 32) - 1
-NO_MERGE = 1 << 62
+#: Texts are encoded together up to this many characters, or one by one if longer.
+CHARACTERS_AT_ONCE = 1_000_000
+#: Above every pair of ids that is packed in one number.
+NO_PAIR = (1 << 63) - 1
 
 #: Unicode white space, as the split pattern of byte-level BPE reads ``\s``.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -45,6 +47,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
+#: What the pattern always leaves whole: Latin letters, after a space or not.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 #: Stretches that split into the same words on their own as within the text.
 STRETCH = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 #: A single space between words starts a stretch, unless white space is on both of its sides.
@@ -59,6 +63,10 @@ def stretches(text: str) -> list[str]:
     return [first, *map(" ".__add__, rest)]
 
 
+def words_of(stretch: str) -> list[str]:
+    return [stretch] if PLAIN_WORD.fullmatch(stretch) else WORD.findall(stretch)
+
+
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in a byte-level vocabulary.
 
@@ -82,51 +90,87 @@ class ByteBpe:
         self.tokens = [b""] * (1 + max([*self.ids.values(), *self.special.values()]))
         for token, i in [*self.ids.items(), *((t.encode(), i) for t, i in self.special.items())]:
             self.tokens[i] = token
+        self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], "<u4")
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.merges = {}
-        for rank, (a, b) in enumerate(pairs):
-            a, b = raw(a), raw(b)
-            self.merges[self.ids[a], self.ids[b]] = rank << 32 | self.ids[a + b]
+        parts = [(raw(a), raw(b)) for a, b in pairs]
+        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(parts)}
+        # the same as sorted arrays; a pair without a merge gets the rank after the last
+        self.merged = np.array([self.ids[a + b] for a, b in parts] + [0], "<u4")
+        known = np.array([a << 32 | b for a, b in self.merges] + [NO_PAIR], np.int64)
+        ranks = np.array([rank for rank, _ in self.merges.values()] + [len(parts)], np.int64)
+        order = np.argsort(known)
+        self.pairs, self.pair_ranks = known[order], ranks[order]
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge ranks of pairs of ids."""
+        keys = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, keys)
+        return np.where(self.pairs[at] == keys, self.pair_ranks[at], len(self.merged) - 1)
+
+    def merge_all(self, words: list[bytes]) -> list[bytes]:
+        """Packed ids of many words at once.
+
+        Words of as many ids as each other form the rows of one matrix.  Each row
+        merges its pair of lowest rank, leftmost first, and moves on to the matrix
+        of words that are one id shorter; a row without such a pair is done.
+        """
+        out = [b""] * len(words)
+        by_size: dict[int, list[int]] = {}
+        for i, word in enumerate(words):
+            if len(word) > LONGEST_LEXICON_WORD:
+                out[i] = np.array(self.merge(word), "<u4").tobytes()
+            else:
+                by_size.setdefault(len(word), []).append(i)
+        longest = max(by_size, default=0)
+        rows, ids, ranks = np.zeros(0, np.int64), np.zeros((0, longest), "<u4"), np.zeros((0, max(longest - 1, 0)), np.int64)
+        for size in range(longest, 0, -1):
+            if fresh := by_size.get(size):
+                letters = np.frombuffer(b"".join([words[i] for i in fresh]), np.uint8).reshape(-1, size)
+                ids_of = self.byte_ids[letters]
+                rows, ids = np.concatenate([rows, fresh]), np.concatenate([ids, ids_of])
+                ranks = np.concatenate([ranks, self.ranks(ids_of[:, :-1], ids_of[:, 1:])])
+            if size > 1:
+                at = ranks.argmin(axis=1)
+                best = ranks[np.arange(len(at)), at]
+                going = best < len(self.merged) - 1
+            else:
+                going = np.zeros(len(rows), bool)
+            packed, width = ids[~going].tobytes(), 4 * size
+            for k, i in enumerate(rows[~going].tolist()):
+                out[i] = packed[k * width : (k + 1) * width]
+            if size > 1:
+                rows, at, best = rows[going], at[going], best[going]
+                n, all_but_one = np.arange(len(at)), np.arange(size - 1)
+                ids = np.take_along_axis(ids[going], all_but_one + (all_but_one > at[:, None]), axis=1)
+                ranks = np.take_along_axis(ranks[going], all_but_one[:-1] + (all_but_one[:-1] >= at[:, None]), axis=1)
+                ids[n, at] = self.merged[best]
+                for left in (at - 1, at):
+                    inside = (left >= 0) & (left < size - 2)
+                    row, left = n[inside], left[inside]
+                    ranks[row, left] = self.ranks(ids[row, left], ids[row, left + 1])
+        return out
+
     def merge(self, word: bytes) -> list[int]:
-        """Ids of one word: merge the adjacent pair of lowest rank, leftmost first, until none is left."""
-        return self._merge_long(word) if len(word) > LONGEST_LEXICON_WORD else self._merge_short(word)
-
-    def _merge_short(self, word: bytes) -> list[int]:
-        """By looking for the lowest of all pairs before each merge."""
-        ids, get = [self.ids[word[i : i + 1]] for i in range(len(word))], self.merges.get
-        found = [get(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
-        while found and (best := min(found)) != NO_MERGE:
-            at = found.index(best)
-            ids[at : at + 2] = [best & ID_BITS]
-            del found[at]
-            if at < len(found):
-                found[at] = get((ids[at], ids[at + 1]), NO_MERGE)
-            if at:
-                found[at - 1] = get((ids[at - 1], ids[at]), NO_MERGE)
-        return ids
-
-    def _merge_long(self, word: bytes) -> list[int]:
-        """With a heap of pairs, in time near the word's length."""
+        """Ids of one word of any length, with a heap of pairs, in time near its length."""
         ids: list[int | None] = [self.ids[bytes([b])] for b in word]
         after = list(range(1, len(ids) + 1))
         before = list(range(-1, len(ids) - 1))
-        heap: list[tuple[int, int, int, int]] = []
+        heap: list[tuple[int, int, int, int, int]] = []
 
         def offer(left: int) -> None:
             right = after[left] if left >= 0 else len(ids)
             if right < len(ids) and (found := self.merges.get((ids[left], ids[right]))):
-                heapq.heappush(heap, (found, left, ids[left], ids[right]))
+                heapq.heappush(heap, (*found, left, ids[left], ids[right]))
 
         for i in range(len(ids) - 1):
             offer(i)
         while heap:
-            merge, left, a, b = heapq.heappop(heap)
+            _, merged, left, a, b = heapq.heappop(heap)
             right = after[left]
             if ids[left] != a or right >= len(ids) or ids[right] != b:
                 continue
-            ids[left], ids[right], after[left] = merge & ID_BITS, None, after[right]
+            ids[left], ids[right], after[left] = merged, None, after[right]
             if after[left] < len(ids):
                 before[after[left]] = left
             offer(left)
@@ -137,8 +181,8 @@ class ByteBpe:
 # -- the lexicon: a minimal acyclic transducer in one file ---------------------
 
 
-def compile_lexicon(entries: dict[bytes, list[int]]) -> bytes:
-    """The transducer that maps each word to its ids, as the bytes of a file.
+def compile_lexicon(entries: dict[bytes, bytes]) -> bytes:
+    """The transducer that maps each word to its packed ids, as the bytes of a file.
 
     Words are added in byte order; once a word's tail can get no more arcs, its
     states are merged with equal states seen before.  Every state knows how many
@@ -168,21 +212,18 @@ def compile_lexicon(entries: dict[bytes, list[int]]) -> bytes:
         path[-1][0] = True
         last = word
     close(0, last)
-    labels, arcs_from, targets, skips, finals = bytearray(), [0], [], [], bytearray()
-    for final, arcs, _ in finished:
+    labelled, targets, skips = [], [], []
+    for state, (final, arcs, _) in enumerate(finished):
         skip = int(final)
         for label, target in arcs:
-            labels.append(label)
+            labelled.append(state << 8 | label)
             targets.append(target)
             skips.append(skip)
             skip += finished[target][2]
-        arcs_from.append(len(labels))
-        finals.append(final)
     offsets = np.cumsum([0] + [len(entries[w]) for w in words])
-    outputs = [i for w in words for i in entries[w]]
-    numbers = [np.asarray(x, "<u4").tobytes() for x in (arcs_from, targets, skips, offsets, outputs)]
-    parts = [*numbers, bytes(finals), bytes(labels)]
-    return struct.pack("<7I", *map(len, parts)) + b"".join(parts)
+    numbers = (labelled, targets, skips, [final for final, _, _ in finished], offsets)
+    parts = [*(np.asarray(x, "<i8").tobytes() for x in numbers), b"".join(entries[w] for w in words)]
+    return struct.pack("<6q", *map(len, parts)) + b"".join(parts)
 
 
 class Lexicon:
@@ -191,69 +232,85 @@ class Lexicon:
     def __init__(self, path: str):
         with open(path, "rb") as f:
             self.map = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
-        view, at, parts = memoryview(self.map), 28, []
-        for size in struct.unpack("<7I", self.map[:28]):
-            parts.append((at, view[at : at + size]))
-            at += size
-        self.arcs_from, self.targets, self.skips, self.offsets, self.outputs = (v.cast("I") for _, v in parts[:5])
-        self.finals, self.labels_at = parts[5][1], parts[6][0]
-        self.start = len(self.finals) - 1  # the first state is closed last
-
-    def get(self, word: bytes) -> bytes | None:
-        """Packed ids of a word, or None for a word that isn't in the lexicon."""
-        state, row, base = self.start, 0, self.labels_at
-        for i in range(len(word)):
-            arc = self.map.find(word[i : i + 1], base + self.arcs_from[state], base + self.arcs_from[state + 1])
-            if arc < 0:
-                return None
-            row += self.skips[arc - base]
-            state = self.targets[arc - base]
-        return bytes(self.outputs[self.offsets[row] : self.offsets[row + 1]]) if self.finals[state] else None
+        sizes = struct.unpack("<6q", self.map[:48])
+        at = np.cumsum([48, *sizes]).tolist()
+        parts = [np.frombuffer(self.map, "<i8", size // 8, start) for size, start in zip(sizes[:5], at)]
+        #: arcs in order, each as its state and its label in one number; where they lead, and the words they skip
+        self.arcs, self.targets, self.skips, self.finals, self.offsets = parts
+        self.outputs_at = at[5]
+
+    def get_all(self, words: list[bytes]) -> list[bytes | None]:
+        """Packed ids of each word, or None for a word that isn't in the lexicon; all words take a step at a time."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        letters, starts = np.frombuffer(b"".join(words), np.uint8), np.cumsum(sizes) - sizes
+        states = np.full(len(words), len(self.finals) - 1)  # the first state is closed last
+        rows = np.zeros(len(words), np.int64)
+        going = np.arange(len(words) if len(self.arcs) else 0)
+        step = 0
+        while len(going := going[sizes[going] > step]):
+            wanted = states[going] << 8 | letters[starts[going] + step]
+            arcs = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            led = self.arcs[arcs] == wanted
+            rows[going[~led]] = -1
+            going, arcs = going[led], arcs[led]
+            rows[going] += self.skips[arcs]
+            states[going] = self.targets[arcs]
+            step += 1
+        found = (rows >= 0) & (self.finals[states] == 1)
+        rows = np.where(found, rows, 0)
+        ends = self.outputs_at + self.offsets[np.minimum(rows + 1, len(self.offsets) - 1)]
+        spans = zip(found.tolist(), (self.outputs_at + self.offsets[rows]).tolist(), ends.tolist())
+        return [self.map[start:end] if known else None for known, start, end in spans]
 
 
 # -- encoding in tasks ---------------------------------------------------------
 
 
-class Memo(dict):
-    """Computed values by key, forgotten all at once when there are too many."""
-
-    def __init__(self, compute):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key):
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        value = self.compute(key)
-        if len(key) <= LONGEST_LEXICON_WORD:
-            self[key] = value
-        return value
-
-
 class Encoder:
-    """Packed ids of texts: words come from the lexicon or are merged, and repeats from memory."""
+    """Packed ids of texts: words come from the lexicon or are merged, and stretches seen before from memory."""
 
     def __init__(self, bpe: ByteBpe, lexicon: Lexicon | None):
         self.bpe, self.lexicon = bpe, lexicon
-        self.words = Memo(self.word)
-        self.pieces = Memo(lambda piece: b"".join(map(self.words.__getitem__, WORD.findall(piece))))
-
-    def word(self, word: str) -> bytes:
-        word = word.encode()
-        found = self.lexicon.get(word) if self.lexicon else None
-        if found is None:
-            ids = self.bpe.merge(word)
-            found = struct.pack(f"<{len(ids)}I", *ids)
-        return found
-
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        parts = self.bpe.split_special.split(text) if self.bpe.split_special else [text]
-        return b"".join(
-            struct.pack("<I", self.bpe.special[part]) if k % 2 else b"".join(map(self.pieces.__getitem__, stretches(part)))
-            for k, part in enumerate(parts)
-        )
+        self.special = {token: struct.pack("<I", i) for token, i in bpe.special.items()}
+        self.known = dict(self.special)
+
+    def cut(self, text: str) -> list[str]:
+        """Special tokens and the stretches between them, none of which can spell a special token."""
+        if not self.bpe.split_special:
+            return stretches(text)
+        parts = self.bpe.split_special.split(text)
+        return stretches(text) if len(parts) == 1 else [s for k, p in enumerate(parts) for s in ([p] if k % 2 else stretches(p))]
+
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new stretches."""
+        split = list(map(words_of, pieces))
+        words = list(set(chain.from_iterable(split)))
+        spelled = [word.encode() for word in words]
+        ids = self.lexicon.get_all(spelled) if self.lexicon else [None] * len(words)
+        unseen = [k for k, found in enumerate(ids) if found is None]
+        for k, merged in zip(unseen, self.bpe.merge_all([spelled[k] for k in unseen])):
+            ids[k] = merged
+        found = dict(zip(words, ids))
+        self.known.update((p, found[w[0]] if len(w) == 1 else b"".join([found[x] for x in w])) for p, w in zip(pieces, split))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Packed ids of each text."""
+        if len(self.known) > MEMO_ENTRIES:
+            self.known = dict(self.special)
+        cut = [self.cut(text) if text else [] for text in texts]
+        self.learn(list(set(chain.from_iterable(cut)).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """Packed ids of a column's texts, as many at once as keep their stretches small in memory."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text.as_py())
+            size += len(some[-1] or "")
+            if size >= CHARACTERS_AT_ONCE:
+                yield from self.encode(some)
+                some, size = [], 0
+        yield from self.encode(some)
 
 
 @functools.lru_cache(maxsize=2)
@@ -278,7 +335,7 @@ def word_counts(texts: DataFrame, column: str = "text") -> DataFrame:
         def words(pieces: Counter) -> pa.RecordBatch:
             found: Counter = Counter()
             for piece, n in pieces.items():
-                for w in WORD.findall(piece):
+                for w in words_of(piece):
                     if len(w) <= LONGEST_LEXICON_WORD:
                         found[w] += n
             return pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
@@ -303,7 +360,8 @@ def build_lexicon(texts: DataFrame, definition: str, column: str = "text", size:
     """
     bpe = _bpe(definition)
     top = word_counts(texts, column).orderBy(F.desc("n"), "word").limit(size).collect()
-    content = compile_lexicon({r.word.encode(): bpe.merge(r.word.encode()) for r in top if r.word})
+    words = [r.word.encode() for r in top if r.word]
+    content = compile_lexicon(dict(zip(words, bpe.merge_all(words))))
     name = f"lexicon-{uuid.uuid4().hex}.fst"  # a name can be handed out once only
     path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="revlake-lexicon-")), name)
     with open(path, "wb") as f:
@@ -319,7 +377,7 @@ def encode(spark, definition: str, lexicon: str | None, text: Column) -> Column:
     @F.arrow_udf("binary")
     def packed_ids(texts: pa.Array) -> pa.Array:
         encoder = _encoder(shared.value, lexicon)
-        return pa.array((encoder.encode(t.as_py()) for t in texts), pa.binary())
+        return pa.array(encoder.encode_column(texts), pa.binary())
 
     return packed_ids(text)
 

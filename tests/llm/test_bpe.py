@@ -26,8 +26,9 @@ def test_ids_and_text_equal_the_reference_library(path):
     own = bpe.ByteBpe(bpe.read_definition(path))
     reference = Tokenizer.from_file(path)
     encoder = bpe.Encoder(own, None)
-    for text in random_texts():
-        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+    texts = random_texts()
+    for text, packed in zip(texts, encoder.encode(texts), strict=True):
+        ids = np.frombuffer(packed, "<u4").tolist()
         assert ids == reference.encode(text, add_special_tokens=False).ids
         assert b"".join(own.tokens[i] for i in ids).decode() == text
 
@@ -35,14 +36,15 @@ def test_ids_and_text_equal_the_reference_library(path):
 def test_lexicon_returns_the_ids_of_its_words_only(path, tmp_path):
     own = bpe.ByteBpe(bpe.read_definition(path))
     words = {w.encode() for w in ["the", " the", " then", "hen", "a", " é", "walking", "talking", "king"]}
-    content = bpe.compile_lexicon({w: own.merge(w) for w in words})
-    (tmp_path / "lexicon").write_bytes(content)
+    ids = {w: np.array(own.merge(w), "<u4").tobytes() for w in words}
+    assert own.merge_all(list(ids)) == list(ids.values())
+    (tmp_path / "lexicon").write_bytes(bpe.compile_lexicon(ids))
     lexicon = bpe.Lexicon(str(tmp_path / "lexicon"))
-    assert all(np.frombuffer(lexicon.get(w), "<u4").tolist() == own.merge(w) for w in words)
-    assert [lexicon.get(w) for w in (b"", b"th", b"thenx", b"alking")] == [None] * 4
-    assert content.count(b"g") == 1  # walking, talking and king share their endings
+    assert lexicon.get_all(list(ids)) == list(ids.values())
+    assert lexicon.get_all([b"", b"th", b"thenx", b"alking"]) == [None] * 4
+    assert (lexicon.arcs & 255).tolist().count(ord("g")) == 1  # walking, talking and king share their endings
     (tmp_path / "empty").write_bytes(bpe.compile_lexicon({}))
-    assert bpe.Lexicon(str(tmp_path / "empty")).get(b"a") is None
+    assert bpe.Lexicon(str(tmp_path / "empty")).get_all([b"a", b""]) == [None, None]
 
 
 def test_round_trip_on_odd_rows(spark, path):
