@@ -141,9 +141,9 @@ class ByteBpe:
                 out[i] = packed[k * width : (k + 1) * width]
             if size > 1:
                 rows, at, best = rows[going], at[going], best[going]
-                n, all_but_one = np.arange(len(at)), np.arange(size - 1)
-                ids = np.take_along_axis(ids[going], all_but_one + (all_but_one > at[:, None]), axis=1)
-                ranks = np.take_along_axis(ranks[going], all_but_one[:-1] + (all_but_one[:-1] >= at[:, None]), axis=1)
+                n, columns = np.arange(len(at)), np.arange(size)
+                ids = ids[going][columns != at[:, None] + 1].reshape(-1, size - 1)
+                ranks = ranks[going][columns[:-1] != at[:, None]].reshape(-1, size - 2)
                 ids[n, at] = self.merged[best]
                 for left in (at - 1, at):
                     inside = (left >= 0) & (left < size - 2)
