@@ -142,8 +142,8 @@ class ByteBpe:
             if size > 1:
                 rows, at, best = rows[going], at[going], best[going]
                 n, columns = np.arange(len(at)), np.arange(size)
-                ids = ids[going][columns != at[:, None] + 1].reshape(-1, size - 1)
-                ranks = ranks[going][columns[:-1] != at[:, None]].reshape(-1, size - 2)
+                ids = ids[going][columns != at[:, None] + 1].reshape(len(at), size - 1)
+                ranks = ranks[going][columns[:-1] != at[:, None]].reshape(len(at), size - 2)
                 ids[n, at] = self.merged[best]
                 for left in (at - 1, at):
                     inside = (left >= 0) & (left < size - 2)
