@@ -22,7 +22,6 @@ import re
 import struct
 import tempfile
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -328,39 +327,23 @@ def read_definition(path: str) -> str:
         return f.read()
 
 
-def word_counts(texts: DataFrame, column: str = "text") -> DataFrame:
-    """Occurrences of every word (as the tokenizer splits them) of at most 64 characters, over all rows."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def words(pieces: Counter) -> pa.RecordBatch:
-            found: Counter = Counter()
-            for piece, n in pieces.items():
-                for w in words_of(piece):
-                    if len(w) <= LONGEST_LEXICON_WORD:
-                        found[w] += n
-            return pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
-
-        pieces: Counter = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                pieces.update(stretches(text.as_py() or ""))
-                if len(pieces) > MEMO_ENTRIES:
-                    yield words(pieces)
-                    pieces.clear()
-        yield words(pieces)
-
-    counted = texts.select(F.col(column).cast("string")).mapInArrow(count, "word string, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+def stretch_counts(texts: DataFrame, column: str = "text") -> DataFrame:
+    """Occurrences of what stands between single spaces, up to 64 characters long and with its leading space, over all rows."""
+    cut = texts.select(F.posexplode(F.split(F.col(column).cast("string"), " ")).alias("at", "stretch"))
+    cut = cut.where(F.char_length("stretch") < LONGEST_LEXICON_WORD)
+    return cut.groupBy(F.when(F.col("at") == 0, F.col("stretch")).otherwise(F.concat(F.lit(" "), "stretch")).alias("stretch")).agg(
+        F.count("at").alias("n")
+    )
 
 
 def build_lexicon(texts: DataFrame, definition: str, column: str = "text", size: int = LEXICON_WORDS) -> str:
-    """Compile the ``size`` most frequent words and hand the file to every executor; returns its name.
+    """Compile the words of the ``size`` most frequent stretches and hand the file to every executor; returns its name.
 
-    At most ``size`` words of 64 characters come to the driver.
+    At most ``size`` stretches of 64 characters come to the driver.
     """
     bpe = _bpe(definition)
-    top = word_counts(texts, column).orderBy(F.desc("n"), "word").limit(size).collect()
-    words = [r.word.encode() for r in top if r.word]
+    top = stretch_counts(texts, column).orderBy(F.desc("n"), "stretch").limit(size).collect()
+    words = list({word.encode() for row in top for word in words_of(row.stretch)})
     content = compile_lexicon(dict(zip(words, bpe.merge_all(words))))
     name = f"lexicon-{uuid.uuid4().hex}.fst"  # a name can be handed out once only
     path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="revlake-lexicon-")), name)
