@@ -133,7 +133,9 @@ def deviating_alike(members: DataFrame) -> DataFrame:
     c: |X| + |Y| - 2 |X and Y|.  So if x isn't similar to c, y must share more
     than (|Y| + 3/37 (|c| - |y|)) / 2 of its deviations Y with x.  It is enough
     to post y under its rarest ones, leaving out as many as it must share but
-    one, and those that no other set has; pairs that meet are then tested exactly.
+    one, and those that no other set has.  If y isn't similar to c either, the
+    same holds for x, and they meet under what is among the rarest of both.
+    Pairs that meet are then tested exactly.
     """
     deviation = members.select("id", "cluster", "group_id", F.explode("only").alias("shingle"))
     counts = deviation.groupBy("cluster", "shingle").agg(
@@ -142,16 +144,14 @@ def deviating_alike(members: DataFrame) -> DataFrame:
     shared = deviation.join(counts.where("low < high").drop("low", "high"), ["cluster", "shingle"])
     must_share = F.floor((37 * F.size("only") + 3 * (F.col("n_centre") - F.col("n"))) / 74).cast("int")
     own = shared.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("rarest"))
-    posted = members.select("id", "cluster", "group_id", must_share.alias("beyond")).join(own, "id")
-    posted = posted.where(F.size("rarest") > F.col("beyond")).select(
-        F.col("id").alias("b"),
-        "cluster",
-        F.col("group_id").alias("group_b"),
-        F.explode(F.slice("rarest", 1, F.size("rarest") - F.col("beyond"))["shingle"]).alias("shingle"),
+    near = 37 * F.size("only") <= 3 * (F.col("n") + F.col("n_centre"))
+    ranked = members.select("id", "cluster", "group_id", near.alias("near"), must_share.alias("beyond")).join(own, "id")
+    ranked = ranked.select("*", F.posexplode("rarest").alias("at", "found")).select(
+        "id", "cluster", "group_id", "near", (F.col("at") < F.size("rarest") - F.col("beyond")).alias("rare"), "found.shingle"
     )
-    apart = members.where(37 * F.size("only") > 3 * (F.col("n") + F.col("n_centre"))).select("id")
-    probes = shared.join(apart, "id", "left_semi").select(F.col("id").alias("a"), "cluster", F.col("group_id").alias("group_a"), "shingle")
-    pairs = probes.join(posted, ["cluster", "shingle"]).where("group_a <> group_b").select("a", "b").distinct()
+    probes = ranked.where("not near").select(F.col("id").alias("a"), "cluster", F.col("group_id").alias("group_a"), "rare", "shingle")
+    posted = ranked.where("rare").select(F.col("id").alias("b"), "cluster", F.col("group_id").alias("group_b"), "near", "shingle")
+    pairs = probes.join(posted, ["cluster", "shingle"]).where("group_a <> group_b and (near or rare and a < b)").select("a", "b").distinct()
     ours, theirs = (members.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("only").alias(f"only_{x}")) for x in "ab")
     differ = F.size("only_a") + F.size("only_b") - 2 * F.size(F.array_intersect("only_a", "only_b"))
     return pairs.join(ours, "a").join(theirs, "b").where(37 * differ <= 3 * (F.col("n_a") + F.col("n_b"))).select("a", "b")
