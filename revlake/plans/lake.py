@@ -249,8 +249,9 @@ def lake_day_quality(spark: SparkSession, root: str, late_after_seconds: int = L
     duplicate rows, reviews arriving more than a day after they were written,
     and reviews dated after their arrival.
 
-    Duplicates are counted from a group-by over whole rows, which collapses
-    copies map-side, so a row copied very many times costs no single task.
+    Duplicates are counted from a group-by over whole rows, with digests for
+    their texts, which collapses copies map-side, so a row copied very many
+    times costs no single task and no text is shuffled.
     """
     rows = read_lake(spark, lake_root(root))
     lag = F.unix_seconds("timestamp") - F.unix_seconds("review_created_date")
@@ -268,8 +269,10 @@ def lake_day_quality(spark: SparkSession, root: str, late_after_seconds: int = L
         F.sum("late").alias("late_rows"),
         F.sum("ahead").alias("ahead_rows"),
     )
+    value = F.col("value")
+    digests = [F.sha2("content", 256), F.sha2(value["content"], 256), value["rating"], value["time"], value.isNull()]
     copies = (
-        rows.groupBy(*LAKE_COLUMNS)
+        rows.groupBy(*(c for c in LAKE_COLUMNS if c not in ("content", "value")), *digests)
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy(F.col("time").alias("day"))
         .agg(F.sum(F.col("_n") - 1).alias("duplicate_rows"))
