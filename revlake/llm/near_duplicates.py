@@ -12,10 +12,10 @@ agree in at least 40 coordinates (missed less than once in 100,000 at exactly
 
 Sets that meet are compared in steps, each leaving out what earlier links have
 already joined: every set with the most typical set it meets; then, in each
-cluster of sets around one centre, those that deviate from the centre alike
-(see ``deviating_alike``), which spares a large group of loose copies the
-comparison of all its pairs; then, between clusters, the likeliest pair of any
-two groups, and all pairs left over.  Pairs are confirmed on the full shingle
+cluster of sets around one centre, every set with the centre, and those that
+deviate from the centre alike (see ``deviating_alike``), which spares a large
+group of loose copies the comparison of all its pairs; then, between clusters,
+the likeliest pair of any two groups, and all pairs left over.  Pairs are confirmed on the full shingle
 sets.  Copies of a set never form pairs.
 
 Words are runs of non-space characters with A-Z lower-cased.  A text with one
@@ -125,9 +125,16 @@ def deviations(text: Column, centre: Column) -> Column:
     return compare(text, centre)
 
 
+def near_centre() -> Column:
+    """Whether a set (n, n_centre, only) is similar to its cluster's centre."""
+    return 37 * F.size("only") <= 3 * (F.col("n") + F.col("n_centre"))
+
+
 def deviating_alike(members: DataFrame) -> DataFrame:
     """Links (a, b) between ``members`` (id, cluster, group_id, n, n_centre, only) of one cluster but two groups.
 
+    Two sets that are both similar to the centre are left out: their links with it join them.
+
     Two sets x and y are similar if they differ in at most 3/37 of |x| + |y|
     shingles, and they differ in what only one of them has against the centre
     c: |X| + |Y| - 2 |X and Y|.  So if x isn't similar to c, y must share more
@@ -144,8 +151,7 @@ def deviating_alike(members: DataFrame) -> DataFrame:
     shared = deviation.join(counts.where("low < high").drop("low", "high"), ["cluster", "shingle"])
     must_share = F.floor((37 * F.size("only") + 3 * (F.col("n_centre") - F.col("n"))) / 74).cast("int")
     own = shared.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("rarest"))
-    near = 37 * F.size("only") <= 3 * (F.col("n") + F.col("n_centre"))
-    ranked = members.select("id", "cluster", "group_id", near.alias("near"), must_share.alias("beyond")).join(own, "id")
+    ranked = members.select("id", "cluster", "group_id", near_centre().alias("near"), must_share.alias("beyond")).join(own, "id")
     ranked = ranked.select("*", F.posexplode("rarest").alias("at", "found")).select(
         "id", "cluster", "group_id", "near", (F.col("at") < F.size("rarest") - F.col("beyond")).alias("rare"), "found.shingle"
     )
@@ -219,11 +225,13 @@ def link(documents: DataFrame) -> DataFrame:
     members = clusters.join(centres.where("low < high").select("cluster", "b"), "cluster").withColumnRenamed("id", "a")
     members = with_texts(members.select("a", "b", "cluster", F.col("group_id")))
     members = members.withColumn("found", deviations(F.col("text_a"), F.col("text_b")))
-    members = stored(members.select(F.col("a").alias("id"), "cluster", "group_id", "found.*"), "deviations")
-    groups = joined(groups, deviating_alike(members))
+    members = stored(members.select(F.col("a").alias("id"), F.col("b").alias("centre"), "cluster", "group_id", "found.*"), "deviations")
+    to_centre = members.where(near_centre()).where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))
+    groups = joined(groups, to_centre.union(deviating_alike(members)))
 
     placed = labelled(met.select(F.col("id").alias("a"), "key"), groups, "a")
-    placed = placed.join(clusters.select(F.col("id").alias("a"), "cluster"), "a")
+    # a set that no other set points to, and that points to none, is a cluster of its own
+    placed = placed.join(clusters.select(F.col("id").alias("a"), "cluster"), "a", "left").withColumn("cluster", F.coalesce("cluster", "a"))
     several = F.min("cluster") < F.max("cluster"), F.min("group_a") < F.max("group_a")
     mixed = placed.groupBy("key").agg(several[0].alias("clusters"), several[1].alias("groups")).where("clusters and groups")
     left = placed.join(mixed.select("key"), "key", "left_semi")

@@ -75,6 +75,25 @@ def test_loose_copies_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in link(documents).collect()} == expected
 
 
+def bridged_copies(seed):
+    """A text, copies just too far from it, and one in between that is near both and meets the far ones more often."""
+    rng = random.Random(seed)
+    source = [f"s{seed}w{i}" for i in range(254)]
+    places = list(range(5, 250, 6))
+    rng.shuffle(places)
+    near, far = places[:4], (places[: rng.choice([2, 3, 4])] + places[4:7])[:6]
+    edits = [[]] + [[places[20 + i]] for i in range(rng.choice([0, 1, 2]))] + [near, far]
+    edits += [far + [places[30 + i]] for i in range(rng.choice([0, 1, 2]))]
+    return [" ".join(f"s{seed}n{i}" if i in edit else w for i, w in enumerate(source)) for edit in edits]
+
+
+def test_links_to_the_centre_equal_brute_force(spark):
+    families = [[(100 * seed + i, text) for i, text in enumerate(bridged_copies(seed))] for seed in (2, 492, 523, 763, 2501, 2617, 2714, 3155)]
+    documents = spark.createDataFrame(sum(families, []), "doc_id long, text string")
+    expected = {doc_id: found for rows in families for doc_id, found in brute_force(rows).items()}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in link(documents).collect()} == expected
+
+
 def test_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(None, text, 1), (None, None, 1), (4, text, 2), (4, text, 2), (9, text.upper(), 3)]
