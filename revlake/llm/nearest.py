@@ -5,10 +5,11 @@ inner product is the smallest angle.  Trees are grown on a bounded sample: a
 node splits by the direction between two random points of it, at the median.
 Every vector is then put into one leaf of each tree.  A query walks all trees
 through one shared priority queue, nearest side first, and marks the most
-promising leaves; each leaf's vectors are scored exactly against its queries.
+promising leaves; each leaf's vectors are scored exactly against its queries,
+in parts of bounded size.
 
 Equal vectors are searched as one: only the smallest ids, as many as can appear
-in one answer, go into the trees.  Vectors that are null, zero, of another
+in one answer, go into the trees, and equal queries share one search.  Vectors that are null, zero, of another
 length than most, or hold null or non-finite components take no part.
 """
 
@@ -28,7 +29,9 @@ SAMPLE = 20_000
 TREES = 12
 LEAF = 50  # sampled vectors
 LEAVES = 320  # visited by a query
-LEAF_ROWS = 20_000  # scored at once
+LEAF_ROWS = 20_000  # vectors of a leaf in one task
+LEAF_QUERIES = 20_000  # queries of a leaf in one task
+SCORES_AT_ONCE = 4_000_000
 TIE = 1e-6  # more than rounding changes a score
 
 
@@ -106,6 +109,17 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def best_matches(queries: np.ndarray, points: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of queries and their ``n`` best points, with all ties for the last place."""
+    n, step, found = min(n, len(points)), max(1, SCORES_AT_ONCE // len(points)), []
+    for at in range(0, len(queries), step):
+        rough = queries[at : at + step] @ points.T
+        least = np.partition(rough, -n, axis=1)[:, -n]
+        query, point = np.nonzero(rough >= least[:, None] - TIE)
+        found.append((query + at, point))
+    return np.concatenate([q for q, _ in found]), np.concatenate([p for _, p in found])
+
+
 def nearest(vectors: DataFrame, is_query: str, k: int = 20, leaves: int = LEAVES) -> DataFrame:
     """For every row of ``vectors`` (vec_id, embedding) where ``is_query`` holds, the ``k`` nearest other rows found.
 
@@ -113,7 +127,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, leaves: int = LEAVES
     """
     spark = vectors.sparkSession
     rows = stored(usable(vectors), "vectors")
-    same = Window.partitionBy(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")).orderBy("vec_id")
+    digests = F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit(1), "embedding").alias("h2")
+    same = Window.partitionBy(*digests).orderBy("vec_id")
     points = rows.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     longest = rows.agg(F.max("norm")).first()[0] or 0.0
@@ -140,29 +155,42 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, leaves: int = LEAVES
     placed = f"vec_id long, embedding {rows.schema['embedding'].dataType.simpleString()}, leaves array<long>"
     in_leaves = points.select("vec_id", "embedding", "norm").mapInArrow(place, placed)
     in_leaves = stored(in_leaves.select("vec_id", "embedding", F.explode("leaves").alias("leaf")), "leaves")
-    fullest = in_leaves.groupBy("leaf").count().agg(F.max("count")).first()[0] or 0
-    parts = 1 + fullest // LEAF_ROWS  # of each leaf, so that none is too large for one task
-    in_leaves = in_leaves.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-    queries = rows.where(is_query).select("vec_id", "embedding").mapInArrow(look_up, placed)
-    queries = queries.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
-    queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(int(parts) - 1))))
+    queries = rows.where(is_query).select("vec_id", "embedding", *digests)
+    distinct = queries.groupBy("h1", "h2").agg(F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"))
+    distinct = distinct.select("vec_id", "embedding").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "vec_id")
+    searches = stored(distinct.mapInArrow(look_up, placed), "searches")
+    asked = searches.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
+
+    # leaves are as many as the sample makes, however many vectors there are
+    n_rows, n_asked = in_leaves.groupBy("leaf").agg(F.count("vec_id").alias("n")), asked.groupBy("leaf").agg(F.count("vec_id").alias("m"))
+    parts = n_rows.join(n_asked, "leaf").selectExpr("leaf", f"1 + n div {LEAF_ROWS} as row_parts", f"1 + m div {LEAF_QUERIES} as query_parts")
+    parts = F.broadcast(stored(parts, "parts"))
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        """Deal each leaf's rows out to its ``own`` parts, and repeat them for every part of the ``other`` side."""
+        part = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_parts")).alias(own)
+        df = df.join(parts, "leaf").select("vec_id", "embedding", "leaf", part, f"{other}_parts")
+        return df.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1))).drop(f"{other}_parts")
 
     def score(near: pa.Table, asked: pa.Table) -> pa.Table:
         if not near.num_rows or not asked.num_rows:
             return SCORES.empty_table()
         ids, x, asking, y = near["vec_id"].to_numpy(), matrix(near["embedding"]), asked["vec_id"].to_numpy(), matrix(asked["embedding"])
-        rough = y @ x.T
-        least = np.partition(rough, -min(k + 1, len(ids)), axis=1)[:, -min(k + 1, len(ids))]
-        query, found = np.nonzero(rough >= least[:, None] - TIE)  # with all ties for the last place
+        query, found = best_matches(y, x, k + 1)
         scores = np.einsum("ij,ij->i", y[query], x[found])
-        other = asking[query] != ids[found]
-        return pa.table([asking[query][other], ids[found][other], scores[other]], schema=SCORES)
+        return pa.table([asking[query], ids[found], scores], schema=SCORES)
 
-    scored = in_leaves.groupBy("leaf", "part").cogroup(queries.groupBy("leaf", "part"))
+    scored = dealt(in_leaves, "row", "query").groupBy("leaf", "row", "query").cogroup(dealt(asked, "query", "row").groupBy("leaf", "row", "query"))
     scored = scored.applyInArrow(score, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    ranked = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("place", F.row_number().over(best))
+    answers = ranked.where(F.col("place") <= k + 1).groupBy("query_id")
+    answers = answers.agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("near"))
+    answers = answers.join(searches.select(F.col("vec_id").alias("query_id"), *digests), "query_id").drop("query_id")
+    answered = queries.select(F.col("vec_id").alias("query_id"), "h1", "h2").join(answers, ["h1", "h2"])
+    others = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
+    answered = answered.select("query_id", F.posexplode(others).alias("at", "found"))
+    return answered.select("query_id", (F.col("at") + 1).alias("rank"), "found.vec_id", "found.score")
 
 
 SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})

@@ -1,5 +1,8 @@
+import tracemalloc
+
 import numpy as np
 
+from revlake.llm import nearest as module
 from revlake.llm.nearest import nearest
 
 
@@ -38,3 +41,24 @@ def test_small_and_odd_tables_are_searched_exactly(spark):
     assert answers(nearest(vectors, "vec_id % 10 = 0", 5)) == brute_force(rows, 5, 10)
     assert nearest(vectors.limit(0), "true").count() == 0
     assert nearest(vectors.where("vec_id = 3"), "true").count() == 0
+
+
+def test_equal_queries_and_parts_of_leaves(spark, monkeypatch):
+    monkeypatch.setattr(module, "LEAF_ROWS", 50)
+    monkeypatch.setattr(module, "LEAF_QUERIES", 20)
+    rng = np.random.default_rng(5)
+    common = rng.normal(size=16).tolist()
+    rows = [(i, common if i % 3 == 0 else rng.normal(size=16).tolist()) for i in range(900)]
+    got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 2 = 0", 5, leaves=10_000)
+    assert answers(got) == brute_force(rows, 5, 2)
+
+
+def test_many_queries_of_a_leaf_take_bounded_memory():
+    rng = np.random.default_rng(6)
+    queries, points = rng.normal(size=(10_000, 4)), rng.normal(size=(4_000, 4))
+    tracemalloc.start()
+    query, point = module.best_matches(queries, points, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10_000 * 4_000 * 8 / 2
+    assert set(point[query == 9_999]) == set(np.argsort(points @ queries[9_999])[-3:])
