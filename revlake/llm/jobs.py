@@ -93,7 +93,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per document its lines, and the numbers of those that repeat an earlier line of the corpus but for one edit."""
+    """Per document its lines, and the numbers of those that repeat an earlier line of the corpus but for a few edits."""
     documents = read_table(spark, root, "documents", ["doc_id", "text"])
     removed = repeated_lines.repeated_lines(documents)
     n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))

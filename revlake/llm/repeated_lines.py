@@ -1,4 +1,7 @@
-"""Remove lines that repeat an earlier line of the corpus, but for one edit.
+"""Remove lines that repeat an earlier line of the corpus, but for a few edits.
+
+Two lines may differ in one edit if the shorter has 20 characters, and in one
+more each time its length doubles: a date or a number may change in a long line.
 
 An edit join by segment partition, in DataFrame functions only.  Every
 distinct line is cut into one segment more than the edits allowed, so a line
@@ -16,35 +19,44 @@ as one document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from .tables import stored
 
-EDITS = 1
 SHORTEST = 20
 LINES_IN_TEXT = 10_000_000_000  # places that a doc_id takes up in the order of lines
 
 
-def _segment(line: Column, length: Column, i: int, shift: int, edits: int) -> Column:
-    """Key of the ``i``-th segment of lines of ``length``, read ``shift`` characters further on in ``line``."""
-    start, end = (F.floor(length * k / (edits + 1)).cast("int") for k in (i, i + 1))
-    return F.xxhash64(F.lit(i), length, F.substring(line, start + shift + 1, end - start))
+def allowed_edits(length: Column) -> Column:
+    """Edits in which a line may differ from one of ``length``, the shorter of both: 1 from 20 characters, 2 from 40, 3 from 80."""
+    return F.length(F.bin(F.floor(length / SHORTEST)))
+
 
+def _segment(shift: Column) -> Column:
+    """Key of segment ``i`` of lines of ``size`` cut for ``edits``, read ``shift`` characters further on in ``line``."""
+    start, end = (F.floor(F.col("size") * k / (F.col("edits") + 1)).cast("int") for k in (F.col("i"), F.col("i") + 1))
+    return F.xxhash64("i", "size", F.substring("line", start + shift + 1, end - start))
 
-def segment_keys(line: Column, edits: int = EDITS) -> Column:
-    """Keys under which a line is indexed."""
-    return F.array(*(_segment(line, F.char_length(line), i, 0, edits) for i in range(edits + 1)))
 
+def segment_keys(lines: DataFrame, edits: Callable[[Column], Column]) -> DataFrame:
+    """Keys under which each of ``lines`` (line, place) is indexed: place, size and key."""
+    lines = lines.withColumn("size", F.char_length("line")).withColumn("edits", edits(F.col("size")))
+    return lines.withColumn("i", F.explode(F.sequence(F.lit(0), "edits"))).select("place", "size", _segment(F.lit(0)).alias("key"))
 
-def lookup_keys(line: Column, edits: int = EDITS) -> Column:
-    """Keys that find every indexed line that is within ``edits`` and not longer."""
-    keys = []
-    for shorter in range(edits + 1):
-        for i in range(edits + 1):
-            # edits before the segment move it by at most i, those after it leave the rest of the difference
-            low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
-            keys += [_segment(line, F.char_length(line) - shorter, i, shift, edits) for shift in range(low, high + 1)]
-    return F.array_distinct(F.array(*keys))
+
+def lookup_keys(lines: DataFrame, edits: Callable[[Column], Column]) -> DataFrame:
+    """Keys that find every indexed line that is within the edits and not longer: place, size and key."""
+    shorter, i = F.col("shorter"), F.col("i")
+    lines = lines.withColumn("shorter", F.explode(F.sequence(F.lit(0), edits(F.char_length("line")))))
+    lines = lines.withColumn("size", F.char_length("line") - shorter).withColumn("edits", edits(F.col("size")))
+    lines = lines.where(F.col("size") >= SHORTEST).where("shorter <= edits").withColumn("i", F.explode(F.sequence(F.lit(0), "edits")))
+    # edits before the segment move it by at most i, those after it leave the rest of the difference
+    after = F.col("edits") - i
+    lines = lines.withColumn("low", F.greatest(-i, shorter - after)).withColumn("high", F.least(i, shorter + after)).where("low <= high")
+    lines = lines.withColumn("shift", F.explode(F.sequence("low", "high")))
+    return lines.select("place", (F.col("size") + shorter).alias("size"), _segment(F.col("shift")).alias("key"))
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
@@ -55,22 +67,26 @@ def lines_of(documents: DataFrame) -> DataFrame:
     return lines.where(F.char_length("line") >= SHORTEST).withColumn("place", place.cast("decimal(38,0)"))
 
 
-def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Pairs (a, b) of places of distinct ``lines`` (line, place) within ``edits``, b not longer than a."""
-    size = F.char_length("line")
-    index = lines.select(F.col("place").alias("b"), size.alias("size_b"), F.explode(segment_keys(F.col("line"), edits)).alias("key"))
-    lookups = lines.select(F.col("place").alias("a"), size.alias("size_a"), F.explode(lookup_keys(F.col("line"), edits)).alias("key"))
+def near_lines(lines: DataFrame, edits: Callable[[Column], Column] = allowed_edits) -> DataFrame:
+    """Pairs (a, b) of places of distinct ``lines`` (line, place) within the edits for b's length, b not longer than a."""
+    index = segment_keys(lines, edits).withColumnsRenamed({"place": "b", "size": "size_b"})
+    lookups = lookup_keys(lines, edits).withColumnsRenamed({"place": "a", "size": "size_a"})
     once = "size_a > size_b or size_a = size_b and a > b"  # equally long lines find each other
     pairs = lookups.join(index, "key").where(once).select("a", "b").distinct()
     ours, theirs = (lines.select(F.col("place").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
-    return pairs.join(ours, "a").join(theirs, "b").where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
+    allowed = edits(F.char_length("line_b"))
+    close = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed) >= 0
+    return pairs.join(ours, "a").join(theirs, "b").where(close).select("a", "b")
+
 
+def repeated_lines(documents: DataFrame, edits: int | None = None) -> DataFrame:
+    """Per document with lines to remove: doc_id and their numbers (from 0), ascending.
 
-def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Per document with lines to remove: doc_id and their numbers (from 0), ascending."""
+    ``edits`` holds for lines of every length; without it, longer lines may differ in more.
+    """
     occurrences = lines_of(documents)
     distinct = stored(occurrences.groupBy("line").agg(F.min("place").alias("place"), F.count("place").alias("n")), "lines")
-    pairs = near_lines(distinct.select("line", "place"), edits)
+    pairs = near_lines(distinct.select("line", "place"), allowed_edits if edits is None else lambda _: F.lit(edits))
     both = pairs.union(pairs.select("b", "a"))
     earlier = both.groupBy(F.col("a").alias("place")).agg(F.min("b").alias("near"))
     hashes = F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")

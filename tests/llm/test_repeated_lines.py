@@ -47,6 +47,21 @@ def test_removed_lines_equal_brute_force(spark):
         assert got == brute_force(rows, edits) and got
 
 
+def test_longer_lines_may_differ_in_more(spark):
+    rng = random.Random(8)
+    base = ["".join(rng.choice("ab cdé") for _ in range(n)) for n in (20, 38, 40, 42, 79, 80, 82, 100, 159, 161, 330) for _ in range(2)]
+    lines = base + [edited(line, rng.randint(1, 7), rng) for line in base for _ in range(6)]
+    lines = [line for line in lines if len(line) >= rl.SHORTEST]
+    rng.shuffle(lines)
+    expected = {}
+    for n, line in enumerate(lines):
+        if any(distance(line, s) <= (min(len(line), len(s)) // 20).bit_length() for s in lines[:n]):
+            expected[n] = [0]
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id: r.removed for r in rl.repeated_lines(documents).collect()}
+    assert got == expected and 20 < len(got) < len(lines) - 22
+
+
 def test_odd_rows(spark):
     line = "a line that is long enough to count"
     rows = [(None, line, 1), (5, None, 2), (7, f"{line}\n\n{line}!", 3), (7, f"{line}\n\n{line}!", 3), (-2, f"{line}?\nend", 4)]
