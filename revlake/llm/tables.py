@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..session import work_dir
 
@@ -28,11 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     tied = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None
     while True:
-        seen = Observation()
+        edges = stored(tied, "links")
         digest = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-        edges = stored(tied.observe(seen, F.count("a").alias("n"), digest.alias("digest")), "links")
-        now = seen.get
-        if now == before or not now["n"]:
+        now = edges.agg(F.count("a").alias("n"), digest.alias("digest")).first()
+        if now == before or not now.n:
             break
         before = now
         both = edges.union(edges.select("b", "a"))
