@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -16,10 +17,14 @@ from . import (
     nearest,
     repeated_lines,
     repeated_passages,
+    secret_scan,
+    source_divergence,
     toxicity,
     url_filter,
+    vector_codes,
     warc,
 )
+from .tables import stored
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -145,3 +150,44 @@ def repeated_passage_cuts(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how much of it repeats in passages of 400 bytes or more, and a digest of the rest."""
     cut = repeated_passages.cut_repeated_passages(read_table(spark, root, "documents", ["doc_id", "text"]))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+@job
+def secret_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per document the places of its secrets, a count per written rule, and a digest of what the rules alone find."""
+    documents = read_table(spark, root, "documents", ["doc_id", "text"])
+    model = secret_scan.fit(secret_scan.labelled_strings(documents))
+    found = documents.select("doc_id", secret_scan.find_secrets(model, F.col("text")).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
+    rules = secret_scan.KINDS[:3]
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in rules),
+        F.sha2(listed(of(*rules)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+@job
+def source_divergence_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per language and source, how far it departs from each other source, and the terms that set it apart."""
+    return source_divergence.compare_sources(read_table(spark, root, "documents", ["lang", "source", "text"]))
+
+
+@job
+def vector_code_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per embedding its code, its error and that of all embeddings with its label, and a digest of the codebooks."""
+    vectors = read_table(spark, root, "embeddings", ["vec_id", "embedding", "label"])
+    codes, codebooks = vector_codes.compress(vectors)
+    codes = stored(codes, "vector_codes")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
