@@ -21,7 +21,8 @@ characters beyond ASCII.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,10 @@ TOP_TERMS = 200
 
 #: Terms that a task counts before it passes its counts on.
 HELD_TERMS = 400_000
-#: Tasks among which one source's terms are first merged.
-MERGES = 32
+#: Tasks that merge the terms of one source.
+MERGES = 8
+#: Rows that are compared with each other at a time.
+STEP = 512
 
 _letters = bytes(range(65, 91)), bytes(range(97, 123))
 _TO_TERMS = bytes(b if b > 127 or b in _letters[1] else _letters[1][b - 65] if b in _letters[0] else 32 for b in range(256))
@@ -45,13 +48,13 @@ _TO_TERMS = bytes(b if b > 127 or b in _letters[1] else _letters[1][b - 65] if b
 def term_counts(documents: DataFrame) -> DataFrame:
     """Counts of ``documents`` (lang, source, text): lang, source, term, n and docs, summed up within a task only."""
 
-    def rows(counts: dict, docs: dict) -> pa.RecordBatch:
-        keys = [(*group, term, n, docs[group][term]) for group, terms in counts.items() for term, n in terms.items()]
-        columns = list(zip(*keys)) or [()] * 5
-        terms = pa.array(columns[2], pa.binary()).cast(pa.string())
-        others = (pa.array(columns[i], kind) for i, kind in ((0, pa.string()), (1, pa.string()), (3, pa.int64()), (4, pa.int64())))
-        lang, source, n, held = others
-        return pa.RecordBatch.from_arrays([lang, source, terms, n, held], ["lang", "source", "term", "n", "docs"])
+    def rows(counts: dict, docs: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), terms in counts.items():
+            held = docs[lang, source]
+            named = (pa.array([name] * len(terms), pa.string()) for name in (lang, source))
+            words = pa.array(list(terms), pa.binary()).cast(pa.string())
+            numbers = pa.array(terms.values(), pa.int64()), pa.array([held[t] for t in terms], pa.int64())
+            yield pa.RecordBatch.from_arrays([*named, words, *numbers], ["lang", "source", "term", "n", "docs"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, docs, fresh = defaultdict(Counter), defaultdict(Counter), 0
@@ -64,59 +67,63 @@ def term_counts(documents: DataFrame) -> DataFrame:
                 docs[lang, source].update(set(terms))
                 fresh += len(held)
                 if fresh >= HELD_TERMS:
-                    yield rows(counts, docs)
+                    yield from rows(counts, docs)
                     counts, docs, fresh = defaultdict(Counter), defaultdict(Counter), 0
-        yield rows(counts, docs)
+        yield from rows(counts, docs)
 
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     return documents.select("lang", "source", text).mapInArrow(count, "lang string, source string, term string, n long, docs long")
 
 
+class Skyband:
+    """Which rows of one source fewer than ``k`` earlier ones dominate, as they come in order of their terms.
+
+    Rows that are dominated by ``k`` others are dominated by ``k`` that stay, so only those are remembered,
+    as distinct pairs of counts.
+    """
+
+    def __init__(self, k: int):
+        self.k = k
+        self.pairs = np.zeros((0, 2), np.int64)
+        self.times = np.zeros(0, np.int64)
+
+    def stays(self, n: np.ndarray, total: np.ndarray) -> np.ndarray:
+        new = np.stack((-n, total), axis=1)  # lower is better in both
+        distinct, which = np.unique(new, axis=0, return_inverse=True)
+        earlier = ((self.pairs <= distinct[:, None]).all(axis=2) @ self.times)[which.ravel()]
+        open_rows = np.flatnonzero(earlier < self.k)
+        among = new[open_rows]
+        within = np.tril((among <= among[:, None]).all(axis=2), -1).sum(axis=1)
+        kept = open_rows[earlier[open_rows] + within < self.k]
+        times = np.r_[self.times, np.ones(len(kept), np.int64)]
+        self.pairs, which = np.unique(np.r_[self.pairs, new[kept]], axis=0, return_inverse=True)
+        self.times = np.bincount(which.ravel(), times, len(self.pairs)).astype(np.int64)
+        return kept
+
+
 def skyband(terms: DataFrame, k: int) -> DataFrame:
     """Rows of ``terms`` (lang, source, term, n, lang_n) that fewer than ``k`` others of their source and partition dominate.
 
     One row dominates another if its n is not lower, its lang_n not higher and
-    its term earlier in UTF-8, or equal in the first two.
+    its term earlier in UTF-8.
     """
 
-    def kept(batch: pa.Table) -> pa.Table:
-        """The skyband of rows of one source."""
-        n, total = (batch.column(c).to_numpy() for c in ("n", "lang_n"))
-        words = np.array(batch.column("term").cast(pa.binary()).to_pylist(), object)
-        place = np.empty(len(words), np.int64)
-        place[np.argsort(words, kind="stable")] = np.arange(len(words))
-        order = np.lexsort((place, total, -n))
-        # of rows equal in both counts, only the first k can stay
-        same = np.r_[False, (np.diff(n[order]) == 0) & (np.diff(total[order]) == 0)]
-        run = np.arange(len(order)) - np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-        order = order[run < k]
-        stays = np.zeros(0, np.int64)
-        for at in range(0, len(order), 512):
-            rows = order[at : at + 512]
-            beaten = ((total[stays] <= total[rows, None]) & (place[stays] < place[rows, None])).sum(axis=1)
-            beaten += np.tril((total[rows] <= total[rows, None]) & (place[rows] < place[rows, None]), -1).sum(axis=1)
-            stays = np.r_[stays, rows[beaten < k]]
-        return batch.take(stays)
-
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, group = None, None
+        band, group = Skyband(k), None
         for batch in batches:
-            keys = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], ["lang", "source"]).to_pylist()
-            cuts = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
-            for start, end in zip(cuts, cuts[1:]):
-                if start == end:
-                    continue
-                part = pa.Table.from_batches([batch.slice(start, end - start)])
-                if keys[start] == group:
-                    held = kept(pa.concat_tables([held, part]))
-                else:
-                    if held is not None:
-                        yield from held.to_batches()
-                    held, group = kept(part), keys[start]
-        if held is not None:
-            yield from held.to_batches()
-
-    return terms.sortWithinPartitions("lang", "source").mapInArrow(reduce, terms.schema)
+            n, total = (batch.column(c).to_numpy() for c in ("n", "lang_n"))
+            names = [np.array(batch.column(c).to_pylist(), object) for c in ("lang", "source")]
+            starts = np.flatnonzero((names[0][1:] != names[0][:-1]) | (names[1][1:] != names[1][:-1])) + 1
+            kept = []
+            for start, end in pairwise([0, *starts, len(batch)]):
+                if start < end and group != (group := (names[0][start], names[1][start])):
+                    band = Skyband(k)
+                for at in range(start, end, STEP):
+                    rows = slice(at, min(at + STEP, end))
+                    kept.append(at + band.stays(n[rows], total[rows]))
+            yield batch.take(pa.array(np.concatenate([*kept, np.zeros(0, np.int64)]).astype(np.int64)))
+
+    return terms.sortWithinPartitions("lang", "source", "term").mapInArrow(reduce, terms.schema)
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -206,8 +213,7 @@ def compare_sources(documents: DataFrame, top_terms: int = TOP_TERMS) -> DataFra
     pairs = pairs.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
     band = skyband(used.select("lang", "source", "term", "n", "lang_n"), top_terms)
-    for salt in (F.pmod(F.xxhash64("term"), F.lit(MERGES)), F.lit(0)):
-        band = skyband(band.repartition("lang", "source", salt), top_terms)
+    band = skyband(band.repartition("lang", "source", F.pmod(F.xxhash64("term"), F.lit(MERGES))), top_terms)
     p, q = (share(F.col(n), F.col(total), F.col("terms")) for n, total in (("n", "total"), ("lang_n", "lang_total")))
     terms = band.join(groups, ["lang", "source"]).select("lang", "source", F.col("term").alias("item"), p.alias("p"), q.alias("q"))
     terms = terms.where("p > q").select("lang", "source", "item", F.expr("(p - q) * (p - q) div q").alias("value"))
