@@ -11,6 +11,7 @@ reproduce, so they share one Arrow-batched helper.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
@@ -24,14 +25,24 @@ def decode_utf8(value: Column | str) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def parse_review(value: Column | str) -> Column:
-    """Struct of ``content``, ``rating`` and ``timeline.review_created_date``.
+_LAST = "end of body"
 
-    Keys are case-sensitive; a body that is not a JSON object gives nulls; a
-    rating that is not a 32-bit JSON integer is null; a JSON number in
-    ``content`` becomes its text.
+
+def parse_review(value: Column | str, ids: Sequence[str] = ()) -> Column:
+    """Struct of ``content``, ``rating`` and ``timeline.review_created_date``, then the keys of ``ids``.
+
+    Keys are case-sensitive; a body that is not one JSON object and nothing
+    else gives null; a rating that is not a 32-bit JSON integer is null, and so
+    is an id that is not a 64-bit one; a JSON number in ``content`` becomes its
+    text.
     """
-    return F.from_json(decode_utf8(value), REVIEW_PAYLOAD)
+    schema = T.StructType(REVIEW_PAYLOAD.fields + [T.StructField(name, T.LongType()) for name in ids])
+    # Spark's reader stops after the first value.  As an element of a list, the body
+    # must be followed by what comes next in the list, so text after it shows.
+    body = F.concat(F.lit("["), decode_utf8(value), F.lit(f',{{"content": "{_LAST}"}}]'))
+    read = F.array(F.from_json(body, T.ArrayType(schema)))
+    alone = F.filter(read, lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))["content"] == _LAST))
+    return F.get(F.get(alone, F.lit(0)), F.lit(0))
 
 
 # What the standard reader makes of one body.

@@ -79,9 +79,9 @@ class DaySplit:
         self.test.unpersist()
 
 
-def training_rows(spark: SparkSession, lake_root: str, day: str) -> DataFrame:
-    """Rating and content of the day, with the stable row key for seeded draws."""
-    return select_training_columns(read_day(spark, lake_root, day, with_key=True), keep=["row_key"])
+def training_rows(spark: SparkSession, lake_root: str, day: str, with_key: bool = False) -> DataFrame:
+    """Rating and content of the day, if wanted with the stable row key for seeded draws."""
+    return select_training_columns(read_day(spark, lake_root, day, with_key), keep=["row_key"] if with_key else [])
 
 
 def prepare_day(
@@ -93,7 +93,7 @@ def prepare_day(
     tokens_fn=None,
 ) -> DaySplit:
     """Split 70/30, rebalance the training side (binary mode), tokenize, persist."""
-    rows = training_rows(spark, lake_root, day)
+    rows = training_rows(spark, lake_root, day, with_key=True)
     if mode == "rating":
         rows = rows.where(F.col("rating").between(1, 5))
     split = train_test_split(rows, seed=seed)

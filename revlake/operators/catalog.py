@@ -6,6 +6,7 @@ These take tables of pages that were already fetched; nothing here fetches.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -23,7 +24,6 @@ from revlake.functions.urls import (
     product_id,
     url_pieces,
 )
-from revlake.operators.joins import salted_join
 from revlake.operators.ranking import blocked_row_number
 from revlake.session import cut_lineage
 
@@ -64,7 +64,8 @@ def category_closure(edges: DataFrame, roots: DataFrame, max_depth: int | None =
     the walk.  Each round's reached set is checkpointed, keeping the plan
     short however deep the tree.
     """
-    edges = edges.select(F.col("page_url").alias("src"), F.col("url").alias("dst")).dropDuplicates()
+    # written once: every round reads it, and the links come out of whole pages
+    edges = cut_lineage(edges.select(F.col("page_url").alias("src"), F.col("url").alias("dst")).dropDuplicates())
     reached = cut_lineage(roots.select("url").dropDuplicates().withColumn("depth", F.lit(0)))
     frontier = reached
     depth = 0
@@ -85,34 +86,110 @@ def category_closure(edges: DataFrame, roots: DataFrame, max_depth: int | None =
     return reached
 
 
+def subtree_members(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """Pairs (url, member): each of ``reached`` (url, depth) with itself and every URL below it, once.
+
+    ``edges`` (page_url, url) count where they lead from one depth to the next.
+    Levels are joined from the deepest up, so a URL that several paths lead to
+    is one member of each category above it.
+    """
+    tree = cut_lineage(reached.select("url", "depth"))
+    below = tree.select(F.col("url").alias("child"), (F.col("depth") - 1).alias("depth"))
+    links = edges.select(F.col("page_url").alias("url"), F.col("url").alias("child")).distinct()
+    links = cut_lineage(links.join(tree, "url").join(below, ["child", "depth"]))
+    deepest = tree.agg(F.max("depth")).first()[0]
+    levels = []
+    for depth in range(deepest if deepest is not None else -1, -1, -1):
+        level = tree.where(F.col("depth") == depth).select("url", F.col("url").alias("member"))
+        if levels:
+            members = levels[-1].withColumnRenamed("url", "child")
+            level = level.union(links.where(F.col("depth") == depth).join(members, "child").select("url", "member")).distinct()
+        levels.append(cut_lineage(level))
+    return reduce(DataFrame.union, levels) if levels else tree.select("url", F.col("url").alias("member"))
+
+
+def subtree_ratings(categories: DataFrame, members: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Roll products and their reviews up to every category above them.
+
+    Takes ``categories`` (url, slug), ``members`` of their subtrees,
+    ``products`` (category, product_id) and one row per review (product_id,
+    rating).  Reviews are summed up per product first, and a product counts
+    once per category, however often it is listed below it.
+    """
+    valid = F.when(F.col("rating").between(1, 5), F.col("rating"))
+    per_product = reviews.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum(valid).alias("stars"), F.count(valid).alias("rated")
+    )
+    slugs = categories.select(F.col("url").alias("member"), F.col("slug").alias("category"))
+    listed = products.where("product_id is not null").select("category", "product_id").distinct()
+    below = members.join(slugs, "member").join(listed, "category").select("url", "product_id").distinct()
+    totals = below.join(per_product, "product_id", "left").groupBy("url").agg(
+        F.count(F.lit(1)).alias("products"), *(F.sum(c).alias(c) for c in ("reviews", "stars", "rated"))
+    )
+    found = categories.join(totals, "url", "left").fillna(0, ["products", "reviews", "rated"])
+    return found.withColumn("avg_rating", F.when(F.col("rated") > 0, F.col("stars") / F.col("rated"))).drop("stars", "rated")
+
+
 def request_urls(
     keys: DataFrame,
     kind: str,
     template: str,
-    pages: int = 5,
+    pages: int | None = 5,
     key_col: str = "key",
     extra: dict[str, str] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One request per (key, page) for pages 1..pages, from a URL template.
 
     ``{id}`` and ``{page}`` are always available; ``extra`` maps further
-    placeholders to columns of ``keys``.
+    placeholders to columns of ``keys``.  With ``pages`` None, each row of
+    ``keys`` has its own ``page``.  Columns of ``keep`` stay.
     """
-    with_pages = keys.withColumn("page", F.explode(F.sequence(F.lit(1), F.lit(pages))))
+    with_pages = keys if pages is None else keys.withColumn("page", F.explode(F.sequence(F.lit(1), F.lit(pages))))
     values = {"id": F.col(key_col), "page": F.col("page")}
     values.update({name: F.col(c) for name, c in (extra or {}).items()})
     return with_pages.select(
         F.lit(kind).alias("kind"),
         F.col(key_col).cast("string").alias("key"),
         F.col("page").cast("int").alias("page"),
+        *keep,
         fill_template(template, **values).alias("url"),
     )
 
 
+SEQUENCE_BLOCK = 10_000
+
+
+def owed_pages(keys: DataFrame, pages: DataFrame, key: str) -> DataFrame:
+    """Pages that a crawl of ``keys`` still has to fetch, given those it has (``key``, page, status, body).
+
+    A key is complete up to its first page without data.  Before it, pages that
+    failed ('failed') or were never fetched ('missing') are due; a key without
+    such a page goes on after its last one ('next').  Returns the columns of
+    ``keys``, page and reason.
+    """
+    data = F.size(_data_array("body"))
+    state = F.when((F.col("status") == 200) & (data == 0), "end").when((F.col("status") == 200) & (data > 0), "good").otherwise("failed")
+    seen = pages.where("page >= 1").select(key, "page", state.alias("reason")).distinct()
+    reached = seen.groupBy(key).agg(F.min(F.when(F.col("reason") == "end", F.col("page"))).alias("_end"), F.max("page").alias("_last"))
+    bounds = keys.join(reached, key, "left").withColumn("_stop", F.coalesce("_end", F.col("_last") + 1, F.lit(1)))
+    failed = bounds.join(seen.where("reason = 'failed'"), key).where("page < _stop")
+    # page numbers in blocks, so that a key with very many of them is no single long array
+    block = F.explode(F.sequence(F.lit(1), F.col("_stop") - 1, F.lit(SEQUENCE_BLOCK)))
+    blocks = bounds.where("_stop > 1").withColumn("_from", block)
+    page = F.explode(F.sequence("_from", F.least(F.col("_from") + SEQUENCE_BLOCK, "_stop") - 1))
+    missing = blocks.withColumn("page", page).join(seen.select(key, "page"), [key, "page"], "left_anti").withColumn("reason", F.lit("missing"))
+    following = bounds.where("_end is null").withColumn("page", F.col("_stop")).withColumn("reason", F.lit("next"))
+    return reduce(DataFrame.union, (d.select(*keys.columns, "page", "reason") for d in (failed, missing, following)))
+
+
+def listing_keys(categories: DataFrame) -> DataFrame:
+    """Categories that listings are fetched for: key (the numeric id) and slug."""
+    return categories.where(F.col("category_id").isNotNull()).select(F.col("category_id").alias("key"), "slug").distinct()
+
+
 def listing_requests(categories: DataFrame, pages: int = 5, template: str = LISTING_REQUEST) -> DataFrame:
-    keys = categories.where(F.col("category_id").isNotNull()).select(
-        F.col("category_id").alias("key"), "slug"
-    ).dropDuplicates(["key", "slug"])
+    keys = listing_keys(categories)
     return request_urls(keys, "listing", template, pages, extra={"slug": "slug"})
 
 
@@ -135,14 +212,12 @@ def truncate_pagination(pages: DataFrame, key: str) -> DataFrame:
 
     With G the set of usable page numbers of a key, the cut is at the
     smallest page p + 1 (p in G) that is not in G, and nothing is kept when
-    page 1 is not in G.  This is found with joins on (key, page) and a
-    partial-aggregated minimum, so a key with very many pages is spread over
-    tasks instead of being sorted in one window.
+    page 1 is not in G.  This is found from page numbers alone.  The bodies are
+    shuffled once, dealt out by (key, page), so a key with very many pages is
+    spread over tasks.
     """
-    # Rows sharing (key, page) are copies, so a plain distinct (a hash
-    # aggregate, deduplicated map-side) removes them.
-    good = pages.where(page_is_good()).select(key, "page", "body").distinct()
-    numbers = good.select(key, "page")
+    good = pages.where(page_is_good()).select(key, "page", "body")
+    numbers = good.select(key, "page").distinct()
     gaps = (
         numbers.select(key, (F.col("page") + 1).alias("page"))
         .join(numbers, [key, "page"], "left_anti")
@@ -151,8 +226,8 @@ def truncate_pagination(pages: DataFrame, key: str) -> DataFrame:
     )
     starts = numbers.where(F.col("page") == 1).select(key)
     cuts = gaps.join(starts, key, "left_semi")
-    kept = salted_join(good, cuts, key)
-    return kept.where(F.col("page") < F.col("_cut")).select(key, "page", "body")
+    kept = numbers.join(cuts, key).where(F.col("page") < F.col("_cut")).select(key, "page")
+    return good.join(kept, [key, "page"], "left_semi").distinct()  # rows sharing (key, page) are copies
 
 
 def explode_listings(pages: DataFrame) -> DataFrame:
@@ -197,12 +272,11 @@ def explode_reviews(pages: DataFrame) -> DataFrame:
 def reviews_by_category(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every review of every listed product, under the product's category.
 
-    A product listed twice contributes its reviews twice.  A product holding
-    a large share of all reviews is salted across tasks (``salted_join``);
-    adaptive execution may still broadcast the listing side when it is small.
+    A product listed twice contributes its reviews twice.  Adaptive execution
+    splits the reviews of a product that holds a large share of them.
     """
     listed = products.where(F.col("product_id").isNotNull()).select("category", "product_id")
-    joined = salted_join(reviews, listed, "product_id")
+    joined = reviews.join(listed, "product_id")
     return joined.select("category", "product_id", "page", "position", "review")
 
 

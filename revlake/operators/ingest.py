@@ -61,16 +61,17 @@ def require_fields(df: DataFrame, fields: Sequence[str] = LEGACY_FIELDS, value_c
     )
 
 
-def parse_messages(df: DataFrame, source_tz: str = "UTC") -> DataFrame:
+def parse_messages(df: DataFrame, source_tz: str = "UTC", ids: Sequence[str] = ()) -> DataFrame:
     """Parsed and flattened review rows, as the stream's debug sink shows them.
 
     Keeps every input row (nulls included); ``time`` is the arrival day of the
-    broker ``timestamp``.  Other input columns are kept in front.
+    broker ``timestamp``.  Other input columns are kept in front, and the whole
+    numbers under the keys ``ids`` of the body are added at the end.
     """
     keep = [c for c in df.columns if c not in ("value", "timestamp")]
     # The parse sits in a generator so later filters cannot be pushed below it
     # and copy it: every body is parsed exactly once, for all three fields.
-    once = df.select(*keep, F.inline(F.array(F.struct(parse_review("value").alias("_p"), F.col("timestamp").alias("timestamp")))))
+    once = df.select(*keep, F.inline(F.array(F.struct(parse_review("value", ids).alias("_p"), F.col("timestamp").alias("timestamp")))))
     p = F.col("_p")
     return once.select(
         *keep,
@@ -79,6 +80,7 @@ def parse_messages(df: DataFrame, source_tz: str = "UTC") -> DataFrame:
         p["rating"].alias("rating"),
         arrival_day("timestamp").alias("time"),
         F.col("timestamp"),
+        *(p[name].alias(name) for name in ids),
     )
 
 

@@ -133,14 +133,18 @@ def embedding_pairs(embeddings: DataFrame, group_size: int = GROUP_SIZE) -> Data
     ranked = blocked_row_number(
         rows.withColumn("_blk", F.floor(F.col("vec_id") / OFFSET_BLOCK)), ["label"], ["_blk"], ["vec_id"]
     )
-    ranked = ranked.withColumn("pair_id", F.floor((F.col("rank") - 1) / 2).cast("long")).withColumn(
-        "is_anchor", (F.col("rank") % 2) == 1
-    )
-    anchors = ranked.where("is_anchor").select("label", "pair_id", F.col("embedding").alias("anchor"))
-    positives = ranked.where(~F.col("is_anchor")).select("label", "pair_id", F.col("embedding").alias("positive"))
-    return anchors.join(positives, ["label", "pair_id"]).withColumn(
-        "group_id", F.floor(F.col("pair_id") / group_size).cast("long")
+    # a group's rows are gathered once, and neighbours in it are the pairs
+    group = F.floor((F.col("rank") - 1) / (2 * group_size)).cast("long").alias("group_id")
+    groups = ranked.groupBy("label", group).agg(F.sort_array(F.collect_list(F.struct("rank", "embedding"))).alias("rows"))
+    pair = F.transform(
+        F.sequence(F.lit(1), F.floor(F.size("rows") / 2).cast("int")),
+        lambda i: F.struct(
+            (F.col("group_id") * group_size + i - 1).alias("pair_id"),
+            F.element_at("rows", i * 2 - 1)["embedding"].alias("anchor"),
+            F.element_at("rows", i * 2)["embedding"].alias("positive"),
+        ),
     )
+    return groups.where(F.size("rows") > 1).select("label", "group_id", F.inline(pair))
 
 
 def _cosine(a: Column, b: Column) -> Column:

@@ -16,17 +16,22 @@ from revlake.operators.catalog import (
     extract_category_links,
     extract_html_reviews,
     extract_product_ids,
+    listing_keys,
     listing_requests,
     number_lines,
+    owed_pages,
     parse_category_urls,
+    request_urls,
     reviews_by_category,
     review_requests,
     seed_roots,
+    subtree_members,
+    subtree_ratings,
     truncate_pagination,
 )
 from revlake.operators.ingest import admit_payloads, lake_rows
 from revlake.schemas import LAKE_COLUMNS
-from revlake.session import job, pin_utc, work_dir
+from revlake.session import cut_lineage, job, pin_utc, work_dir
 from revlake.sinks.files import write_product_lists, write_review_dumps
 from revlake.sources.url_lists import read_review_dumps, read_url_lists
 from revlake.tables import read_table
@@ -55,7 +60,10 @@ def category_closure(spark: SparkSession, root: str, max_depth: int | None = Non
 
 
 def _category_tree(spark: SparkSession, root: str) -> DataFrame:
-    reached = category_closure(spark, root)
+    return _with_ids(category_closure(spark, root))
+
+
+def _with_ids(reached: DataFrame) -> DataFrame:
     return reached.select("url", category_slug("url").alias("slug"), category_id("url").alias("category_id"), "depth")
 
 
@@ -100,6 +108,33 @@ def page_request_urls(spark: SparkSession, root: str, pages: int = 5, listing_te
     return listing.unionByName(reviews)
 
 
+@job
+def crawl_next_requests(spark: SparkSession, root: str, listing_template: str = LISTING_REQUEST, review_template: str = REVIEW_REQUEST) -> DataFrame:
+    """The page requests that the crawl still owes: failed pages, gaps, and what follows where no end was reached."""
+    columns = ["page", "status", "body"]
+    listings = read_table(spark, root, "listing_pages", ["category", *columns]).withColumnRenamed("category", "slug")
+    products = product_id_extract(spark, root).where("product_id is not null").select("product_id").distinct()
+    owed = owed_pages(products, read_table(spark, root, "review_pages", ["product_id", *columns]), "product_id")
+    categories = owed_pages(listing_keys(_categories(spark, root)), listings, "slug")
+    requests = [
+        request_urls(categories, "listing", listing_template, None, extra={"slug": "slug"}, keep=["reason"]),
+        request_urls(owed, "reviews", review_template, None, key_col="product_id", keep=["reason"]),
+    ]
+    return requests[0].unionByName(requests[1])
+
+
+@job
+def category_subtree_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Per category its products, reviews and mean rating, those of all subcategories included."""
+    edges = cut_lineage(category_links(spark, root).select("page_url", "url"))
+    tree = cut_lineage(_with_ids(closure(edges, seed_roots(category_url_parse(spark, root)))))
+    categories = tree.where(F.col("category_id").isNotNull())
+    rating = F.from_json("review", "rating int")["rating"].alias("rating")
+    reviews = explode_reviews(review_pagination_cut(spark, root)).select("product_id", rating)
+    found = subtree_ratings(categories, subtree_members(edges, tree), product_id_extract(spark, root), reviews)
+    return found.select("url", "slug", "category_id", F.col("depth").cast("int"), "products", "reviews", "avg_rating")
+
+
 def _discovered_products(spark: SparkSession, root: str) -> DataFrame:
     slugs = _categories(spark, root).select(F.col("slug").alias("category")).distinct()
     return explode_listings(listing_pagination_cut(spark, root).join(slugs, "category", "left_semi"))
@@ -108,7 +143,7 @@ def _discovered_products(spark: SparkSession, root: str) -> DataFrame:
 @job
 def listing_crawl_flatten(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Product-path lists per discovered category, written as one list per category."""
-    numbered = number_lines(_discovered_products(spark, root)).select("category", "line_no", "url_path")
+    numbered = cut_lineage(number_lines(_discovered_products(spark, root)).select("category", "line_no", "url_path"))
     write_product_lists(numbered, out or work_dir(spark, "product_lists"))
     return numbered
 

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from revlake.operators.ingest import (
     LEGACY_FIELDS,
     admit_payloads,
+    clean_reviews,
+    filter_min_tokens,
     lake_rows,
     parse_messages,
     processed_messages,
     require_fields,
+    with_tokens,
 )
+from revlake.operators.search import build_index, search
 from revlake.functions.payload import decode_utf8, parse_review
 from revlake.functions.time import arrival_day, parse_review_time
 from revlake.schemas import LAKE, PARSED_COLUMNS
@@ -21,6 +25,7 @@ from revlake.sinks.index import read_committed, read_index
 from revlake.sinks.streams import publish_batch
 from revlake.sources.topic import read_review_stream
 from revlake.streaming.counts import rating_token_counts, run_rating_token_counts
+from revlake.streaming.current_reviews import read_current_reviews, run_current_reviews
 from revlake.streaming.relays import read_processed_stream, run_processed_relay, run_raw_relay
 from revlake.streaming.review_stream import ReviewStreamPaths, await_all, run_review_stream
 from revlake.tables import table_glob, table_path
@@ -129,6 +134,25 @@ def review_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LAKE).parquet(paths.lake).select(*[f.name for f in LAKE.fields])
 
 
+@job
+def current_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Newest version of every review by id, from the topic consumed as a stream."""
+    base = work_dir(spark, "current_reviews")
+    await_all([run_current_reviews(_topic_stream(spark, root), f"{base}/table", f"{base}/checkpoint", DRAIN)])
+    return read_current_reviews(spark, f"{base}/table")
+
+
+QUERIES = ("giao hàng chậm", "Tai Nghe hỏng", "đóng gói cẩn thận")
+
+
+@job
+def review_search(spark: SparkSession, root: str, queries: tuple[str, ...] = QUERIES, k: int = 10) -> DataFrame:
+    """Index the processed reviews and return the most relevant ones for each query."""
+    parsed = clean_reviews(parse_messages(_messages(spark, root)))
+    documents = _per_position(filter_min_tokens(with_tokens(parsed)).select("partition", "offset", "content", "words_token"))
+    return search(spark, build_index(documents, work_dir(spark, "review_search")), queries, k)
+
+
 @job
 def debug_parsed_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every parsed message before cleaning, as the debug sink of the stream receives it."""

@@ -10,6 +10,7 @@ from revlake.ml.training import training_rows as day_training_rows
 from revlake.operators.sampling import (
     class_counts,
     rebalance,
+    select_training_columns,
     train_test_split,
     undersample,
     with_class,
@@ -18,12 +19,14 @@ from revlake.operators.text import (
     fit_idf_weights,
     remove_stop_phrases,
     remove_stop_words,
+    telling_words,
     term_counts,
     tf_idf,
     with_review_tokens,
 )
 from revlake.schemas import LAKE_COLUMNS
-from revlake.session import job, spread
+from revlake.session import job, spread, work_dir
+from revlake.sinks.compaction import compact_lake, read_compacted
 from revlake.sources.lake import busiest_day, read_day, read_lake
 from revlake.tables import table_path
 
@@ -100,7 +103,7 @@ def rating_classes(spark: SparkSession, root: str, day: str | None = None) -> Da
 
 
 def _split(spark: SparkSession, root: str, day: str | None, seed: int = SEED) -> DataFrame:
-    return train_test_split(day_training_rows(spark, lake_root(root), _day(spark, root, day)), seed=seed)
+    return train_test_split(day_training_rows(spark, lake_root(root), _day(spark, root, day), with_key=True), seed=seed)
 
 
 @job
@@ -179,6 +182,22 @@ def held_out_auc(spark: SparkSession, root: str) -> DataFrame:
     return per_day.select("day", F.col("n_pos").cast("long"), F.col("n_neg").cast("long"), auc.alias("auc"))
 
 
+@job
+def lake_compaction(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rewrite the lake with few files per day and without copies, as a new version under ``out``; returns its rows."""
+    target = out or work_dir(spark, "compacted_lake")
+    compact_lake(read_lake(spark, lake_root(root)), target)
+    return read_compacted(spark, target)
+
+
+@job
+def complaint_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Per arrival day, the words that set bad reviews apart from good ones."""
+    rows = select_training_columns(spread(read_lake(spark, lake_root(root))), keep=["time"])
+    found = telling_words(rows.select(F.col("time").alias("day"), (F.col("rating") < 3).alias("bad"), "content"), k)
+    return found.select("day", "rank", "word", "n_bad", "n_good", "score")
+
+
 # DuckDB statements of what some of these jobs return, over the input tables
 # registered as views under their names.  The default day is the busiest one.
 
@@ -224,6 +243,29 @@ SELECT rating, content,
 FROM ({TRAINING_ROWS_SQL})
 """
 
+COMPLAINT_TERMS_SQL = f"""
+WITH r AS (
+  SELECT row_number() OVER () AS id, time AS day, rating < 3 AS bad, {_TOKENS_SQL} AS tokens
+  FROM review_lake WHERE content <> '' AND rating IS NOT NULL
+), days AS (
+  SELECT day, count(*) FILTER (bad) AS n, count(*) FILTER (NOT bad) AS p FROM r GROUP BY day
+), w AS (
+  SELECT DISTINCT id, day, bad, unnest(tokens) AS word FROM r
+), c AS (
+  SELECT day, word, count(*) FILTER (bad) AS a, count(*) FILTER (NOT bad) AS b FROM w WHERE word <> '' GROUP BY day, word
+), s AS (
+  SELECT day, word, a, b, round(ln((a + 0.5) / (n - a + 0.5)) - ln((b + 0.5) / (p - b + 0.5)), 6) AS score
+  FROM c JOIN days USING (day) WHERE a + b >= 5 AND n > 0 AND p > 0
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY score DESC, encode(word)) AS rank FROM s WHERE score > 0
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, word, a AS n_bad, b AS n_good, score FROM k WHERE rank <= 20
+"""
+
+LAKE_COMPACTION_SQL = """
+SELECT DISTINCT review_created_date, content, rating, "timestamp", value, time FROM review_lake
+"""
+
 HELD_OUT_AUC_SQL = f"""
 WITH s AS (
   SELECT time AS day, len({_TOKENS_SQL}) AS score, rating >= 3 AS pos

@@ -13,10 +13,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from revlake.operators.ingest import admit_payloads
 from revlake.schemas import LAKE
 from revlake.session import job, path_exists, pin_utc, work_dir
+from revlake.sinks.index import overwrite_batch
 from revlake.sources.json_lines import read_json_lines
 from revlake.sources.topic import read_review_stream, read_topic_batch
 from revlake.streaming.relays import read_processed_stream, run_processed_relay, run_raw_relay
@@ -58,6 +60,27 @@ def replay_json_lines(spark: SparkSession, lines: str, topic: str, rejects: str
     return admitted.select("line_no", "accepted", "reason", F.when(F.col("accepted"), F.col("value")).alias("value"))
 
 
+def run_json_lines_replay(lines: DataFrame, topic: str, rejects: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Admit the lines of files as they appear (``read_json_lines`` with ``streaming``) and publish accepted ones.
+
+    A stream has no order across files: offsets rise from one micro-batch to
+    the next.  A micro-batch that is run again replaces what it wrote.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        offset = F.lit(batch_id << 40) + F.monotonically_increasing_id()
+        decided = admit_payloads(batch).select("file", "accepted", "reason", "value", offset.alias("offset")).persist()
+        accepted = decided.where("accepted").select(F.lit(0).alias("partition"), "offset", F.current_timestamp().alias("timestamp"), "value")
+        try:
+            overwrite_batch(accepted, topic, batch_id)
+            overwrite_batch(decided.where("not accepted").select("file", "offset", "reason", "value"), rejects, batch_id)
+        finally:
+            decided.unpersist()
+
+    stream = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return (stream.trigger(**trigger) if trigger else stream).start()
+
+
 @dataclass(frozen=True)
 class FlowPaths:
     """Folders of one run of the whole flow, all under ``base``."""

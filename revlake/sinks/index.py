@@ -28,7 +28,7 @@ def index_actions(docs: DataFrame, index: str) -> DataFrame:
     return docs.withColumn("index", F.lit(index)).withColumn("bulk", F.concat(action, F.lit("\n"), one_line))
 
 
-def _overwrite_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
+def overwrite_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -43,14 +43,20 @@ def export_index_batch(docs: DataFrame, index: str, root: str, batch_id: int) ->
     """Write one batch of documents to the index export (rows and bulk NDJSON)."""
     actions = index_actions(docs, index).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _overwrite_batch(actions.select("index", "doc_id", "document", *[c for c in docs.columns if c not in ("doc_id", "document", "forwarded")]), f"{root}/docs", batch_id)
-        _overwrite_batch(actions.select(F.col("bulk").alias("value")), f"{root}/bulk", batch_id, "text")
+        overwrite_batch(actions.select("index", "doc_id", "document", *[c for c in docs.columns if c not in ("doc_id", "document", "forwarded")]), f"{root}/docs", batch_id)
+        overwrite_batch(actions.select(F.col("bulk").alias("value")), f"{root}/bulk", batch_id, "text")
     finally:
         actions.unpersist()
 
 
-def forward_batch(docs: DataFrame, root: str, batch_id: int) -> None:
-    """Publish the forwarded bytes to the committed topic folder, keyed by document id."""
+def forward_batch(docs: DataFrame, root: str, batch_id: int, options: dict[str, str] | None = None) -> None:
+    """Publish the forwarded bytes to the committed topic, keyed by document id.
+
+    The topic is the folder ``root``, or with ``options`` a Kafka topic that they name.
+    """
+    if options is not None:
+        docs.select(F.col("doc_id").alias("key"), F.col("forwarded").alias("value")).write.format("kafka").options(**options).save()
+        return
     out = docs.select(
         F.col("partition").cast("int").alias("partition") if "partition" in docs.columns else F.lit(None).cast("int").alias("partition"),
         F.col("offset").cast("long").alias("offset") if "offset" in docs.columns else F.lit(None).cast("long").alias("offset"),
@@ -58,7 +64,7 @@ def forward_batch(docs: DataFrame, root: str, batch_id: int) -> None:
         F.col("doc_id").alias("key"),
         F.col("forwarded").alias("value"),
     )
-    _overwrite_batch(out, root, batch_id)
+    overwrite_batch(out, root, batch_id)
 
 
 def is_forwarded(spark: SparkSession, root: str, batch_id: int) -> bool:
@@ -75,9 +81,14 @@ def index_then_forward(
     checkpoint: str,
     reject_root: str | None = None,
     trigger: dict | None = None,
+    forward_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Per micro-batch: build documents, export them, then forward them.
 
+    Messages are forwarded to the folder ``forward_root``; with
+    ``forward_options`` they go to the Kafka topic named there, where a batch
+    that is run again sends its messages again.
+
     A micro-batch with fewer partitions than cores (a topic with few
     partitions) is spread first, since building documents runs Python.
 
@@ -92,9 +103,9 @@ def index_then_forward(
             export_index_batch(good, index, index_root, batch_id)
             if reject_root is not None:
                 bad = docs.where(~F.col("indexable")).drop("indexable", "document")
-                _overwrite_batch(bad, reject_root, batch_id)
-            if not is_forwarded(batch.sparkSession, forward_root, batch_id):
-                forward_batch(good, forward_root, batch_id)
+                overwrite_batch(bad, reject_root, batch_id)
+            if forward_options is not None or not is_forwarded(batch.sparkSession, forward_root, batch_id):
+                forward_batch(good, forward_root, batch_id, forward_options)
         finally:
             docs.unpersist()
 

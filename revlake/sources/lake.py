@@ -9,27 +9,33 @@ from revlake.schemas import LAKE, LAKE_COLUMNS
 COPY_BLOCK = 10_000
 
 
-def read_lake(spark: SparkSession, root: str, with_key: bool = False) -> DataFrame:
-    """The whole lake with its declared schema (``time`` stays a string).
+def read_lake(spark: SparkSession, root: str) -> DataFrame:
+    """The whole lake with its declared schema (``time`` stays a string)."""
+    return spark.read.schema(LAKE).parquet(root).select(*LAKE_COLUMNS)
 
-    ``with_key`` adds ``row_key``, a hash of the row's columns and, for equal
-    rows, the number of the copy.  It depends on the lake's rows alone, not on
-    the files they lie in.  Seeded sampling uses it.
+
+def with_row_keys(rows: DataFrame) -> DataFrame:
+    """Add ``row_key``, a hash of the row's columns and, for equal rows, the number of the copy.
+
+    It depends on the lake's rows alone, not on the files they lie in.  Seeded
+    sampling uses it.  Only hashes are shuffled to find rows that may have
+    copies, and only those rows are grouped with their texts.
     """
-    df = spark.read.schema(LAKE).parquet(root).select(*LAKE_COLUMNS)
-    if not with_key:
-        return df
+    hashed = rows.withColumn("_hash", F.xxhash64(*LAKE_COLUMNS))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    single = hashed.join(again, "_hash", "left_anti").select(*LAKE_COLUMNS, F.xxhash64(*LAKE_COLUMNS, F.lit(0).cast("long")).alias("row_key"))
     # equal rows are counted before the shuffle and dealt out again after it, in blocks
-    counted = df.groupBy(*LAKE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    counted = hashed.join(again, "_hash", "left_semi").groupBy(*LAKE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(COPY_BLOCK).cast("long")))
     blocks = counted.withColumn("_from", block)
     copies = F.explode(F.sequence(F.col("_from"), F.least(F.col("_n"), F.col("_from") + COPY_BLOCK) - 1))
-    return blocks.withColumn("_copy", copies).select(*LAKE_COLUMNS, F.xxhash64(*LAKE_COLUMNS, "_copy").alias("row_key"))
+    return single.union(blocks.withColumn("_copy", copies).select(*LAKE_COLUMNS, F.xxhash64(*LAKE_COLUMNS, "_copy").alias("row_key")))
 
 
 def read_day(spark: SparkSession, root: str, day: str, with_key: bool = False) -> DataFrame:
     """One arrival day.  On a lake partitioned by ``time`` only that folder is read."""
-    return read_lake(spark, root, with_key).where(F.col("time") == F.lit(day))
+    rows = read_lake(spark, root).where(F.col("time") == F.lit(day))
+    return with_row_keys(rows) if with_key else rows
 
 
 def lake_days(spark: SparkSession, root: str) -> DataFrame:

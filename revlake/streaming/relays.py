@@ -41,13 +41,14 @@ def processed_documents(batch: DataFrame) -> DataFrame:
     )
 
 
-def run_raw_relay(stream: DataFrame, index_root: str, forward_root: str, checkpoint: str, reject_root: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    return index_then_forward(stream, raw_documents, RAW_INDEX, index_root, forward_root, checkpoint, reject_root, trigger)
+def run_raw_relay(stream: DataFrame, index_root: str, forward_root: str, checkpoint: str, reject_root: str | None = None, trigger: dict | None = None, forward_options: dict[str, str] | None = None) -> StreamingQuery:
+    """``forward_options`` name a Kafka topic to forward to, instead of the folder ``forward_root``."""
+    return index_then_forward(stream, raw_documents, RAW_INDEX, index_root, forward_root, checkpoint, reject_root, trigger, forward_options)
 
 
-def run_processed_relay(stream: DataFrame, index_root: str, forward_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def run_processed_relay(stream: DataFrame, index_root: str, forward_root: str, checkpoint: str, trigger: dict | None = None, forward_options: dict[str, str] | None = None) -> StreamingQuery:
     """``stream`` must carry ``_file`` and ``_row`` (see ``read_processed_stream``)."""
-    return index_then_forward(stream, processed_documents, PROCESSED_INDEX, index_root, forward_root, checkpoint, None, trigger)
+    return index_then_forward(stream, processed_documents, PROCESSED_INDEX, index_root, forward_root, checkpoint, None, trigger, forward_options)
 
 
 def read_processed_stream(spark, path: str | None = None, *, format: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:

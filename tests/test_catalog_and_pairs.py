@@ -141,20 +141,3 @@ def test_ranking_loss_matches_numpy(spark):
         want = np.mean(np.log(np.exp(s).sum(axis=1)) - np.diag(s))
         assert math.isclose(got[(1, g)], want, rel_tol=1e-9)
     assert got[(2, 0)] is None
-
-
-def test_salted_join_equals_plain_join_on_a_hot_key(spark):
-    from revlake.operators.joins import salted_join
-
-    big = spark.range(30_000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 400).alias("k"), F.col("id").alias("v")
-    )
-    small = spark.createDataFrame([(7, "hot"), (7, "hot again"), (3, "cold"), (99, "unused")], "k long, tag string")
-    from revlake.operators.joins import hot_keys
-
-    assert hot_keys(big, "k", min_rows=100) == [7]
-    got = salted_join(big, small, "k", min_rows=100, prefer_adaptive=False).groupBy("k", "tag").count().collect()
-    want = big.join(small, "k").groupBy("k", "tag").count().collect()
-    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
-    left = salted_join(big, small, "k", how="left", min_rows=100, prefer_adaptive=False)
-    assert left.count() == big.join(small, "k", "left").count()

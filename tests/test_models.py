@@ -2,6 +2,7 @@
 reloading, partition pruning, and failures on unusable days."""
 
 import datetime as dt
+import json
 import os
 import random
 
@@ -19,6 +20,8 @@ from revlake.ml.training import (
     train_day,
 )
 from revlake.operators.ingest import pack_lake_value
+from revlake.plans import models
+from revlake.schemas import TOPIC_MESSAGE
 from revlake.sources.lake import read_day
 
 DAY = "2026-05-10"
@@ -92,3 +95,52 @@ def test_one_class_day_fails_clearly_or_skips(spark, scratch):
         train_day(spark, lake, DAY, os.path.join(scratch, "models"), names=("logistic",), show_preview=False)
     rows = train_day(spark, lake, DAY, os.path.join(scratch, "models"), names=("logistic",), show_preview=False, skip_untrainable=True)
     assert rows[0]["status"] == "skipped" and rows[0]["auc"] is None
+
+
+def _write_topic(spark, folder, n=400):
+    """The raw topic of the reviews that ``_write_lake`` makes up, with some unusable messages."""
+    lake = _write_lake(spark, os.path.join(folder, "as_lake"), n)
+    rows = []
+    for i, r in enumerate(read_day(spark, lake, DAY).collect()):
+        body = {"content": r.content, "rating": r.rating, "timeline": {"review_created_date": "2026-05-10 1:2:3"}}
+        rows.append((i, 0, r.timestamp, json.dumps(body).encode()))
+    rows += [(n + i, 0, dt.datetime(2026, 5, 11), b"{broken") for i in range(20)]
+    rows.append((n + 50, 0, dt.datetime(2026, 5, 12), json.dumps(body).encode()))
+    spark.createDataFrame(rows, TOPIC_MESSAGE).write.parquet(os.path.join(folder, "review_messages.parquet"))
+
+
+def test_trains_on_the_lake_that_the_stream_wrote(spark, scratch):
+    _write_topic(spark, scratch)
+    base = os.path.join(scratch, "run")
+    rows = models.streamed_lake_training(spark, scratch, base=base).collect()
+    assert [r.family for r in rows] == ["logistic", "random_forest", "gbt"]
+    assert {(r.day, r.n_lake) for r in rows} == {(DAY, 400)} and len({(r.n_train, r.n_test) for r in rows}) == 1
+    assert all(r.n_train + r.n_test <= 400 and r.auc > 0.8 for r in rows)
+    assert load_model(os.path.join(base, "models", "gbt", DAY))
+    with pytest.raises(TrainingDataError):
+        models.streamed_lake_training(spark, scratch, day="2026-05-12", base=base)
+    assert read_day(spark, os.path.join(base, "lake"), DAY).count() == 400  # the second run has streamed nothing again
+
+
+def test_stream_scores_equal_batch_scores(spark, scratch):
+    _write_topic(spark, scratch)
+    _write_lake(spark, os.path.join(scratch, "review_lake.parquet"))
+    scored = models.stream_sentiment_scores(spark, scratch, day=DAY).collect()
+    assert len(scored) == 401
+    by_text = {}
+    for r in scored:
+        assert 0 <= r.probability <= 1 and r.prediction == float(r.probability > 0.5)
+        assert by_text.setdefault(r.content.lower(), r.probability) == r.probability
+    good, bad = ([r.probability for r in scored if (r.rating >= 3) == side] for side in (True, False))
+    assert sum(good) / len(good) > sum(bad) / len(bad) + 0.2
+
+
+def test_models_are_checked_on_the_next_day_present(spark, scratch):
+    lake = os.path.join(scratch, "review_lake.parquet")
+    _write_lake(spark, lake)
+    later = read_day(spark, lake, DAY).limit(100).withColumn("time", F.lit("2026-05-14"))
+    later.write.mode("append").partitionBy("time").parquet(lake)
+    found = {(r.day, r.family): r for r in models.next_day_model_check(spark, scratch).collect()}
+    assert {day for day, _ in found} == {"2026-05-09", DAY} and len(found) == 6
+    assert all(r.auc is None and r.next_day == DAY for (day, _), r in found.items() if day < DAY)  # one review can't train a model
+    assert all(r.auc > 0.8 and (r.next_day, r.n_pos + r.n_neg) == ("2026-05-14", 100) for (day, _), r in found.items() if day == DAY)

@@ -1,5 +1,6 @@
 """Jobs against DuckDB statements of what they return, on the small and odd tables."""
 
+import datetime as dt
 import os
 
 import duckdb
@@ -19,6 +20,8 @@ CASES = {
     "training_rows": (lake.training_rows, lake.TRAINING_ROWS_SQL),
     "rating_classes": (lake.rating_classes, lake.RATING_CLASSES_SQL),
     "held_out_auc": (lake.held_out_auc, lake.HELD_OUT_AUC_SQL),
+    "complaint_terms": (lake.complaint_terms, lake.COMPLAINT_TERMS_SQL),
+    "lake_compaction": (lake.lake_compaction, lake.LAKE_COMPACTION_SQL),
     "lake_day_quality": (lake.lake_day_quality, lake.LAKE_DAY_QUALITY_SQL),
     "text_pairs": (pairs.text_pairs, pairs.TEXT_PAIRS_SQL),
     "count_window_batches": (pairs.count_window_batches, pairs.COUNT_WINDOW_BATCHES_SQL),
@@ -29,6 +32,10 @@ CASES = {
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, dt.datetime) and v.tzinfo:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

@@ -10,7 +10,7 @@ from revlake.operators.ingest import admit_payloads
 from revlake.operators.sampling import assign_folds, train_test_split
 from revlake.plans import ingest, pairs
 from revlake.plans.replay import run_review_flow
-from revlake.sources.lake import read_lake
+from revlake.sources.lake import read_lake, with_row_keys
 from revlake.sources.url_lists import read_url_lists
 
 
@@ -38,7 +38,7 @@ def test_count_window_stream_reads_a_folder(spark, data_dir, tmp_path):
 
 def test_split_and_folds_ignore_the_files(spark, data_dir, split_tables):
     def sides(root):
-        keyed = train_test_split(read_lake(spark, f"{root}/review_lake.parquet", with_key=True))
+        keyed = train_test_split(with_row_keys(read_lake(spark, f"{root}/review_lake.parquet")))
         folds = assign_folds(keyed.withColumn("label", (F.col("rating") > 2).cast("double")), 3)
         return sorted(map(str, folds.select("content", "timestamp", "side", "fold", "row_key").collect()))
 

@@ -9,8 +9,10 @@ import time
 
 from revlake.operators.ingest import lake_rows, processed_messages
 from revlake.operators.pairs import count_batches, counted_messages
+from revlake.plans.replay import replay_json_lines, run_json_lines_replay
 from revlake.schemas import LAKE, TOPIC_MESSAGE
-from revlake.sources.topic import read_review_stream
+from revlake.sources.json_lines import read_json_lines
+from revlake.sources.topic import read_review_stream, read_topic_batch
 from revlake.streaming.count_windows import run_count_windows
 from revlake.streaming.counts import rating_token_counts, run_rating_token_counts
 from revlake.streaming.review_stream import ReviewStreamPaths, await_all, run_review_stream
@@ -108,3 +110,19 @@ def test_min_partitions_spreads_a_file_topic(spark, scratch):
     await_all([q])
     cols = ["time", "rating", "reviews", "tokens"]
     assert _multiset(spark.read.parquet(out), cols) == _multiset(rating_token_counts(lake_rows(batch)), cols)
+
+
+def test_json_lines_stream_publishes_what_the_batch_replay_admits(spark, scratch):
+    lines, topic, rejects = (os.path.join(scratch, n) for n in ("lines", "topic", "rejects"))
+    os.mkdir(lines)
+    bodies = [b for b in _bodies(60, 4)] + [b"", b'{"a": NaN}', b'{"a": 1} junk']
+    for part, name in ((bodies[:30], "a"), (bodies[30:], "b")):
+        with open(os.path.join(lines, name), "wb") as f:
+            f.write(b"\n".join(part) + b"\n")
+        stream = read_json_lines(spark, lines, streaming=True)
+        await_all([run_json_lines_replay(stream, topic, rejects, os.path.join(scratch, "ck"), {"availableNow": True})])
+    batch = replay_json_lines(spark, lines, os.path.join(scratch, "batch_topic"), os.path.join(scratch, "batch_rejects"))
+    published = read_topic_batch(spark, topic)
+    assert _multiset(published, ["value"]) == _multiset(batch.where("accepted"), ["value"])
+    assert published.select("offset").distinct().count() == published.count()
+    assert _multiset(spark.read.parquet(rejects), ["reason"]) == _multiset(batch.where("not accepted"), ["reason"])
