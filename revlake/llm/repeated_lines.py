@@ -1,27 +1,30 @@
 """Remove lines that repeat an earlier line of the corpus, but for a few edits.
 
-Two lines may differ in one edit if the shorter has 20 characters, and in one
-more each time its length doubles: a date or a number may change in a long line.
+Equal lines of any length are found with a group-by.  From 20 characters on,
+lines may also differ: in one edit if the shorter has 20 characters, and in one
+more each time its length doubles, so a date or a number may change in a long
+line.
 
-An edit join by segment partition, in DataFrame functions only.  Every
-distinct line is cut into one segment more than the edits allowed, so a line
+Those are found with an edit join by segment partition, in DataFrame functions
+only.  Lines are cut into one segment more than the edits allowed, so a line
 within that distance still holds one segment whole, moved by a few characters
-at most.  Lines are indexed by (length, segment) and looked up by the
-substrings that can match for their own and slightly smaller lengths; lines
-that meet are verified with Spark's banded edit distance.
-
-A line counts from 20 characters on; shorter ones always stay.  The order of
-lines is that of doc_id, then of the text; an occurrence goes if the same line
-or one within the distance occurs before it.  Null and empty texts have no
-lines.  Rows without a doc_id stay as they are and rows that share one count
-as one document.
+at most.  Lines of similar length are cut at the same places, indexed by their
+segments, and looked up by the substrings that can match.  Each line is first
+compared, with Spark's banded edit distance, with the earliest line that it
+meets under a key: of many lines that are all alike, that decides nearly every
+one.  Only lines that are still there meet the others.
+
+The order of lines is that of doc_id, then of the text; an occurrence goes if
+the same line or one within the distance occurs before it.  Blank lines stay.
+Null and empty texts have no lines.  Rows without a doc_id stay as they are and
+rows that share one count as one document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from .tables import stored
 
@@ -34,29 +37,45 @@ def allowed_edits(length: Column) -> Column:
     return F.length(F.bin(F.floor(length / SHORTEST)))
 
 
+def _range(edits: Column) -> Column:
+    """Lengths that are cut at the same places lie between two multiples of this."""
+    return F.call_function("shiftleft", F.lit(5), edits)
+
+
+def _cut(size: Column, edits: Column) -> Column:
+    """The shortest length that is cut at the same places as ``size``."""
+    return F.greatest(F.floor(size / _range(edits)) * _range(edits), F.lit(SHORTEST)).cast("int")
+
+
 def _segment(shift: Column) -> Column:
-    """Key of segment ``i`` of lines of ``size`` cut for ``edits``, read ``shift`` characters further on in ``line``."""
-    start, end = (F.floor(F.col("size") * k / (F.col("edits") + 1)).cast("int") for k in (F.col("i"), F.col("i") + 1))
-    return F.xxhash64("i", "size", F.substring("line", start + shift + 1, end - start))
+    """Key of segment ``i`` of lines cut from length ``cut`` on for ``edits``, read ``shift`` characters further on in ``line``."""
+    width = F.floor(F.col("cut") / (F.col("edits") + 1)).cast("int")
+    return F.xxhash64("i", "cut", "edits", F.substring("line", F.col("i") * width + shift + 1, width))
 
 
 def segment_keys(lines: DataFrame, edits: Callable[[Column], Column]) -> DataFrame:
-    """Keys under which each of ``lines`` (line, place) is indexed: place, size and key."""
-    lines = lines.withColumn("size", F.char_length("line")).withColumn("edits", edits(F.col("size")))
-    return lines.withColumn("i", F.explode(F.sequence(F.lit(0), "edits"))).select("place", "size", _segment(F.lit(0)).alias("key"))
+    """Keys under which each of ``lines`` (line, place) is indexed: place and key."""
+    size = F.char_length("line")
+    lines = lines.withColumn("edits", edits(size)).withColumn("cut", _cut(size, F.col("edits")))
+    return lines.withColumn("i", F.explode(F.sequence(F.lit(0), "edits"))).select("place", _segment(F.lit(0)).alias("key"))
 
 
 def lookup_keys(lines: DataFrame, edits: Callable[[Column], Column]) -> DataFrame:
-    """Keys that find every indexed line that is within the edits and not longer: place, size and key."""
-    shorter, i = F.col("shorter"), F.col("i")
-    lines = lines.withColumn("shorter", F.explode(F.sequence(F.lit(0), edits(F.char_length("line")))))
-    lines = lines.withColumn("size", F.char_length("line") - shorter).withColumn("edits", edits(F.col("size")))
-    lines = lines.where(F.col("size") >= SHORTEST).where("shorter <= edits").withColumn("i", F.explode(F.sequence(F.lit(0), "edits")))
+    """Keys that find every indexed line that is within the edits and not longer: place and key."""
+    size, i = F.char_length("line"), F.col("i")
+    shortest = size - edits(size)  # it may be cut at other places
+    cuts = F.array_distinct(F.transform(F.array(size, shortest), lambda n: F.struct(_cut(n, edits(n)).alias("cut"), edits(n).alias("edits"))))
+    lines = lines.select("place", "line", F.inline(F.filter(cuts, lambda c: (c["edits"] > 0) & (c["cut"] <= size))))
+    # how much shorter the indexed line can be
+    last = (F.floor(F.col("cut") / _range(F.col("edits"))) + 1) * _range(F.col("edits")) - 1
+    least, most = F.greatest(size - last, F.lit(0)), F.least(size - F.col("cut"), F.col("edits"))
+    lines = lines.withColumn("least", least.cast("int")).withColumn("most", most.cast("int")).where("least <= most")
+    lines = lines.withColumn("i", F.explode(F.sequence(F.lit(0), "edits")))
     # edits before the segment move it by at most i, those after it leave the rest of the difference
     after = F.col("edits") - i
-    lines = lines.withColumn("low", F.greatest(-i, shorter - after)).withColumn("high", F.least(i, shorter + after)).where("low <= high")
-    lines = lines.withColumn("shift", F.explode(F.sequence("low", "high")))
-    return lines.select("place", (F.col("size") + shorter).alias("size"), _segment(F.col("shift")).alias("key"))
+    lines = lines.withColumn("low", F.greatest(-i, F.col("least") - after)).withColumn("high", F.least(i, F.col("most") + after))
+    shifts = lines.where("low <= high").withColumn("shift", F.explode(F.sequence("low", "high"))).where("i * floor(cut / (edits + 1)) + shift >= 0")
+    return shifts.select("place", _segment(F.col("shift")).alias("key"))
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
@@ -64,19 +83,33 @@ def lines_of(documents: DataFrame) -> DataFrame:
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     place = F.col("doc_id").cast("decimal(27,0)") * F.lit(LINES_IN_TEXT).cast("decimal(11,0)") + F.col("line_no")
-    return lines.where(F.char_length("line") >= SHORTEST).withColumn("place", place.cast("decimal(38,0)"))
-
-
-def near_lines(lines: DataFrame, edits: Callable[[Column], Column] = allowed_edits) -> DataFrame:
-    """Pairs (a, b) of places of distinct ``lines`` (line, place) within the edits for b's length, b not longer than a."""
-    index = segment_keys(lines, edits).withColumnsRenamed({"place": "b", "size": "size_b"})
-    lookups = lookup_keys(lines, edits).withColumnsRenamed({"place": "a", "size": "size_a"})
-    once = "size_a > size_b or size_a = size_b and a > b"  # equally long lines find each other
-    pairs = lookups.join(index, "key").where(once).select("a", "b").distinct()
-    ours, theirs = (lines.select(F.col("place").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
-    allowed = edits(F.char_length("line_b"))
-    close = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed) >= 0
-    return pairs.join(ours, "a").join(theirs, "b").where(close).select("a", "b")
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("place", place.cast("decimal(38,0)"))
+
+
+def near_earlier(lines: DataFrame, edits: Callable[[Column], Column] = allowed_edits) -> DataFrame:
+    """Places of distinct ``lines`` (line, place) that have an earlier line within the edits for the shorter of both."""
+    keyed = segment_keys(lines, edits).withColumn("longer", F.lit(False)).union(lookup_keys(lines, edits).withColumn("longer", F.lit(True)))
+    under = Window.partitionBy("key")
+    sides = (F.min(F.when(F.col("longer") == side, F.col("place"))).over(under) for side in (False, True))
+    first = keyed.select("*", *(place.alias(name) for place, name in zip(sides, ("shorter_first", "longer_first"))))
+    first = first.withColumn("first", F.when(F.col("longer"), F.col("shorter_first")).otherwise(F.col("longer_first")))
+    # lines that are the only ones under a key, most of them, end here
+    met = first.where("shorter_first < longer_first or longer_first < shorter_first or (shorter_first = longer_first and first < place)")
+    met = stored(met.select("key", "longer", "place", "first"), "met_lines")
+
+    def close(pairs: DataFrame) -> DataFrame:
+        """The later places of those ``pairs`` (place, earlier) that are within the edits."""
+        pairs = stored(pairs.distinct(), "line_pairs")
+        ours, theirs = lines.select("place", "line"), lines.select(F.col("place").alias("earlier"), F.col("line").alias("other"))
+        allowed = edits(F.least(F.char_length("line"), F.char_length("other")))
+        near = F.call_function("levenshtein", F.col("line"), F.col("other"), allowed) >= 0
+        return pairs.join(ours, "place").join(theirs, "earlier").where(near).select("place").distinct()
+
+    decided = stored(close(met.where("first < place").select("place", F.col("first").alias("earlier"))), "near_lines")
+    left = met.where("first < place").join(decided, "place", "left_anti")
+    others = met.select("key", F.col("place").alias("earlier"), (~F.col("longer")).alias("longer"))
+    rest = left.join(others, ["key", "longer"]).where("earlier < place and earlier <> first").select("place", "earlier")
+    return decided.union(close(rest))
 
 
 def repeated_lines(documents: DataFrame, edits: int | None = None) -> DataFrame:
@@ -86,13 +119,11 @@ def repeated_lines(documents: DataFrame, edits: int | None = None) -> DataFrame:
     """
     occurrences = lines_of(documents)
     distinct = stored(occurrences.groupBy("line").agg(F.min("place").alias("place"), F.count("place").alias("n")), "lines")
-    pairs = near_lines(distinct.select("line", "place"), allowed_edits if edits is None else lambda _: F.lit(edits))
-    both = pairs.union(pairs.select("b", "a"))
-    earlier = both.groupBy(F.col("a").alias("place")).agg(F.min("b").alias("near"))
+    long_lines = distinct.where(F.char_length("line") >= SHORTEST).select("line", "place")
+    near = near_earlier(long_lines, allowed_edits if edits is None else lambda _: F.lit(edits)).withColumn("near", F.lit(True))
     hashes = F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")
-    first = F.least("place", "near").alias("first")  # ignores a null
-    repeated = distinct.join(earlier, "place", "left").where("n > 1 or near < place").select(*hashes, first)
-    found = occurrences.select("doc_id", "line_no", "place", *hashes).join(repeated, ["h1", "h2"]).where("place > first")
+    repeated = distinct.join(near, "place", "left").where("n > 1 or near").select(*hashes, F.col("place").alias("first"), "near")
+    found = occurrences.select("doc_id", "line_no", "place", *hashes).join(repeated, ["h1", "h2"]).where("near or place > first")
     return found.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
 

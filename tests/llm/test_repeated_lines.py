@@ -18,9 +18,10 @@ def brute_force(rows, edits):
     seen, out = [], {}
     for doc_id, text in sorted(r for r in rows if r[0] is not None and r[1]):
         for n, line in enumerate(text.split("\n")):
-            if len(line) >= rl.SHORTEST:
-                if any(distance(line, s) <= edits for s in seen):
-                    out.setdefault(doc_id, []).append(n)
+            long = len(line) >= rl.SHORTEST
+            if line in seen or long and any(len(s) >= rl.SHORTEST and distance(line, s) <= edits for s in seen):
+                out.setdefault(doc_id, []).append(n)
+            if line.strip():
                 seen.append(line)
     return out
 
@@ -35,7 +36,7 @@ def edited(line, times, rng):
 def corpus(seed=4):
     rng = random.Random(seed)
     base = ["".join(rng.choice("ab cdé") for _ in range(rng.choice([20, 21, 40]))) for _ in range(25)]
-    line = lambda: edited(rng.choice(base), rng.randint(0, 4), rng) if rng.random() < 0.8 else rng.choice(["", "short"])
+    line = lambda: edited(rng.choice(base), rng.randint(0, 4), rng) if rng.random() < 0.8 else rng.choice(["", " ", "short", f"short {rng.randint(0, 9)}"])
     return [(i, "\n".join(line() for _ in range(rng.randint(0, 6)))) for i in range(60)]
 
 
@@ -62,6 +63,17 @@ def test_longer_lines_may_differ_in_more(spark):
     assert got == expected and 20 < len(got) < len(lines) - 22
 
 
+def test_many_lines_that_are_alike(spark):
+    rng = random.Random(9)
+    base = "the same notice stands below every page, with another number: "
+    lines = [f"{base}{rng.randrange(10**4):04}" for _ in range(150)] + [f"{base[:40]}{rng.randrange(10**12):012} {n}" for n in range(60)]
+    rng.shuffle(lines)
+    rows = list(enumerate(lines))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for edits in (2, 3):
+        assert {r.doc_id: r.removed for r in rl.repeated_lines(documents, edits).collect()} == brute_force(rows, edits)
+
+
 def test_odd_rows(spark):
     line = "a line that is long enough to count"
     rows = [(None, line, 1), (5, None, 2), (7, f"{line}\n\n{line}!", 3), (7, f"{line}\n\n{line}!", 3), (-2, f"{line}?\nend", 4)]
