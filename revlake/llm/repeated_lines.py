@@ -12,7 +12,8 @@ at most.  Lines of similar length are cut at the same places, indexed by their
 segments, and looked up by the substrings that can match.  Each line is first
 compared, with Spark's banded edit distance, with the earliest line that it
 meets under a key: of many lines that are all alike, that decides nearly every
-one.  Only lines that are still there meet the others.
+one.  Those that are left are compared with the next ones, a few times over,
+and only what is left then meets all others.
 
 The order of lines is that of doc_id, then of the text; an occurrence goes if
 the same line or one within the distance occurs before it.  Blank lines stay.
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from .tables import stored
 
 SHORTEST = 20
-LINES_IN_TEXT = 10_000_000_000  # places that a doc_id takes up in the order of lines
+ROUNDS = 6
 
 
 def allowed_edits(length: Column) -> Column:
@@ -81,35 +82,40 @@ def lookup_keys(lines: DataFrame, edits: Callable[[Column], Column]) -> DataFram
 def lines_of(documents: DataFrame) -> DataFrame:
     """The lines that count: doc_id, line_no from 0, line, and place in the order of all lines."""
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    longest = texts.agg(F.max(F.char_length("text")).alias("length"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
+    places = (longest.length or 0) + 1  # that a doc_id takes up
+    fits = max(abs(longest.low or 0), abs(longest.high or 0)) * places + places < 1 << 63
+    first = F.col("doc_id") * F.lit(places).cast("long") if fits else F.col("doc_id").cast("decimal(27,0)") * F.lit(places).cast("decimal(11,0)")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    place = F.col("doc_id").cast("decimal(27,0)") * F.lit(LINES_IN_TEXT).cast("decimal(11,0)") + F.col("line_no")
-    return lines.where(F.col("line").rlike(r"\S")).withColumn("place", place.cast("decimal(38,0)"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("place", (first + F.col("line_no")).cast("long" if fits else "decimal(38,0)"))
 
 
 def near_earlier(lines: DataFrame, edits: Callable[[Column], Column] = allowed_edits) -> DataFrame:
     """Places of distinct ``lines`` (line, place) that have an earlier line within the edits for the shorter of both."""
     keyed = segment_keys(lines, edits).withColumn("longer", F.lit(False)).union(lookup_keys(lines, edits).withColumn("longer", F.lit(True)))
     under = Window.partitionBy("key")
-    sides = (F.min(F.when(F.col("longer") == side, F.col("place"))).over(under) for side in (False, True))
-    first = keyed.select("*", *(place.alias(name) for place, name in zip(sides, ("shorter_first", "longer_first"))))
-    first = first.withColumn("first", F.when(F.col("longer"), F.col("shorter_first")).otherwise(F.col("longer_first")))
-    # lines that are the only ones under a key, most of them, end here
-    met = first.where("shorter_first < longer_first or longer_first < shorter_first or (shorter_first = longer_first and first < place)")
-    met = stored(met.select("key", "longer", "place", "first"), "met_lines")
-
-    def close(pairs: DataFrame) -> DataFrame:
-        """The later places of those ``pairs`` (place, earlier) that are within the edits."""
-        pairs = stored(pairs.distinct(), "line_pairs")
-        ours, theirs = lines.select("place", "line"), lines.select(F.col("place").alias("earlier"), F.col("line").alias("other"))
+    ends = F.min("place").over(under).alias("first"), F.max("place").over(under).alias("last")
+    sides = F.min("longer").over(under).alias("shorter_side"), F.max("longer").over(under).alias("longer_side")
+    # lines that are alone under a key, most of them, end here
+    met = keyed.select("*", *ends, *sides).where("first < last and longer_side and not shorter_side").select("key", "longer", "place").distinct()
+    order = Window.partitionBy("key", "longer").orderBy("place")
+    met = stored(met.withColumn("nth", F.row_number().over(order)), "met_lines")
+    texts = stored(lines.join(stored(met.select("place").distinct(), "met_places"), "place", "left_semi"), "met_texts")
+    others = met.select("key", F.col("place").alias("earlier"), (~F.col("longer")).alias("longer"), "nth")
+
+    decided = texts.select("place").limit(0)
+    for nth in range(1, ROUNDS + 2):
+        left = met.select("key", "longer", "place").join(decided, "place", "left_anti")
+        now = others.where(F.col("nth") == nth if nth <= ROUNDS else F.col("nth") >= nth).drop("nth")
+        pairs = stored(left.join(now, ["key", "longer"]).where("earlier < place").select("place", "earlier").distinct(), "line_pairs")
+        if pairs.isEmpty():
+            break
+        ours = pairs.join(texts, "place")
+        both = ours.join(texts.select(F.col("place").alias("earlier"), F.col("line").alias("other")), "earlier")
         allowed = edits(F.least(F.char_length("line"), F.char_length("other")))
         near = F.call_function("levenshtein", F.col("line"), F.col("other"), allowed) >= 0
-        return pairs.join(ours, "place").join(theirs, "earlier").where(near).select("place").distinct()
-
-    decided = stored(close(met.where("first < place").select("place", F.col("first").alias("earlier"))), "near_lines")
-    left = met.where("first < place").join(decided, "place", "left_anti")
-    others = met.select("key", F.col("place").alias("earlier"), (~F.col("longer")).alias("longer"))
-    rest = left.join(others, ["key", "longer"]).where("earlier < place and earlier <> first").select("place", "earlier")
-    return decided.union(close(rest))
+        decided = stored(decided.union(both.where(near).select("place").distinct()), "near_lines")
+    return decided
 
 
 def repeated_lines(documents: DataFrame, edits: int | None = None) -> DataFrame:
@@ -122,7 +128,7 @@ def repeated_lines(documents: DataFrame, edits: int | None = None) -> DataFrame:
     long_lines = distinct.where(F.char_length("line") >= SHORTEST).select("line", "place")
     near = near_earlier(long_lines, allowed_edits if edits is None else lambda _: F.lit(edits)).withColumn("near", F.lit(True))
     hashes = F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")
-    repeated = distinct.join(near, "place", "left").where("n > 1 or near").select(*hashes, F.col("place").alias("first"), "near")
+    repeated = distinct.select(*hashes, "place", "n").join(near, "place", "left").where("n > 1 or near").select("h1", "h2", F.col("place").alias("first"), "near")
     found = occurrences.select("doc_id", "line_no", "place", *hashes).join(repeated, ["h1", "h2"]).where("near or place > first")
     return found.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
