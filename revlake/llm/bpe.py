@@ -339,10 +339,14 @@ def stretch_counts(texts: DataFrame, column: str = "text") -> DataFrame:
 def build_lexicon(texts: DataFrame, definition: str, column: str = "text", size: int = LEXICON_WORDS) -> str:
     """Compile the words of the ``size`` most frequent stretches and hand the file to every executor; returns its name.
 
-    At most ``size`` stretches of 64 characters come to the driver.
+    Every task sends its most frequent ones to the driver.  Stretches that make up
+    less than one part in ``400 * size`` of the text stay behind, so all tasks
+    together can't send more than that many, and in practice send few more than ``size``.
     """
     bpe = _bpe(definition)
-    top = stretch_counts(texts, column).orderBy(F.desc("n"), "stretch").limit(size).collect()
+    total = texts.agg(F.sum(F.octet_length(F.col(column).cast("string")))).first()[0] or 0
+    frequent = stretch_counts(texts, column).where(F.col("n") >= total // (400 * size))
+    top = frequent.orderBy(F.desc("n"), "stretch").limit(size).collect()
     words = list({word.encode() for row in top for word in words_of(row.stretch)})
     content = compile_lexicon(dict(zip(words, bpe.merge_all(words))))
     name = f"lexicon-{uuid.uuid4().hex}.fst"  # a name can be handed out once only
