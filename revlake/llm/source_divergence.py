@@ -79,27 +79,33 @@ class Skyband:
     """Which rows of one source fewer than ``k`` earlier ones dominate, as they come in order of their terms.
 
     Rows that are dominated by ``k`` others are dominated by ``k`` that stay, so only those are remembered,
-    as distinct pairs of counts.
+    as distinct pairs of counts with how often each came.  A pair is one complex number, which sorts fast and
+    is exact up to 2^53.
     """
 
     def __init__(self, k: int):
         self.k = k
-        self.pairs = np.zeros((0, 2), np.int64)
-        self.times = np.zeros(0, np.int64)
+        self.pairs = np.zeros(0, complex)
+        self.times = np.zeros(0)
 
     def stays(self, n: np.ndarray, total: np.ndarray) -> np.ndarray:
-        new = np.stack((-n, total), axis=1)  # lower is better in both
-        distinct, which = np.unique(new, axis=0, return_inverse=True)
-        earlier = ((self.pairs <= distinct[:, None]).all(axis=2) @ self.times)[which.ravel()]
+        new = n + 1j * total
+        distinct, which = np.unique(new, return_inverse=True)
+        earlier = (self._dominated(distinct, self.pairs) @ self.times)[which]
         open_rows = np.flatnonzero(earlier < self.k)
         among = new[open_rows]
-        within = np.tril((among <= among[:, None]).all(axis=2), -1).sum(axis=1)
+        within = np.tril(self._dominated(among, among), -1).sum(axis=1)
         kept = open_rows[earlier[open_rows] + within < self.k]
-        times = np.r_[self.times, np.ones(len(kept), np.int64)]
-        self.pairs, which = np.unique(np.r_[self.pairs, new[kept]], axis=0, return_inverse=True)
-        self.times = np.bincount(which.ravel(), times, len(self.pairs)).astype(np.int64)
+        times = np.r_[self.times, np.ones(len(kept))]
+        self.pairs, which = np.unique(np.r_[self.pairs, new[kept]], return_inverse=True)
+        self.times = np.bincount(which, times, len(self.pairs))
         return kept
 
+    @staticmethod
+    def _dominated(pairs: np.ndarray, by: np.ndarray) -> np.ndarray:
+        """For each of ``pairs`` (down) and ``by`` (across), whether the second has no lower n and no higher total."""
+        return ((by.real >= pairs.real[:, None]) & (by.imag <= pairs.imag[:, None])).astype(float)
+
 
 def skyband(terms: DataFrame, k: int) -> DataFrame:
     """Rows of ``terms`` (lang, source, term, n, lang_n) that fewer than ``k`` others of their source and partition dominate.
