@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from revlake.llm import bpe, decontamination, near_duplicates, repeated_lines, toxicity
 from revlake.llm.jobs import TOKENIZER, TOXIC_FROM, toxicity_model
@@ -22,9 +22,14 @@ from revlake.session import prepare
 from revlake.tables import read_table
 
 
+def columns_of(docs: DataFrame) -> list[Column]:
+    """The table's own columns, whatever characters their names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is not in ``rejected``, with their own columns only."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(columns_of(docs))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +42,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that repeat an earlier line."""
     prepare(spark)
-    removed = repeated_lines.repeated_lines(docs).select(F.col("doc_id").alias("_of"), F.col("removed").alias("_removed"))
-    text = F.coalesce(repeated_lines.without_lines(F.col("text"), F.col("_removed")), "text")
-    joined = docs.join(removed, F.col("doc_id") == F.col("_of"), "left")
-    return joined.withColumn("text", text).select(docs.columns)
+    longer = "_" * max(map(len, docs.columns))  # makes a name that no column has
+    of, lines = f"of{longer}", f"removed{longer}"
+    removed = repeated_lines.repeated_lines(docs).select(F.col("doc_id").alias(of), F.col("removed").alias(lines))
+    text = F.coalesce(repeated_lines.without_lines(F.col("text"), F.col(lines)), "text")
+    joined = docs.join(removed, F.col("doc_id") == F.col(of), "left")
+    return joined.withColumn("text", text).select(columns_of(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
