@@ -46,3 +46,14 @@ def test_empty_tables(spark, tmp_path):
     for name, schema in [("documents", "doc_id long, text string"), ("labels", "doc_id long, toxic int"), ("benchmark", "item_id long, text string")]:
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_stages_keep_columns_with_clashing_and_dotted_names(spark):
+    line = "a line that is long enough to count"
+    rows = [(1, line, 5, "x", "a"), (2, f"{line}\nits own end", 6, "y", "b"), (3, None, 7, None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _removed int, `a.b` string, _of string")
+    cut = corpus_pipeline.cut_repeated_lines(spark, docs, "")
+    assert cut.columns == docs.columns
+    assert sorted(map(tuple, cut.collect())) == [rows[0], (2, "its own end", 6, "y", "b"), rows[2]]
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns and kept.count() == 3
