@@ -14,6 +14,7 @@ import json
 from collections.abc import Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, functions as F, types as T
 
 from revlake.schemas import REVIEW_PAYLOAD
@@ -99,3 +100,32 @@ def gateway_texts(value: Column, keys: list[str]) -> Column:
         return pd.Series([[_valid_text(t) if isinstance(t := o.get(k), str) else None for k in keys] for o in objects], dtype=object)
 
     return texts(value.cast("binary"))
+
+
+FIELD_TYPES = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("type", T.StringType())]))
+_JSON_TYPES = {dict: "object", str: "string", bool: "boolean", int: "number", float: "number"}
+_FIELDS = pa.list_(pa.struct([("path", pa.string()), ("type", pa.string())]))
+
+
+def _fields_of(obj: dict) -> list[dict[str, str]]:
+    found, todo = set(), [(_valid_text(k), v) for k, v in obj.items()]
+    while todo:
+        path, value = todo.pop()
+        if isinstance(value, list):
+            todo.extend((path, v) for v in value)
+        elif value is not None:
+            found.add((path, _JSON_TYPES[type(value)]))
+            if isinstance(value, dict):
+                todo.extend((f"{path}.{_valid_text(k)}", v) for k, v in value.items())
+    return [{"path": path, "type": kind} for path, kind in sorted(found)]
+
+
+@F.arrow_udf(FIELD_TYPES)
+def field_types(values: pa.Array) -> pa.Array:
+    """The fields of a body that is a JSON object, each with its JSON types; null for any other body.
+
+    A path is made of the keys that lead to a value, joined by dots.  Elements
+    of an array count under the array's own path.  Nulls have no type.
+    """
+    read = (_load(v.as_py()) for v in values)
+    return pa.array([_fields_of(obj) if isinstance(obj, dict) else None for obj in read], _FIELDS)

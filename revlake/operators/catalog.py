@@ -230,18 +230,25 @@ def truncate_pagination(pages: DataFrame, key: str) -> DataFrame:
     return good.join(kept, [key, "page"], "left_semi").distinct()  # rows sharing (key, page) are copies
 
 
-def explode_listings(pages: DataFrame) -> DataFrame:
-    """One row per data element whose url_path is a JSON string, with its 0-based position."""
+def explode_listings(pages: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
+    """One row per data element whose url_path is a JSON string, with its 0-based position.
+
+    The strings under the keys ``texts`` are added, null where there is none.
+    """
     elems = pages.select(
         "category", "page", F.posexplode(_data_array("body")).alias("position", "elem")
     )
-    path = F.try_variant_get(F.try_parse_json("elem"), "$.url_path", "variant")
-    is_string = F.coalesce(F.schema_of_variant(path) == "STRING", F.lit(False))
-    return elems.where(is_string).select(
+
+    def is_string(key: str) -> F.Column:
+        value = F.try_variant_get(F.try_parse_json("elem"), f"$.{key}", "variant")
+        return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+    return elems.where(is_string("url_path")).select(
         "category",
         "page",
         F.col("position").cast("int").alias("position"),
         F.get_json_object("elem", "$.url_path").alias("url_path"),
+        *(F.when(is_string(key), F.get_json_object("elem", f"$.{key}")).alias(key) for key in texts),
     )
 
 

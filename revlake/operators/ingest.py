@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from revlake.functions.payload import decode_utf8, gateway_parse, parse_review
+from revlake.functions.payload import decode_utf8, field_types, gateway_parse, parse_review
 from revlake.functions.text import tokenize
 from revlake.functions.time import arrival_day, parse_review_time
 
@@ -100,6 +100,38 @@ def clean_reviews(parsed: DataFrame) -> DataFrame:
     return drop_incomplete(filter_nonempty(parsed), cols)
 
 
+def dropped_messages(messages: DataFrame, source_tz: str = "UTC") -> DataFrame:
+    """The messages that ``clean_reviews`` leaves out, unchanged, with their arrival day.
+
+    ``faults`` names what the parsed message lacks: content (null or empty),
+    rating or review_created_date.
+    """
+    kept_bytes = messages.select("partition", "offset", "timestamp", "value", F.col("value").alias("body"))
+    parsed = parse_messages(kept_bytes, source_tz)
+    lacks = {
+        "content": F.coalesce(F.col("content") == "", F.lit(True)),
+        "rating": F.col("rating").isNull(),
+        "review_created_date": F.col("review_created_date").isNull(),
+    }
+    faults = F.array_compact(F.array(*(F.when(missing, name) for name, missing in lacks.items())))
+    found = parsed.select("partition", "offset", "time", F.col("body").alias("value"), faults.alias("faults"))
+    return found.where(F.size("faults") > 0)
+
+
+def field_catalogue(messages: DataFrame) -> DataFrame:
+    """Every field of the JSON objects among ``messages`` with its types, how many have it, and when.
+
+    ``conflict`` marks fields of more than one type, which a typed index would
+    refuse.  A place of the topic counts once, however often it was replayed.
+    """
+    read = messages.select("partition", "offset", "timestamp", field_types("value").alias("fields"))
+    once = read.where("fields is not null").dropDuplicates(["partition", "offset"])
+    fields = once.select("timestamp", F.inline("fields")).groupBy("path", "type").agg(
+        F.count(F.lit(1)).alias("documents"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+    return fields.withColumn("conflict", F.count("type").over(Window.partitionBy("path")) > 1)
+
+
 def pack_lake_value(df: DataFrame) -> DataFrame:
     """Add ``value`` = struct(rating, content, time) and order columns as the lake."""
     return df.select(

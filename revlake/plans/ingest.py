@@ -9,6 +9,7 @@ from revlake.operators.ingest import (
     LEGACY_FIELDS,
     admit_payloads,
     clean_reviews,
+    field_catalogue,
     filter_min_tokens,
     lake_rows,
     parse_messages,
@@ -23,9 +24,12 @@ from revlake.schemas import LAKE, PARSED_COLUMNS
 from revlake.session import job, pin_utc, spread, work_dir
 from revlake.sinks.index import read_committed, read_index
 from revlake.sinks.streams import publish_batch
+from revlake.sources.lake import read_lake_stream
 from revlake.sources.topic import read_review_stream
 from revlake.streaming.counts import rating_token_counts, run_rating_token_counts
 from revlake.streaming.current_reviews import read_current_reviews, run_current_reviews
+from revlake.streaming.quarantine import read_quarantine, run_quarantine
+from revlake.streaming.rating_history import read_rating_history, run_rating_history
 from revlake.streaming.relays import read_processed_stream, run_processed_relay, run_raw_relay
 from revlake.streaming.review_stream import ReviewStreamPaths, await_all, run_review_stream
 from revlake.tables import table_glob, table_path
@@ -142,6 +146,28 @@ def current_reviews(spark: SparkSession, root: str) -> DataFrame:
     return read_current_reviews(spark, f"{base}/table")
 
 
+@job
+def dropped_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Every message that the review stream drops, with its bytes and what it lacks, set aside by a stream."""
+    base = work_dir(spark, "dropped_reviews")
+    await_all([run_quarantine(_topic_stream(spark, root), f"{base}/table", f"{base}/checkpoint", DRAIN)])
+    return read_quarantine(spark, f"{base}/table")
+
+
+@job
+def rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews, bad reviews and mean rating per day of writing, from the lake and the topic as one stream."""
+    base, lake = work_dir(spark, "rating_history"), read_lake_stream(spark, table_glob(root, "review_lake"))
+    await_all([run_rating_history(lake, _topic_stream(spark, root), f"{base}/table", f"{base}/checkpoint", DRAIN)])
+    return read_rating_history(spark, f"{base}/table")
+
+
+@job
+def index_field_types(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the raw documents with its JSON types, for the mapping of the raw index."""
+    return field_catalogue(_messages(spark, root))
+
+
 QUERIES = ("giao hàng chậm", "Tai Nghe hỏng", "đóng gói cẩn thận")
 
 

@@ -15,6 +15,7 @@ from revlake.operators.pairs import (
     step_counts,
 )
 from revlake.session import job, work_dir
+from revlake.sinks.files import write_trainer_batches
 from revlake.sources.topic import read_review_stream
 from revlake.streaming.count_windows import run_count_windows
 from revlake.streaming.review_stream import await_all
@@ -93,10 +94,7 @@ def encoder_pair_batches(spark: SparkSession, root: str, out: str | None = None)
     """
     batches, pairs = _batched_pairs(spark, root)
     grouped = no_duplicate_groups(pairs)
-    trainer_rows = pairs.join(grouped, ["partition", "offset", "batch_id"])
-    trainer_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("partition", "batch_id").parquet(
-        out or work_dir(spark, "trainer_batches")
-    )
+    write_trainer_batches(pairs, grouped, out or work_dir(spark, "trainer_batches"))
     messages = batches.groupBy("partition", "batch_id").agg(F.count(F.lit(1)).alias("messages"))
     n_pairs = pairs.groupBy("partition", "batch_id").agg(F.count(F.lit(1)).alias("pairs"))
     n_groups = grouped.groupBy("partition", "batch_id").agg(F.countDistinct("group_id").alias("groups"))

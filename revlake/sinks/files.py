@@ -1,12 +1,12 @@
-"""Batch writers for crawl outputs: product lists and review dumps."""
+"""Batch writers for product lists, review dumps and training pairs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
 
-def _dynamic_overwrite(df: DataFrame):
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("category")
+def _dynamic_overwrite(df: DataFrame, *keys: str):
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys or ["category"])
 
 
 def write_product_lists(df: DataFrame, root: str) -> None:
@@ -27,3 +27,9 @@ def write_review_dumps(df: DataFrame, root: str) -> None:
     A rerun replaces only the categories it writes.
     """
     _dynamic_overwrite(df.select("category", F.col("review").alias("value"))).text(root)
+
+
+def write_trainer_batches(pairs: DataFrame, groups: DataFrame, root: str) -> None:
+    """Text pairs with the group they are trained in, one folder per topic partition and batch."""
+    rows = pairs.join(groups, ["partition", "offset", "batch_id"])
+    _dynamic_overwrite(rows, "partition", "batch_id").parquet(root)

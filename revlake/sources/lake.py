@@ -14,6 +14,11 @@ def read_lake(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LAKE).parquet(root).select(*LAKE_COLUMNS)
 
 
+def read_lake_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The lake as a stream: what it holds now, then what is added."""
+    return spark.readStream.schema(LAKE).parquet(root).select(*LAKE_COLUMNS)
+
+
 def with_row_keys(rows: DataFrame) -> DataFrame:
     """Add ``row_key``, a hash of the row's columns and, for equal rows, the number of the copy.
 

@@ -5,11 +5,8 @@ whole batch that is replayed.  The version with the latest arrival counts, and
 on ties the one at the higher partition, then offset, in whatever order they
 come in.
 
-The stream remembers which places of the topic it has counted.  Each
-micro-batch adds its changes, one row per review, in a folder of its own; a
-batch that is run again writes the same folder again.  From time to time the
-changes are merged into a new version of the table.  Readers merge the newest
-version with the changes since, which gives the same rows at any moment.
+The stream remembers which places of the topic it has counted, and each
+micro-batch adds its changes to the table, one row per review.
 """
 
 from __future__ import annotations
@@ -18,11 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revlake.operators.ingest import clean_reviews, parse_messages
-from revlake.session import path_exists
-from revlake.sinks.versions import newest_version, write_version
-
-#: Micro-batches after which their changes are merged into the table.
-MERGE_EVERY = 20
+from revlake.sinks.changes import MERGE_EVERY, ChangeTable
 
 # What decides between versions comes first.
 VERSION = ["timestamp", "partition", "offset", "product_id", "content", "rating", "review_created_date"]
@@ -30,7 +23,7 @@ CHANGES = """
     review_id bigint,
     newest struct<timestamp: timestamp, partition: int, offset: bigint, product_id: bigint,
                   content: string, rating: int, review_created_date: timestamp>,
-    versions bigint, batch_id bigint
+    versions bigint
 """
 
 
@@ -50,27 +43,9 @@ def merged(rows: DataFrame) -> DataFrame:
     return rows.groupBy("review_id").agg(F.max("newest").alias("newest"), F.sum("versions").alias("versions"))
 
 
-def _table(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The table as it is after all micro-batches, or after those numbered under ``before``."""
-    version = newest_version(spark, f"{root}/merged", before)
-    parts = [spark.read.parquet(version[1])] if version else []
-    if path_exists(spark, f"{root}/changes"):
-        since = spark.read.schema(CHANGES).parquet(f"{root}/changes")
-        if version:
-            since = since.where(F.col("batch_id") > version[0])
-        if before is not None:
-            since = since.where(F.col("batch_id") < before)
-        parts.append(since.drop("batch_id"))
-    if not parts:
-        return None
-    return merged(parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0])
-
-
 def read_current_reviews(spark: SparkSession, root: str) -> DataFrame:
     """One row per review: its newest version and the number of its versions."""
-    table = _table(spark, root)
-    if table is None:
-        raise ValueError(f"no reviews at {root}")
+    table = ChangeTable(root, CHANGES, merged).read(spark)
     fields = ("product_id", "content", "rating", "review_created_date", "timestamp")
     return table.select("review_id", *(F.col("newest")[f].alias(f) for f in fields), "versions")
 
@@ -85,14 +60,10 @@ def run_current_reviews(
     """
     fresh = identified_reviews(messages, source_tz).dropDuplicates(["partition", "offset"])
 
+    table = ChangeTable(root, CHANGES, merged, merge_every)
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        rows = changes(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("batch_id").parquet(f"{root}/changes")
-        if (batch_id + 1) % merge_every == 0:
-            table = _table(batch.sparkSession, root, batch_id + 1)
-            if table is not None:
-                write_version(table, f"{root}/merged", batch_id)
+        table.add(changes(batch), batch_id)
 
     stream = fresh.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(update)
     return (stream.trigger(**trigger) if trigger else stream).start()
