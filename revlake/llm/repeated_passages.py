@@ -11,9 +11,9 @@ other mostly share one.  Such a stretch of windows
 * and is in doubt otherwise, as happens where a copy begins, ends or was edited.
 
 Stretches in doubt meet by anchor, and the suffixes that start their windows are
-merge-sorted.  Two suffixes are compared by their longest common extension,
-found by binary search over prefix polynomial hashes.  Neighbours that agree in
-400 bytes are checked byte by byte.  Where very many stretches share an anchor,
+merge-sorted, many at once.  Two suffixes are compared by their longest common
+extension, found by binary search over prefix polynomial hashes.  Neighbours
+that agree in 400 bytes are checked byte by byte.  Where very many stretches share an anchor,
 they are sorted in parts and the parts' distinct windows merged by fingerprint.
 
 Texts are read as UTF-8 bytes; a null text is empty.  Rows without a doc_id and
@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +37,11 @@ REACH = 128  # a power of two: how far from a window's start its anchor may begi
 ANCHOR = 16
 BLOCK_BYTES = 500_000  # texts hashed at once
 PART = 500  # stretches sorted together
+WINDOWS_AT_ONCE = 10_000  # compared byte by byte
 
 U = np.uint64
 BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = U(26)
-PRIME = (1 << 61) - 1
 
 STRETCH = pa.schema({"doc": pa.int64(), "text_hash": pa.int64(), "start": pa.int32(), "n": pa.int32(), "core": pa.int64(), "whole": pa.int64()})
 SPAN = pa.schema({"doc": pa.int64(), "text_hash": pa.int64(), "start": pa.int32(), "end": pa.int32(), "unsure": pa.binary()})
@@ -83,78 +82,129 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def found(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        text, start, n, core, whole = stretches([r[2] for r in rows])
-        doc, text_hash = (np.array([r[k] for r in rows], np.int64)[text] for k in (0, 1))
-        columns = (doc, text_hash, start.astype(np.int32), n.astype(np.int32), core, whole)
+    """The stretches of all texts.  A long text is read in pieces; a stretch cut in two by that is in doubt, if it isn't single."""
+
+    def found(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        text, start, n, core, whole = stretches([r[3] for r in rows])
+        doc, text_hash, before = (np.array([r[k] for r in rows], np.int64)[text] for k in (0, 1, 2))
+        columns = (doc, text_hash, (start + before).astype(np.int32), n.astype(np.int32), core, whole)
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=STRETCH)
 
     rows, size = [], 0
     for batch in batches:
         for doc, text_hash, text in zip(*(c.to_pylist() for c in batch.columns)):
-            if len(text) >= LENGTH:
-                rows.append((doc, text_hash, text))
-                size += len(text)
-            if size > BLOCK_BYTES:
-                yield found(rows)
-                rows, size = [], 0
+            for at in range(0, len(text) - LENGTH + 1, BLOCK_BYTES):
+                rows.append((doc, text_hash, at, text[at : at + BLOCK_BYTES + LENGTH - 1]))
+                size += len(rows[-1][3])
+                if size > BLOCK_BYTES:
+                    yield found(rows)
+                    rows, size = [], 0
     if rows:
         yield found(rows)
 
 
-def repeated_windows(segments: list[tuple[bytes, int]]) -> list[list[tuple[int, int]]]:
-    """Classes of equal windows among segments (bytes, number of windows), each window as (segment, start)."""
-    text = b"".join(s for s, _ in segments)
-    offsets = list(accumulate((len(s) for s, _ in segments), initial=0))
-    sums = list(accumulate(text, lambda h, byte: (h * BASE + byte + 1) % PRIME, initial=0))
-    powers = _short_powers()
-
-    def compare(a: int, b: int) -> int:
-        x, y = text[a : a + 8], text[b : b + 8]
-        if x != y:
-            return -1 if x < y else 1
-        low, high = 8, LENGTH
-        while low < high:  # the longest common extension lies between them
-            middle = (low + high + 1) // 2
-            same = (sums[a + middle] - sums[a] * powers[middle] - sums[b + middle] + sums[b] * powers[middle]) % PRIME == 0
-            low, high = (middle, high) if same else (low, middle - 1)
-        return 0 if low == LENGTH else text[a + low] - text[b + low]
-
-    starts = [(offsets[k] + i, k) for k, (_, n) in enumerate(segments) for i in range(n)]
-    key = functools.cmp_to_key(compare)
-    classes: list[list[tuple[int, int]]] = []
-    last = None
-    for at, k in sorted(starts, key=lambda s: key(s[0])):
-        if last is None or text[at : at + LENGTH] != text[last : last + LENGTH]:
-            classes.append([])
-        classes[-1].append((k, at - offsets[k]))
-        last = at
-    return classes
+class Suffixes:
+    """The suffixes of a text by their first 400 bytes, many pairs compared at once."""
 
+    def __init__(self, text: bytes) -> None:
+        self.data = np.frombuffer(text, np.uint8)
+        powers, self.inverses = _powers(1 << max(len(text), BLOCK_BYTES).bit_length())
+        self.sums = np.concatenate(([U(0)], np.cumsum((self.data.astype(U) + U(1)) * powers[: len(text)], dtype=U)))
 
-@functools.lru_cache(maxsize=1)
-def _short_powers() -> list[int]:
-    return list(accumulate(range(LENGTH), lambda p, _: p * BASE % PRIME, initial=1))
+    def compare(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Negative where the suffix at ``a`` comes before that at ``b``, 0 where they agree in 400 bytes."""
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), LENGTH)
+        sums_a, sums_b, inverses_a, inverses_b = self.sums[a], self.sums[b], self.inverses[a], self.inverses[b]
+        for _ in range(LENGTH.bit_length()):  # the longest common extension lies between low and high
+            middle = (low + high + 1) // 2
+            same = (self.sums[a + middle] - sums_a) * inverses_a == (self.sums[b + middle] - sums_b) * inverses_b
+            low, high = np.where(same, middle, low), np.where(same, high, np.maximum(middle - 1, low))
+        at = np.minimum(low, LENGTH - 1)
+        return np.where(low < LENGTH, self.data[a + at].astype(np.int64) - self.data[b + at], 0)
+
+    def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the suffixes agree in 400 bytes, byte by byte."""
+        windows = np.lib.stride_tricks.sliding_window_view(self.data, LENGTH)
+        steps = range(0, len(a), WINDOWS_AT_ONCE)
+        return np.concatenate([np.zeros(0, bool), *((windows[a[i : i + WINDOWS_AT_ONCE]] == windows[b[i : i + WINDOWS_AT_ONCE]]).all(axis=1) for i in steps)])
+
+    def merge(self, at: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Merge-sort the suffixes ``at`` within their classes, given by each one's ``first`` and ``end``; returns the order.
+
+        In each turn, every suffix looks up its place among those of the run
+        that its own is merged with.
+        """
+        order, width = np.arange(len(at)), 1
+        while len(busy := np.flatnonzero(end - first > width)):
+            run, inside = np.divmod(busy - first[busy], width)
+            is_right = run % 2 == 1
+            stop = np.minimum(first[busy] + ((run ^ 1) + 1) * width, end[busy])
+            begin = np.minimum(first[busy] + (run ^ 1) * width, stop)
+            low, high = begin.copy(), stop
+            while len(open_ := np.flatnonzero(low < high)):
+                middle = (low[open_] + high[open_]) // 2
+                sign = self.compare(at[order[middle]], at[order[busy[open_]]])
+                before = (sign < 0) | (sign == 0) & is_right[open_]
+                low[open_] = np.where(before, middle + 1, low[open_])
+                high[open_] = np.where(before, high[open_], middle)
+            merged = order.copy()
+            merged[first[busy] + (run - is_right) * width + inside + low - begin] = order[busy]
+            order, width = merged, width * 2
+        return order
+
+
+def repeated_windows(text: bytes, at: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the windows that start ``at`` within their groups; returns the order and, in it, the number of each one's class of equal windows."""
+    suffixes = Suffixes(text)
+    head = functools.reduce(lambda h, i: h << U(8) | suffixes.data[at + i].astype(U), range(8), np.zeros(len(at), U))
+    order = np.lexsort((head, group))
+    head, group = head[order], group[order]
+    new = np.ones(len(at), bool)
+    new[1:] = (head[1:] != head[:-1]) | (group[1:] != group[:-1])
+    bounds, own = np.append(np.flatnonzero(new), len(at)), np.cumsum(new) - 1
+    order = order[suffixes.merge(at[order], bounds[own], bounds[own + 1])]
+    alike = np.flatnonzero(~new)
+    new[alike] = ~suffixes.equal(at[order[alike]], at[order[alike - 1]])
+    return order, np.cumsum(new) - 1
 
 
 def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of repeated windows; of a core sorted in several parts also each distinct window with its fingerprint."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    out: list[tuple] = []
-    for (_, _, parts), group in groupby(rows, key=lambda r: (r["core"], r["part"], r["parts"])):
-        group = list(group)
-        for same in repeated_windows([(r["segment"], r["n"]) for r in group]):
-            places = [(group[k]["doc"], group[k]["text_hash"], (start := group[k]["start"] + i), start + LENGTH) for k, i in same]
-            if len(same) > 1:
-                out += [(*p, None) for p in places]
-            if parts > 1:
-                k, i = same[0]
-                out.append((*places[0], xxhash.xxh3_128_digest(group[k]["segment"][i : i + LENGTH])))
-        if len(out) > 20_000:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), SPAN.types)], schema=SPAN)
-            out = []
-    if out:
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), SPAN.types)], schema=SPAN)
+
+    def found(rows: list[tuple]) -> pa.RecordBatch:
+        *columns, segments = zip(*rows)
+        group, parts, doc, text_hash, start, n = (np.array(c, np.int64) for c in columns)
+        text, lengths = b"".join(segments), np.array([len(s) for s in segments])
+        owner = np.repeat(np.arange(len(n)), n)
+        inside = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+        at = (np.cumsum(lengths) - lengths)[owner] + inside
+        order, kind = repeated_windows(text, at, group[owner])
+        again = np.zeros(len(at), bool)
+        again[order] = np.bincount(kind)[kind] > 1
+        windows = np.flatnonzero(again)  # those next to each other make one span
+        begins = (np.diff(windows, prepend=-2) != 1) | (np.diff(owner[windows], prepend=-1) != 0)
+        ends = (np.diff(windows, append=-2) != 1) | (np.diff(owner[windows], append=-1) != 0)
+        distinct = order[np.diff(kind, prepend=-1) != 0]
+        unsure = distinct[parts[owner[distinct]] > 1]
+        first, last = (np.concatenate((windows[edge], unsure)) for edge in (begins, ends))
+        prints = [None] * int(begins.sum()) + [xxhash.xxh3_128_digest(text[i : i + LENGTH]) for i in at[unsure].tolist()]
+        k, starts = owner[first], start[owner]
+        spans = doc[k], text_hash[k], starts[first] + inside[first], starts[last] + inside[last] + LENGTH, prints
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(spans, SPAN.types)], schema=SPAN)
+
+    rows, size, group, last = [], 0, 0, None
+    for batch in batches:
+        names = ("core", "part", "parts", "doc", "text_hash", "start", "n", "segment")
+        for core, part, *rest in zip(*(batch.column(name).to_pylist() for name in names)):
+            if (core, part) != last:
+                last, group = (core, part), group + 1
+                if size > BLOCK_BYTES:
+                    yield found(rows)
+                    rows, size = [], 0
+            rows.append((group, *rest))
+            size += len(rest[-1])
+    if rows:
+        yield found(rows)
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:

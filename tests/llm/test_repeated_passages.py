@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from revlake.llm import repeated_passages as rp
 
 
@@ -55,6 +57,23 @@ def test_parts_of_a_common_anchor_merge(spark, monkeypatch):
     assert run(spark, texts) == brute_force(texts)
 
 
+def test_long_texts_are_read_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(rp, "BLOCK_BYTES", 700)
+    texts = ["".join(t or "" for t in corpus(5)), *corpus(6)]
+    assert run(spark, texts) == brute_force(texts)
+
+
+def test_windows_are_sorted_within_their_groups():
+    rng = random.Random(3)
+    text = bytes(rng.choice(b"ab") for _ in range(30)) * 60 + bytes(rng.choice(b"ab") for _ in range(900)) + b"a" * 900
+    at = np.array([rng.randrange(len(text) - rp.LENGTH) for _ in range(3000)])
+    group = np.array([rng.randrange(3) for _ in at])
+    order, kind = rp.repeated_windows(text, at, group)
+    windows = [(group[i], text[at[i] : at[i] + rp.LENGTH]) for i in order]
+    assert windows == sorted(windows)
+    assert [k > 0 and windows[k] == windows[k - 1] for k in range(len(at))] == [k > 0 and kind[k] == kind[k - 1] for k in range(len(at))]
+
+
 def test_odd_rows(spark):
     long = "".join(random.Random(1).choices("abc", k=500))
     documents = spark.createDataFrame([(None, long), (None, None), (4, long[:450]), (4, "other")], "doc_id long, text string")
