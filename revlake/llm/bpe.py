@@ -46,24 +46,22 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-#: What the pattern always leaves whole: Latin letters, after a space or not.
-PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
-#: Stretches that split into the same words on their own as within the text.
-STRETCH = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
-#: A single space between words starts a stretch, unless white space is on both of its sides.
-WIDE_SPACE = re.compile(f"[{SPACE}] (?:[{SPACE}]|$)")
+#: What the pattern always leaves whole: Latin letters or digits, after a space or not, if more ASCII or nothing follows.
+PLAIN_WORD = r" ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]++|[0-9]++)(?=[\x00-\x7f]|\Z)"
+#: The same for ASCII signs that don't begin a contraction, and for a line break before a word.
+PLAIN_SIGNS = r" ?[!-&(-/:-@\[-`{-~][!-/:-@\[-`{-~]*+(?=[A-Za-z0-9\t-\r ]|\Z)|\n(?=[!-~])"
+#: Stretches that split into the same words on their own as within the text: such whole words, or all up to white space.
+STRETCH = re.compile(f"{PLAIN_WORD}|{PLAIN_SIGNS}| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+WHOLE_WORD = re.compile(f"{PLAIN_WORD}|{PLAIN_SIGNS}")
 
 
 def stretches(text: str) -> list[str]:
-    """Cut a text where no word can cross the cut, mostly at its single spaces."""
-    if WIDE_SPACE.search(text):
-        return STRETCH.findall(text)
-    first, *rest = text.split(" ")
-    return [first, *map(" ".__add__, rest)]
+    """Cut a text where no word can cross the cut."""
+    return STRETCH.findall(text)
 
 
 def words_of(stretch: str) -> list[str]:
-    return [stretch] if PLAIN_WORD.fullmatch(stretch) else WORD.findall(stretch)
+    return [stretch] if WHOLE_WORD.fullmatch(stretch) else WORD.findall(stretch)
 
 
 def byte_letters() -> dict[str, int]:

@@ -33,6 +33,16 @@ def test_ids_and_text_equal_the_reference_library(path):
         assert b"".join(own.tokens[i] for i in ids).decode() == text
 
 
+def test_cuts_never_cross_a_word():
+    rng = random.Random(11)
+    signs = [*map(chr, range(128)), *"''    \n\nsstdll", "é", "ж", "\u0301", "\u00aa", "\u00b2", "\u00d7", "\u0660", "\u2003", "¿"]
+    for _ in range(30_000):
+        text = "".join(rng.choices(signs, k=rng.randint(1, 12)))
+        cut = bpe.stretches(text)
+        assert "".join(cut) == text
+        assert [word for stretch in cut for word in bpe.words_of(stretch)] == bpe.WORD.findall(text), repr(text)
+
+
 def test_lexicon_returns_the_ids_of_its_words_only(path, tmp_path):
     own = bpe.ByteBpe(bpe.read_definition(path))
     words = {w.encode() for w in ["the", " the", " then", "hen", "a", " é", "walking", "talking", "king"]}
