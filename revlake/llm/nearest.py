@@ -32,7 +32,7 @@ LEAVES = 320  # visited by a query
 LEAF_ROWS = 20_000  # vectors of a leaf in one task
 LEAF_QUERIES = 20_000  # queries of a leaf in one task
 SCORES_AT_ONCE = 4_000_000
-TIE = 1e-6  # more than rounding changes a score
+TIE = 1e-12  # more than rounding changes a score, as a part of the product of both lengths
 
 
 @dataclass
@@ -112,10 +112,11 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def best_matches(queries: np.ndarray, points: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of queries and their ``n`` best points, with all ties for the last place."""
     n, step, found = min(n, len(points)), max(1, SCORES_AT_ONCE // len(points)), []
+    margins = TIE * np.linalg.norm(queries, axis=1) * np.linalg.norm(points, axis=1).max()
     for at in range(0, len(queries), step):
         rough = queries[at : at + step] @ points.T
         least = np.partition(rough, -n, axis=1)[:, -n]
-        query, point = np.nonzero(rough >= least[:, None] - TIE)
+        query, point = np.nonzero(rough >= (least - margins[at : at + step])[:, None])
         found.append((query + at, point))
     return np.concatenate([q for q, _ in found]), np.concatenate([p for _, p in found])
 

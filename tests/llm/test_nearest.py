@@ -62,3 +62,11 @@ def test_many_queries_of_a_leaf_take_bounded_memory():
     tracemalloc.stop()
     assert peak < 10_000 * 4_000 * 8 / 2
     assert set(point[query == 9_999]) == set(np.argsort(points @ queries[9_999])[-3:])
+
+
+def test_ties_among_long_vectors_survive_rounding():
+    rng = np.random.default_rng(5)
+    values = rng.normal(size=16) * 1e12
+    points = np.array([rng.permutation(values) for _ in range(50)])  # equal sums, added in different orders
+    query, point = module.best_matches(np.full((2, 16), 1e3), points, 5)
+    assert query.tolist() == [0] * 50 + [1] * 50 and point.tolist() == [*range(50)] * 2
