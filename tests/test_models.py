@@ -5,8 +5,11 @@ import datetime as dt
 import json
 import os
 import random
+import threading
+import time
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from revlake.ml.training import (
@@ -79,6 +82,29 @@ def test_logistic_grid_learns_planted_signal_and_reloads(spark, scratch):
         split.release()
 
 
+def test_fits_side_by_side_keep_their_own_spark_properties(spark, scratch, monkeypatch):
+    kept = []
+
+    def evaluate(self, rows, params=None):
+        own = str(threading.get_ident())
+        spark.sparkContext.setLocalProperty("revlake.test", own)
+        time.sleep(0.5)
+        kept.append(spark.sparkContext.getLocalProperty("revlake.test") == own)
+        return 0.5
+
+    monkeypatch.setattr(BinaryClassificationEvaluator, "evaluate", evaluate)
+    split = prepare_day(spark, _write_lake(spark, os.path.join(scratch, "lake")), DAY)
+    cross_validate(split.train, families()["logistic"])
+    split.release()
+    assert kept == [True] * 16
+
+
+def test_small_day_lies_in_few_partitions(spark, scratch):
+    split = prepare_day(spark, _write_lake(spark, os.path.join(scratch, "lake")), DAY)
+    assert split.train.rdd.getNumPartitions() == split.test.rdd.getNumPartitions() == 1
+    split.release()
+
+
 def test_train_day_reports_every_family(spark, scratch):
     lake = _write_lake(spark, os.path.join(scratch, "lake"))
     rows = train_day(spark, lake, DAY, os.path.join(scratch, "models"), show_preview=False)
