@@ -30,6 +30,10 @@ def write_review_dumps(df: DataFrame, root: str) -> None:
 
 
 def write_trainer_batches(pairs: DataFrame, groups: DataFrame, root: str) -> None:
-    """Text pairs with the group they are trained in, one folder per topic partition and batch."""
-    rows = pairs.join(groups, ["partition", "offset", "batch_id"])
+    """Text pairs with the group they are trained in, one folder per topic partition and batch.
+
+    A batch is gathered in one task first, so that its folder gets one file
+    instead of one from every task.
+    """
+    rows = pairs.join(groups, ["partition", "offset", "batch_id"]).repartition("partition", "batch_id")
     _dynamic_overwrite(rows, "partition", "batch_id").parquet(root)

@@ -16,6 +16,7 @@ from revlake.operators.catalog import (
     truncate_pagination,
 )
 from revlake.operators.pairs import count_batches, in_batch_ranking_loss, no_duplicate_groups, step_counts
+from revlake.sinks.files import write_trainer_batches
 
 
 def test_category_url_parse(spark):
@@ -141,3 +142,19 @@ def test_ranking_loss_matches_numpy(spark):
         want = np.mean(np.log(np.exp(s).sum(axis=1)) - np.diag(s))
         assert math.isclose(got[(1, g)], want, rel_tol=1e-9)
     assert got[(2, 0)] is None
+
+
+def test_each_trainer_batch_is_one_file(spark, scratch):
+    pairs = spark.range(0, 600, 1, 6).selectExpr("0 partition", "id offset", "id div 100 batch_id", "concat('a', id) anchor", "concat('p', id) positive")
+    groups = pairs.selectExpr("partition", "offset", "batch_id", "offset div 8 group_id")
+    with_settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in with_settings}
+    for name, value in with_settings.items():
+        spark.conf.set(name, value)
+    try:
+        write_trainer_batches(pairs, groups, scratch)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    written = spark.read.parquet(scratch)
+    assert written.count() == 600 and len(written.inputFiles()) == 6
