@@ -17,6 +17,9 @@ from revlake.functions.text import tokenize
 SATURATION = 1.2  # how soon further occurrences of a word stop counting
 LENGTH_SHARE = 0.75  # how much the document's length matters
 
+# Words of documents per file of postings: each file is sorted in one task.
+WORDS_PER_FILE = 1_000_000
+
 
 @dataclass(frozen=True)
 class SearchIndex:
@@ -36,13 +39,17 @@ class SearchIndex:
 def build_index(documents: DataFrame, root: str) -> SearchIndex:
     """Index ``documents`` (partition, offset, content, words_token), one row per place, in a new folder."""
     index, spark = SearchIndex(root), documents.sparkSession
-    words = F.filter("words_token", lambda w: w != "")
+    words = F.sort_array(F.filter("words_token", lambda w: w != ""))
     documents.select("partition", "offset", "content", words.alias("words"), F.size(words).alias("length")).write.parquet(index.documents)
     stored = spark.read.parquet(index.documents)
-    each = stored.select("partition", "offset", "length", F.explode("words").alias("word"))
-    postings = each.groupBy("word", "partition", "offset", "length").agg(F.count(F.lit(1)).alias("times"))
+    # equal words lie side by side, so each document's words are counted in place, without a shuffle
+    new = F.filter(F.sequence(F.lit(0), F.col("length") - 1), lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1)))
+    ends = F.concat(F.slice(new, 2, F.col("length")), F.array("length"))
+    counted = F.zip_with(new, ends, lambda i, end: F.struct(F.get("words", i).alias("word"), (end - i).cast("long").alias("times")))
+    postings = stored.where("length > 0").select("partition", "offset", "length", F.inline(counted))
     # a frequent word spreads over several files, each sorted
-    ordered = postings.repartitionByRange("word", "partition", "offset").sortWithinPartitions("word")
+    files = -(-(stored.agg(F.sum("length")).first()[0] or 1) // WORDS_PER_FILE)
+    ordered = postings.repartitionByRange(files, "word", "partition", "offset").sortWithinPartitions("word")
     ordered.write.parquet(index.postings)
     return index
 

@@ -175,8 +175,8 @@ QUERIES = ("giao hàng chậm", "Tai Nghe hỏng", "đóng gói cẩn thận")
 def review_search(spark: SparkSession, root: str, queries: tuple[str, ...] = QUERIES, k: int = 10) -> DataFrame:
     """Index the processed reviews and return the most relevant ones for each query."""
     parsed = clean_reviews(parse_messages(_messages(spark, root)))
-    documents = _per_position(filter_min_tokens(with_tokens(parsed)).select("partition", "offset", "content", "words_token"))
-    return search(spark, build_index(documents, work_dir(spark, "review_search")), queries, k)
+    kept = _per_position(filter_min_tokens(with_tokens(parsed)).select("partition", "offset", "content"))
+    return search(spark, build_index(with_tokens(kept), work_dir(spark, "review_search")), queries, k)
 
 
 @job

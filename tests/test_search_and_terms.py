@@ -8,7 +8,7 @@ import random
 
 import pyarrow.parquet as pq
 
-from revlake.operators import text as text_operators
+from revlake.operators import search as search_operators, text as text_operators
 from revlake.operators.search import build_index, search
 from revlake.plans import ingest, lake
 
@@ -68,3 +68,12 @@ def test_compacted_lake_has_few_files_and_survives_a_failed_run(spark, odd_dir,
     days = [d for d in os.listdir(os.path.join(scratch, versions[0])) if d.startswith("time=")]
     assert len(versions) == 2 and days
     assert all(sum(f.endswith(".parquet") for f in os.listdir(os.path.join(scratch, versions[0], d))) == 1 for d in days)
+
+
+def test_postings_lie_in_files_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(search_operators, "WORDS_PER_FILE", 100)
+    rows = [(0, i, "a b a", ["a", "", "b", "a"]) for i in range(200)] + [(0, 900, " ", ["", ""])]
+    index = build_index(spark.createDataFrame(rows, "partition int, offset long, content string, words_token array<string>"), os.path.join(scratch, "index"))
+    postings = spark.read.parquet(index.postings)
+    assert sorted((r.word, r.offset, r.times) for r in postings.collect()) == [(w, i, n) for w, n in (("a", 2), ("b", 1)) for i in range(200)]
+    assert len(postings.inputFiles()) == 6
