@@ -107,7 +107,7 @@ _JSON_TYPES = {dict: "object", str: "string", bool: "boolean", int: "number", fl
 _FIELDS = pa.list_(pa.struct([("path", pa.string()), ("type", pa.string())]))
 
 
-def _fields_of(obj: dict) -> list[dict[str, str]]:
+def _fields_of(obj: dict) -> tuple[tuple[str, str], ...]:
     found, todo = set(), [(_valid_text(k), v) for k, v in obj.items()]
     while todo:
         path, value = todo.pop()
@@ -117,7 +117,7 @@ def _fields_of(obj: dict) -> list[dict[str, str]]:
             found.add((path, _JSON_TYPES[type(value)]))
             if isinstance(value, dict):
                 todo.extend((f"{path}.{_valid_text(k)}", v) for k, v in value.items())
-    return [{"path": path, "type": kind} for path, kind in sorted(found)]
+    return tuple(sorted(found))
 
 
 @F.arrow_udf(FIELD_TYPES)
@@ -126,6 +126,9 @@ def field_types(values: pa.Array) -> pa.Array:
 
     A path is made of the keys that lead to a value, joined by dots.  Elements
     of an array count under the array's own path.  Nulls have no type.
+    Bodies of one shape share its list of fields.
     """
-    read = (_load(v.as_py()) for v in values)
-    return pa.array([_fields_of(obj) if isinstance(obj, dict) else None for obj in read], _FIELDS)
+    read, shapes = (_load(v.as_py()) for v in values), {}
+    shape_of = [shapes.setdefault(_fields_of(obj), len(shapes)) if isinstance(obj, dict) else None for obj in read]
+    lists = pa.array([[{"path": path, "type": kind} for path, kind in shape] for shape in shapes], _FIELDS)
+    return lists.take(pa.array(shape_of, pa.int32()))
