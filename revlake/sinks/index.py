@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from revlake.functions.payload import decode_utf8
 from revlake.schemas import TOPIC_MESSAGE
 from revlake.session import path_exists, spread
 
@@ -41,12 +42,9 @@ def overwrite_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet
 
 def export_index_batch(docs: DataFrame, index: str, root: str, batch_id: int) -> None:
     """Write one batch of documents to the index export (rows and bulk NDJSON)."""
-    actions = index_actions(docs, index).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        overwrite_batch(actions.select("index", "doc_id", "document", *[c for c in docs.columns if c not in ("doc_id", "document", "forwarded")]), f"{root}/docs", batch_id)
-        overwrite_batch(actions.select(F.col("bulk").alias("value")), f"{root}/bulk", batch_id, "text")
-    finally:
-        actions.unpersist()
+    actions = index_actions(docs, index)
+    overwrite_batch(actions.select("index", "doc_id", "document", *[c for c in docs.columns if c not in ("doc_id", "document", "forwarded")]), f"{root}/docs", batch_id)
+    overwrite_batch(actions.select(F.col("bulk").alias("value")), f"{root}/bulk", batch_id, "text")
 
 
 def forward_batch(docs: DataFrame, root: str, batch_id: int, options: dict[str, str] | None = None) -> None:
@@ -92,17 +90,18 @@ def index_then_forward(
     A micro-batch with fewer partitions than cores (a topic with few
     partitions) is spread first, since building documents runs Python.
 
-    ``to_documents`` maps a batch to rows with ``doc_id``, ``document``,
-    ``forwarded`` and ``indexable`` (plus ``reason`` for rejects).
+    ``to_documents`` maps a batch to rows with ``doc_id``, ``forwarded`` and
+    ``indexable`` (plus ``reason`` for rejects).  The document is the forwarded
+    message as text, so a batch keeps each message only once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = to_documents(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            good = docs.where("indexable").drop("indexable")
+            good = docs.where("indexable").drop("indexable").withColumn("document", decode_utf8("forwarded"))
             export_index_batch(good, index, index_root, batch_id)
             if reject_root is not None:
-                bad = docs.where(~F.col("indexable")).drop("indexable", "document")
+                bad = docs.where(~F.col("indexable")).drop("indexable")
                 overwrite_batch(bad, reject_root, batch_id)
             if forward_options is not None or not is_forwarded(batch.sparkSession, forward_root, batch_id):
                 forward_batch(good, forward_root, batch_id, forward_options)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revlake.functions.payload import decode_utf8, gateway_parse
+from revlake.functions.payload import gateway_parse
 from revlake.sinks.index import index_then_forward
 
 RAW_INDEX = "raw"
@@ -23,7 +23,6 @@ def raw_documents(batch: DataFrame) -> DataFrame:
         "partition",
         "offset",
         F.concat(F.lit("p"), F.col("partition").cast("string"), F.lit("-o"), F.col("offset").cast("string")).alias("doc_id"),
-        decode_utf8("value").alias("document"),
         F.col("value").alias("forwarded"),
         g["is_object"].alias("indexable"),
         F.when(~g["parses"], "invalid json").when(~g["is_object"], "not a JSON object").alias("reason"),
@@ -35,7 +34,6 @@ def processed_documents(batch: DataFrame) -> DataFrame:
     the processed topic (file and row), the same when a batch is replayed."""
     return batch.select(
         F.sha2(F.concat_ws("#", "_file", F.col("_row").cast("string")), 256).substr(1, 32).alias("doc_id"),
-        F.col("value").cast("string").alias("document"),
         F.col("value").cast("binary").alias("forwarded"),
         F.lit(True).alias("indexable"),
     )
