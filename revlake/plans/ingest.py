@@ -22,7 +22,7 @@ from revlake.functions.payload import decode_utf8, parse_review
 from revlake.functions.time import arrival_day, parse_review_time
 from revlake.schemas import LAKE, PARSED_COLUMNS
 from revlake.session import job, pin_utc, spread, work_dir
-from revlake.sinks.index import read_committed, read_index
+from revlake.sinks.index import last_writes, read_committed, read_index
 from revlake.sinks.streams import publish_batch
 from revlake.sources.lake import read_lake_stream
 from revlake.sources.topic import read_review_stream
@@ -257,11 +257,8 @@ def _indexed_and_forwarded(spark: SparkSession, base: str) -> DataFrame:
     """Index documents joined to the message forwarded for each (latest copy)."""
     docs = read_index(spark, f"{base}/index")
     forwarded = read_committed(spark, f"{base}/committed")
-    latest = forwarded.groupBy("key").agg(F.max("batch_id").alias("batch_id"))
-    sent = forwarded.join(latest, ["key", "batch_id"]).dropDuplicates(["key"]).select(
-        F.col("key").alias("doc_id"), F.col("value").alias("forwarded")
-    )
-    return docs.join(sent, "doc_id")
+    sent = forwarded.select(F.col("key").alias("doc_id"), F.col("value").alias("forwarded"), "batch_id")
+    return docs.join(last_writes(sent, "doc_id"), "doc_id")
 
 
 @job

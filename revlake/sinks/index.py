@@ -112,11 +112,17 @@ def index_then_forward(
     return (w.trigger(**trigger) if trigger else w).start()
 
 
+def last_writes(rows: DataFrame, key: str) -> DataFrame:
+    """One row of the latest batch for each ``key``, without ``batch_id``; rows are shuffled once."""
+    others = [c for c in rows.columns if c not in (key, "batch_id")]
+    together = rows.where(F.col(key).isNotNull()).repartition(key)
+    last = together.groupBy(key).agg(F.max_by(F.struct(*others), "batch_id").alias("_last"))
+    return last.select(key, *(F.col("_last")[c].alias(c) for c in others))
+
+
 def read_index(spark: SparkSession, index_root: str) -> DataFrame:
     """Documents as the index holds them: the last write of each ``doc_id``."""
-    docs = spark.read.parquet(f"{index_root}/docs")
-    latest = docs.groupBy("doc_id").agg(F.max("batch_id").alias("batch_id"))
-    return docs.join(latest, ["doc_id", "batch_id"]).dropDuplicates(["doc_id"]).drop("batch_id")
+    return last_writes(spark.read.parquet(f"{index_root}/docs"), "doc_id")
 
 
 def read_committed(spark: SparkSession, root: str) -> DataFrame:

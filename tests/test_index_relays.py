@@ -6,6 +6,7 @@ import os
 
 from revlake.plans import ingest
 from revlake.schemas import TOPIC_MESSAGE
+from revlake.sinks.index import last_writes
 
 
 def _write_topic(spark, folder):
@@ -24,3 +25,10 @@ def test_relay_keeps_each_message_of_a_batch_once(spark, scratch, monkeypatch):
     assert sorted(bytes(r.forwarded) for r in rows) == sorted(bodies)
     assert all(r.document == bytes(r.forwarded).decode() and r["index"] == "raw" for r in rows)
     assert len(kept) == 1 and "forwarded" in kept[0] and "document" not in kept[0]
+
+
+def test_last_writes_shuffle_rows_once(spark):
+    rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, "new"), ("b", 1, "only"), (None, 1, "none")], "id string, batch_id long, text string")
+    last = last_writes(rows, "id")
+    assert sorted(map(tuple, last.collect())) == [("a", "new"), ("b", "only")]
+    assert last._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
