@@ -41,7 +41,7 @@ def replay_json_lines(spark: SparkSession, lines: str, topic: str, rejects: str
     a single time.
     """
     decided = work_dir(spark, "admission")
-    admit_payloads(read_json_lines(spark, lines)).write.parquet(decided)
+    admit_payloads(read_json_lines(spark, lines)).write.parquet(decided, compression="zstd")
     admitted = spark.read.parquet(decided)
     accepted, refused = admitted.where("accepted"), admitted.where(~F.col("accepted"))
     if path_exists(spark, topic):  # lines that an earlier run has published stay as they are
@@ -54,7 +54,7 @@ def replay_json_lines(spark: SparkSession, lines: str, topic: str, rejects: str
         (F.col("line_no") - 1).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.col("value"),
-    ).write.mode("append").parquet(topic)
+    ).write.mode("append").parquet(topic, compression="zstd")
     if rejects is not None:
         refused.select("line_no", "reason", "value").write.mode("append").parquet(rejects)
     return admitted.select("line_no", "accepted", "reason", F.when(F.col("accepted"), F.col("value")).alias("value"))

@@ -2,10 +2,10 @@
 
 An index holds documents by id, so writing a document again replaces it.
 Each micro-batch is exported under its own ``batch_id`` folder (overwritten
-when the batch is replayed), as Parquet rows and as bulk NDJSON (an action
-line followed by the document line).  Only after the export succeeds is the
-batch forwarded to the committed topic, again keyed by ``batch_id``: delivery
-is at least once and every output is idempotent.
+when the batch is replayed), as Parquet rows and as gzipped bulk NDJSON
+(an action line followed by the document line).  Only after the export succeeds
+is the batch forwarded to the committed topic, again keyed by ``batch_id``:
+delivery is at least once and every output is idempotent.
 """
 
 from __future__ import annotations
@@ -29,13 +29,14 @@ def index_actions(docs: DataFrame, index: str) -> DataFrame:
     return docs.withColumn("index", F.lit(index)).withColumn("bulk", F.concat(action, F.lit("\n"), one_line))
 
 
-def overwrite_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
+def overwrite_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", compression: str = "zstd") -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .format(fmt)
+        .option("compression", compression)
         .save(root)
     )
 
@@ -44,7 +45,7 @@ def export_index_batch(docs: DataFrame, index: str, root: str, batch_id: int) ->
     """Write one batch of documents to the index export (rows and bulk NDJSON)."""
     actions = index_actions(docs, index)
     overwrite_batch(actions.select("index", "doc_id", "document", *[c for c in docs.columns if c not in ("doc_id", "document", "forwarded")]), f"{root}/docs", batch_id)
-    overwrite_batch(actions.select(F.col("bulk").alias("value")), f"{root}/bulk", batch_id, "text")
+    overwrite_batch(actions.select(F.col("bulk").alias("value")), f"{root}/bulk", batch_id, "text", "gzip")
 
 
 def forward_batch(docs: DataFrame, root: str, batch_id: int, options: dict[str, str] | None = None) -> None:

@@ -7,6 +7,9 @@ import os
 from revlake.plans import ingest
 from revlake.schemas import TOPIC_MESSAGE
 from revlake.sinks.index import last_writes
+from revlake.sources.topic import read_review_stream
+from revlake.streaming.relays import run_raw_relay
+from revlake.streaming.review_stream import await_all
 
 
 def _write_topic(spark, folder):
@@ -32,3 +35,12 @@ def test_last_writes_shuffle_rows_once(spark):
     last = last_writes(rows, "id")
     assert sorted(map(tuple, last.collect())) == [("a", "new"), ("b", "only")]
     assert last._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+
+
+def test_relay_writes_compressed_files(spark, scratch):
+    _write_topic(spark, scratch)
+    messages = read_review_stream(spark, os.path.join(scratch, "review_messages.parquet"))
+    await_all([run_raw_relay(messages, f"{scratch}/index", f"{scratch}/committed", f"{scratch}/checkpoint", trigger={"availableNow": True})])
+    assert spark.read.text(f"{scratch}/index/bulk").count() == 2 * 25  # with the repeated messages
+    assert all(name.endswith(".txt.gz") for name in spark.read.text(f"{scratch}/index/bulk").inputFiles())
+    assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(f"{scratch}/committed").inputFiles())
