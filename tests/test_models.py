@@ -12,6 +12,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from revlake.ml import training
 from revlake.ml.training import (
     TrainingDataError,
     cross_validate,
@@ -99,6 +100,19 @@ def test_fits_side_by_side_keep_their_own_spark_properties(spark, scratch, monke
     assert kept == [True] * 16
 
 
+def test_families_of_a_day_train_side_by_side(spark, scratch, monkeypatch):
+    all_begun = threading.Barrier(3, timeout=20)
+
+    def tune(*args, **kwargs):
+        all_begun.wait()
+        raise TrainingDataError("made up for this test")
+
+    monkeypatch.setattr(training, "cross_validate", tune)
+    lake = _write_lake(spark, os.path.join(scratch, "lake"))
+    rows = training.train_day(spark, lake, DAY, os.path.join(scratch, "models"), skip_untrainable=True)
+    assert [(r["family"], r["status"]) for r in rows] == [(name, "skipped") for name in families()]
+
+
 def test_small_day_lies_in_few_partitions(spark, scratch):
     split = prepare_day(spark, _write_lake(spark, os.path.join(scratch, "lake")), DAY)
     assert split.train.rdd.getNumPartitions() == split.test.rdd.getNumPartitions() == 1
