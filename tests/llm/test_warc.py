@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import os
+import zlib
 from base64 import b32encode
 
 from revlake.llm import warc
@@ -45,3 +46,15 @@ def test_member_of_a_large_record_still_ends_with_zero():
 def test_empty_table(spark, scratch):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/w")
     assert warc.read_archives(spark, f"{scratch}/w").count() == 0
+
+
+def test_raw_files_are_packed_lightly_and_archives_tightly(spark, scratch):
+    html = " ".join(f"<p>{i * i % 977} {i % 61}</p>" for i in range(20_000))
+    warc.write_archives(spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string"), f"{scratch}/w")
+
+    def size(folder: str) -> int:
+        return sum(f.stat().st_size for f in os.scandir(f"{scratch}/w/{folder}") if f.name.startswith("part-"))
+
+    light, tight = (len(zlib.compress(html.encode(), level)) for level in (1, 6))
+    assert abs(size("archive") - tight) < abs(size("archive") - light)
+    assert abs(size("raw") - light) < abs(size("raw") - tight)
