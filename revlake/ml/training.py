@@ -174,6 +174,9 @@ def cross_validate(train: DataFrame, fam: Family, mode: str = "binary", seed: in
     )
     hashers = {width: HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width) for width in FEATURE_GRID}
     idf, clf = IDF(inputCol="tf", outputCol="features", minDocFreq=MIN_DOC_FREQ), fam.make()
+    if isinstance(clf, RandomForestClassifier):
+        # a large day grows large trees: remember each row's node, so that they aren't sent to every task and walked again
+        clf.setCacheNodeIds(n_rows > ROWS_PER_PARTITION)
     values, folds = fam.values if fam.param else (None,), range(fam.folds)
 
     def classifier(value):

@@ -9,6 +9,7 @@ import threading
 import time
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -113,6 +114,24 @@ def test_families_of_a_day_train_side_by_side(spark, scratch, monkeypatch):
     assert [(r["family"], r["status"]) for r in rows] == [(name, "skipped") for name in families()]
 
 
+def test_forests_of_a_large_day_remember_the_nodes_of_rows(spark, scratch, monkeypatch):
+    cached, fit = [], RandomForestClassifier.fit
+
+    def noted(self, rows, params=None):
+        cached.append(self.getCacheNodeIds())
+        return fit(self, rows, params)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noted)
+    monkeypatch.setattr(training, "_partitions", lambda *_: 1)
+    split = prepare_day(spark, _write_lake(spark, os.path.join(scratch, "lake")), DAY)
+    small = cross_validate(split.train, families()["random_forest"])
+    monkeypatch.setattr(training, "ROWS_PER_PARTITION", split.n_train - 1)
+    large = cross_validate(split.train, families()["random_forest"])
+    split.release()
+    assert cached == [False] * 21 + [True] * 21
+    assert large.grid == small.grid
+
+
 def test_small_day_lies_in_few_partitions(spark, scratch):
     split = prepare_day(spark, _write_lake(spark, os.path.join(scratch, "lake")), DAY)
     assert split.train.rdd.getNumPartitions() == split.test.rdd.getNumPartitions() == 1
